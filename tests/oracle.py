@@ -1,0 +1,61 @@
+"""Comparison of Spark results with DuckDB SQL over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+from decimal import Decimal
+from pathlib import Path
+
+import duckdb
+
+TABLES = ("web_docs", "crawl_dumps", "shard_manifest", "landing_log", "run_audit", "table_files")
+SQL_DIR = Path(__file__).resolve().parent.parent / "corpus_refinery" / "plans" / "sql"
+
+
+def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def norm(v):
+    """Canonical form of one value: floats to 10 significant digits, instants to naive UTC."""
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, Decimal):
+        v = float(v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.10g}")
+    if isinstance(v, int):
+        return float(v) if abs(v) < 2**53 else v
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    return v
+
+
+def multiset(rows) -> Counter:
+    return Counter(tuple(norm(x) for x in r) for r in rows)
+
+
+def assert_same(spark_df, source_dir: str, sql: str) -> None:
+    names, expected = duckdb_rows(source_dir, sql)
+    assert spark_df.columns == names, (spark_df.columns, names)
+    got = multiset(spark_df.collect())
+    want = multiset(expected)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
