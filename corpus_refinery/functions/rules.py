@@ -24,6 +24,7 @@ def default_rules(
     score_min: int = SCORE_MIN,
     score_max: int = SCORE_MAX,
     id_col: str = "id",
+    text_col: str = "text",
     cleaned_col: str = "cleaned_text",
     length_col: str | None = "cleaned_length",
     score_col: str = "int_score",
@@ -32,11 +33,13 @@ def default_rules(
 
     ``length_col`` names an already computed code-point length of the cleaned text, so the
     normalization regex is not evaluated again inside the rules; pass None to compute it here.
+    Cleaned text is NULL exactly when the raw text is, so that rule tests the raw column and a
+    pushed-down filter does not evaluate the regex for it.
     """
     length = F.col(length_col) if length_col else F.char_length(F.col(cleaned_col))
     conditions = [
         F.col(id_col).isNotNull(),
-        F.col(cleaned_col).isNotNull(),
+        F.col(text_col).isNotNull() if text_col else F.col(cleaned_col).isNotNull(),
         length > F.lit(min_length),
         F.col(score_col).between(score_min, score_max),
     ]

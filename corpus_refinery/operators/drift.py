@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_refinery.functions.timeparse import utc_date
@@ -107,22 +106,27 @@ def drift_distribution(silver: DataFrame, score_min: int = SCORE_MIN, score_max:
     )
 
 
+def _ewma(values: Column, alpha: float) -> Column:
+    """Fold an ordered array: e1 = x1, et = alpha * xt + (1 - alpha) * e(t-1)."""
+    return F.aggregate(
+        values,
+        F.lit(None).cast("double"),
+        lambda acc, x: F.when(acc.isNull(), x).otherwise(F.lit(alpha) * x + F.lit(1.0 - alpha) * acc),
+    )
+
+
 def drift_ewma_baseline(silver: DataFrame, alpha: float = 0.3) -> DataFrame:
-    """Exponentially weighted baselines built day by day: e1 = x1, et = alpha*xt + (1-alpha)*e(t-1).
+    """Exponentially weighted baselines built day by day in date order.
 
-    The recursion runs over the per-day profile (one row per calendar day), which is grouped into
-    a single pandas frame; its size is bounded by the number of landing days, not by the corpus.
+    The recursion is folded on the JVM over each day's ordered prefix of the per-day profile;
+    that profile has one row per calendar day, so it stays small however large silver grows.
     """
-
-    def ewma(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("batch_date")
-        out = pdf[["batch_date", "avg_quality", "avg_char_length"]].copy()
-        out["ewma_quality"] = pdf["avg_quality"].ewm(alpha=alpha, adjust=False).mean().to_numpy()
-        out["ewma_char_length"] = pdf["avg_char_length"].ewm(alpha=alpha, adjust=False).mean().to_numpy()
-        return out[["batch_date", "avg_quality", "ewma_quality", "avg_char_length", "ewma_char_length"]]
-
-    daily = daily_profile(silver).withColumn("_series", F.lit(0))
-    return daily.groupBy("_series").applyInPandas(
-        ewma,
-        "batch_date date, avg_quality double, ewma_quality double, avg_char_length double, ewma_char_length double",
+    prefix = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    daily = daily_profile(silver)
+    return daily.select(
+        "batch_date",
+        "avg_quality",
+        _ewma(F.collect_list("avg_quality").over(prefix), alpha).alias("ewma_quality"),
+        "avg_char_length",
+        _ewma(F.collect_list("avg_char_length").over(prefix), alpha).alias("ewma_char_length"),
     )

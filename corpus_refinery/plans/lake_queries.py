@@ -19,12 +19,12 @@ from corpus_refinery.operators import audit, drift, gate, integrity, landing, ma
 from corpus_refinery.plans import jobs
 from corpus_refinery.schema import AUDIT_SCHEMA, BRONZE_COLUMNS, DEAD_LETTER_COLUMNS, RULE_NAMES, SILVER_COLUMNS
 from corpus_refinery.session import ensure_session_settings, new_run_dir
-from corpus_refinery.sources.lake import Lake, source_table
+from corpus_refinery.sources.lake import Lake, source_table, widen
 from corpus_refinery.streaming import jobs as streams
 
 def _docs(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_session_settings(spark)
-    return source_table(spark, source_dir, "web_docs")
+    return widen(source_table(spark, source_dir, "web_docs"))
 
 
 def _lake(spark: SparkSession, label: str) -> Lake:

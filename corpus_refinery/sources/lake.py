@@ -41,6 +41,19 @@ def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def widen(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as a few large row groups scans in a few tasks, which would leave the
+    per-row text work on a few cores. Only such narrow scans are redistributed (round-robin);
+    a scan that already has enough splits, as any large table does, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def in_bronze_order(df: DataFrame) -> DataFrame:
     """Bronze columns in declared order, any extra columns after them."""
     extra = [c for c in df.columns if c not in BRONZE_COLUMNS]
