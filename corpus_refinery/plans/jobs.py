@@ -168,12 +168,12 @@ def last_watermark(lake: Lake) -> dt.datetime | None:
     return row["w"] if row else None
 
 
-def refine_increment(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> RefineResult:
-    """Refine rows with W < landed_at <= cutoff, W the last stored watermark, and append to silver.
+def write_window(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> RefineResult:
+    """Refine rows with W < landed_at <= cutoff, W the last stored watermark, into silver.
 
-    Each window's output lands in a silver partition named by its lower bound, so rerunning a
-    window that stopped before its watermark was stored replaces that window's rows instead of
-    adding them twice. The watermark is stored only after silver and dead letters are written.
+    The window's accepted rows land in a silver partition named by its lower bound, and its
+    rejects in a dead-letter partition of the same name, so writing a window again replaces
+    what an earlier, unfinished attempt at that window wrote.
     """
     low = last_watermark(lake)
     ts = F.col("landed_at")
@@ -199,11 +199,25 @@ def refine_increment(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> Refi
         metrics = counts.get
     finally:
         refined.unpersist()
-    state = lake.spark.createDataFrame([(low, cutoff, executed_at)], WATERMARK_SCHEMA)
-    state.coalesce(1).write.mode("append").parquet(lake.path("_state", "incremental_watermark"))
     return RefineResult(silver_path, dlq, int(metrics["accepted"]), int(metrics["rejected"]), 0, executed_at, False)
 
 
+def store_watermark(lake: Lake, low: dt.datetime | None, cutoff: dt.datetime) -> None:
+    """Record a finished window; the next run starts after ``cutoff``."""
+    state = lake.spark.createDataFrame([(low, cutoff, _now())], WATERMARK_SCHEMA)
+    state.coalesce(1).write.mode("append").parquet(lake.path("_state", "incremental_watermark"))
+
+
+def refine_increment(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> RefineResult:
+    """One incremental run: refine the next window and append it to silver, then store the
+    watermark. The watermark is stored only after silver and dead letters were written, so a
+    run that stops midway is redone from the same lower bound and adds nothing twice."""
+    low = last_watermark(lake)
+    result = write_window(lake, bronze, cutoff)
+    store_watermark(lake, low, cutoff)
+    return result
+
+
 # Upsert by id ------------------------------------------------------------------------------
 
 
