@@ -10,9 +10,20 @@ from corpus_refinery.functions.text import char_length, clean_text
 from corpus_refinery.schema import REJECTION_REASON, SILVER_COLUMNS
 
 
+def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` = ``expr``, evaluated exactly once per row.
+
+    A filter on a projected column is pushed below the projection with the column's expression
+    inlined, so an expensive expression used by both a filter and the output runs twice. A
+    one-element generator is a boundary: conditions on input columns still move below it (and
+    into the scan), but conditions on the generated column stay above and reuse its value.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def normalize(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Add cleaned_text and its code-point length, cleaned_length; keep every input column."""
-    return df.withColumn("cleaned_text", clean_text(text_col)).withColumn(
+    return computed_once(df, "cleaned_text", clean_text(text_col)).withColumn(
         "cleaned_length", char_length("cleaned_text")
     )
 
@@ -40,12 +51,16 @@ def refine(df: DataFrame, rules: list[Rule] | None = None, with_failed_rules: bo
 def silver_rows(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """The accepted rows of a bronze frame: its columns plus cleaned_text, repeats kept."""
     cols = [c for c in df.columns if c not in ("cleaned_text",)] + ["cleaned_text"]
-    return refine(df, rules).filter(F.col("accepted")).select(*cols)
+    return refine(df, rules).filter(F.col("verdict")).select(*cols)
 
 
 def silver_with_length(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """Accepted rows with cleaned_text and cleaned_length, for profiles that use the length."""
-    return refine(df, rules).filter(F.col("accepted")).drop("verdict", "accepted")
+    """Accepted rows with cleaned_text and cleaned_length, for profiles that use the length.
+
+    The filter tests the verdict itself (a NULL verdict drops the row, as rejection does), so its
+    conjuncts on raw columns reach the Parquet scan as pushed filters.
+    """
+    return refine(df, rules).filter(F.col("verdict")).drop("verdict", "accepted")
 
 
 def rejected_rows(

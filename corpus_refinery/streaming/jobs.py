@@ -86,7 +86,7 @@ def read_epochs(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
 
 def domain_profile_stream(stream: DataFrame, profile_path: str, checkpoint: str, min_docs: int = 2) -> None:
     """Keep the gold domain profile current: the running aggregate's full result is stored per batch."""
-    silver = gate.refine(stream).filter(F.col("accepted"))
+    silver = gate.refine(stream).filter(F.col("verdict"))
     running = (
         silver.select("id", url_domain("url").alias("domain"), approx_tokens("cleaned_text").alias("approx_tokens"), "int_score")
         .groupBy("domain")
