@@ -233,15 +233,20 @@ def upsert_by_id(lake: Lake, batch: DataFrame) -> str:
     """Merge a bronze batch into an id-keyed silver: new ids are inserted, newer versions replace.
 
     Only accepted rows take part, so a later rejected version never removes an accepted one.
-    The merge is one aggregate (max_by is combined map-side, so a hot id is not a skewed
-    reducer), written as a new silver version that becomes current after the write.
+    Like a MERGE, only ids present in the batch are re-decided: current silver rows whose id
+    the batch does not touch pass through an anti-join unchanged, and the touched ids are
+    re-aggregated together with the batch (max_by combines map-side, so a hot id is not a
+    skewed reducer). The batch's id set is the small side of both joins, which Spark
+    broadcasts when its measured size allows. The result is written as a new silver version.
     """
     accepted = gate.silver_rows(in_bronze_order(batch)).select(*SILVER_COLUMNS)
-    if "silver" in lake.current:
-        merged = lake.read("silver").select(*SILVER_COLUMNS).unionByName(accepted)
-    else:
-        merged = accepted
-    return lake.replace("silver", _latest_by_id(merged))
+    if "silver" not in lake.current:
+        return lake.replace("silver", _latest_by_id(accepted))
+    current = lake.read("silver").select(*SILVER_COLUMNS)
+    touched = accepted.select("id").distinct()
+    untouched = current.join(touched, "id", "left_anti")
+    contested = current.join(touched, "id", "left_semi").unionByName(accepted)
+    return lake.replace("silver", untouched.unionByName(_latest_by_id(contested)))
 
 
 # Shard refresh -----------------------------------------------------------------------------
