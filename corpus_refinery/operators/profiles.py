@@ -224,3 +224,12 @@ def column_profile(df: DataFrame) -> DataFrame:
         ]
     )
     return wide.select(F.inline(rows))
+
+
+def rule_combinations(refined: DataFrame) -> DataFrame:
+    """Rejected rows per combination of failed rules (rule names joined by '+', in rule order)."""
+    return (
+        refined.filter(~F.col("accepted"))
+        .groupBy(F.array_join("failed_rules", "+").alias("failed_rules"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )

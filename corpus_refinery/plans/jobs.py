@@ -137,18 +137,23 @@ def medallion(
     env_mode: str = "DEV",
     gold_table: str | None = None,
     minimums: drift.Minimums = drift.Minimums(),
+    drift_before_gold: bool = True,
 ) -> MedallionResult:
     """Land, refine, compact, check drift, then build and publish gold, stopping at the first failure.
 
     The drift gate runs before gold is replaced, so a failing corpus leaves the earlier gold
-    current. Each stage raises on failure and later stages do not run.
+    current. Each stage raises on failure and later stages do not run. ``drift_before_gold=False``
+    publishes gold first and checks drift last, for deployments that keep that older order.
     """
     lake.land(source)
     refined = refine(lake, lake.bronze(), env_mode=env_mode)
     compaction = compact_silver(lake)
-    report = drift_check(lake, minimums)
+    if drift_before_gold:
+        report = drift_check(lake, minimums)
     gold_rows = gold(lake)
     loaded = lake.publish(gold_rows, gold_table) if gold_table else None
+    if not drift_before_gold:
+        report = drift_check(lake, minimums)
     return MedallionResult(refined, compaction, report, gold_rows, loaded)
 
 

@@ -338,6 +338,16 @@ def gold_profile_change(spark: SparkSession, source_dir: str, cutoff: str = "202
     return profiles.gold_profile_change(gate.refine(_docs(spark, source_dir)), before)
 
 
+def dead_letter_rule_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected rows per combination of failed rules, to see which rules a bad crawl trips."""
+    return profiles.rule_combinations(gate.refine(_docs(spark, source_dir), with_failed_rules=True))
+
+
+def shard_text_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed shard: rows, text volume in UTF-8 bytes, and the publisher's listed file size."""
+    return integrity.shard_text_volume(_docs(spark, source_dir), source_table(spark, source_dir, "shard_manifest"))
+
+
 # Integrity -------------------------------------------------------------------------------------
 
 
