@@ -96,7 +96,7 @@ def gold(lake: Lake, min_docs: int = 2) -> DataFrame:
     """Profile current silver by domain and replace gold; returns gold read back, largest first."""
     silver = lake.read("silver")
     profile = profiles.domain_profile(silver.select("id", "url", "int_score", "cleaned_text"), min_docs)
-    lake.replace("gold", profiles.rank_by_documents(profile))
+    lake.replace("gold", profile)
     return profiles.rank_by_documents(lake.read("gold"))
 
 
@@ -209,8 +209,11 @@ def write_window(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> RefineRe
 
 def store_watermark(lake: Lake, low: dt.datetime | None, cutoff: dt.datetime) -> None:
     """Record a finished window; the next run starts after ``cutoff``."""
-    state = lake.spark.createDataFrame([(low, cutoff, _now())], WATERMARK_SCHEMA)
-    state.coalesce(1).write.mode("append").parquet(lake.path("_state", "incremental_watermark"))
+    values = (low, cutoff, _now())
+    state = lake.spark.range(1, numPartitions=1).select(
+        *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, WATERMARK_SCHEMA.fields, strict=True)]
+    )
+    state.write.mode("append").parquet(lake.path("_state", "incremental_watermark"))
 
 
 def refine_increment(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> RefineResult:

@@ -23,8 +23,14 @@ from corpus_refinery.sources.lake import Lake, source_table, widen
 from corpus_refinery.streaming import jobs as streams
 
 def _docs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """web_docs for the per-row text work, spread over the cluster when its scan is narrow."""
+    return widen(_landed(spark, source_dir))
+
+
+def _landed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """web_docs in its stored layout, for landing: rows of one shard stay together."""
     ensure_session_settings(spark)
-    return widen(source_table(spark, source_dir, "web_docs"))
+    return source_table(spark, source_dir, "web_docs")
 
 
 def _lake(spark: SparkSession, label: str) -> Lake:
@@ -48,7 +54,7 @@ def _silver(spark: SparkSession, source_dir: str) -> DataFrame:
 def land_bronze_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every shard of web_docs in a bronze table partitioned by shard; bronze read back."""
     lake = _lake(spark, "land")
-    lake.land(_docs(spark, source_dir))
+    lake.land(_landed(spark, source_dir))
     return lake.bronze()
 
 
@@ -241,7 +247,7 @@ def drift_gate_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def medallion_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold after landing, refining, compacting and the drift gate, in one run."""
     lake = _lake(spark, "medallion")
-    return jobs.medallion(lake, _docs(spark, source_dir), env_mode="PROD").gold
+    return jobs.medallion(lake, _landed(spark, source_dir), env_mode="PROD").gold
 
 
 def corpus_profile(spark: SparkSession, source_dir: str) -> DataFrame:

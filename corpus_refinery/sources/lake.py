@@ -102,7 +102,9 @@ class Lake:
     def land(self, rows: DataFrame) -> T.StructType:
         """Land rows in bronze partitioned by shard; a shard landed again replaces its old rows.
 
-        Only the shards present in ``rows`` are touched. Returns the schema that was read.
+        Only the shards present in ``rows`` are touched. Returns the schema that was read. The
+        write keeps the source layout: a task reading one shard's file writes that shard's
+        folder, so landing needs no shuffle and writes about one file per input split.
         """
         rows = in_bronze_order(rows)
         if "shard" not in rows.columns:
@@ -173,8 +175,11 @@ class Lake:
     ) -> bool:
         """Append one run record; a failed write only logs a warning and returns False."""
         try:
-            row = (job_name, executed_at.astimezone(dt.timezone.utc).isoformat(), env_mode, int(accepted), int(rejected), status)
-            self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+            values = (job_name, executed_at.astimezone(dt.timezone.utc).isoformat(), env_mode, int(accepted), int(rejected), status)
+            row = self.spark.range(1, numPartitions=1).select(
+                *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, AUDIT_SCHEMA.fields, strict=True)]
+            )
+            row.write.mode("append").parquet(self.audit_path)
             return True
         except Exception as exc:  # the audit trail must never fail the run it records
             log.warning("audit row for %s was not written: %s", job_name, exc)
