@@ -7,12 +7,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpus_refinery.functions.rules import Rule, default_rules
-from corpus_refinery.operators import drift, gate, maintenance, profiles
+from corpus_refinery.operators import drift, gate, landing, maintenance, profiles
+from corpus_refinery.operators.sampling import capped_batch
 from corpus_refinery.schema import BRONZE_SCHEMA, SILVER_COLUMNS, TARGET_FILE_BYTES
 from corpus_refinery.sources.lake import Lake, in_bronze_order, path_exists
 
@@ -46,6 +47,7 @@ def refine(
     run_id: str | None = None,
     dead_letter_mode: str | None = None,
     cap: int | None = None,
+    repeatable_cap: bool = False,
     audit: bool | None = None,
     job_name: str = "silver_refine",
     replace_silver: bool = True,
@@ -55,14 +57,15 @@ def refine(
     Bronze is read once: the refined frame is persisted, silver is written from it while an
     observation counts both sides, and the dead-letter write reuses the persisted rows. A cap
     is evaluated once, by writing the capped batch, so silver, dead letters and counts all see
-    the same rows. The audit row is appended in PROD (or when ``audit`` is set).
+    the same rows; ``repeatable_cap`` takes the first rows in a fixed order of all columns. The
+    audit row is appended in PROD (or when ``audit`` is set).
     """
     executed_at = _now()
     batch = in_bronze_order(bronze)
     staged = None
     if cap is not None:
         staged = lake.path("staging", f"capped-{executed_at.strftime('%Y%m%dT%H%M%S%f')}")
-        batch.limit(cap).write.mode("errorifexists").parquet(staged)
+        capped_batch(batch, cap, repeatable=repeatable_cap).write.mode("errorifexists").parquet(staged)
         batch = lake.spark.read.parquet(staged)
     refined = gate.refine(batch, rules, with_failed_rules=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -157,6 +160,60 @@ def medallion(
     return MedallionResult(refined, compaction, report, gold_rows, loaded)
 
 
+# Resuming a landing ------------------------------------------------------------------------
+
+LANDING_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("attempt_id", T.LongType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("shard", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("finished_at", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("error_message", T.StringType()),
+        T.StructField("bytes_read", T.LongType()),
+    ]
+)
+
+
+def resume_landing(lake: Lake, source: DataFrame, manifest: DataFrame, landing_log: DataFrame, run_id: str) -> DataFrame:
+    """Land the listed shards whose latest attempt did not succeed, and log this run's attempts.
+
+    The shards to land are fixed first (one row per shard, stored in the run's folder), so the
+    list does not change while the run proceeds. Their rows are landed in one bronze write;
+    shards whose latest attempt succeeded are not touched. One attempt per shard is appended to
+    the lake's landing log: SUCCEEDED after the write, or FAILED with the error before the error
+    is raised again. Returns the list of shards that were to be landed.
+    """
+    todo_path = lake.path("staging", f"resume-{run_id}")
+    landing.shards_to_land(manifest, landing_log).write.mode("errorifexists").parquet(todo_path)
+    todo = lake.spark.read.parquet(todo_path)
+    started = _now()
+    first_id = landing_log.agg(F.coalesce(F.max("attempt_id"), F.lit(0)).alias("m")).first()["m"] + 1
+
+    def log_attempts(status: str, error: str | None) -> None:
+        ids = Window.orderBy("shard")
+        attempts = todo.select(
+            (F.lit(first_id) + F.row_number().over(ids) - 1).cast("bigint").alias("attempt_id"),
+            F.lit(run_id).alias("run_id"),
+            "shard",
+            F.lit(started).cast("timestamp").alias("started_at"),
+            F.lit(_now()).cast("timestamp").alias("finished_at"),
+            F.lit(status).alias("status"),
+            F.lit(error).cast("string").alias("error_message"),
+            F.lit(None).cast("bigint").alias("bytes_read"),
+        )
+        attempts.write.mode("append").parquet(lake.path("landing_log"))
+
+    try:
+        lake.land(source.join(todo.select("shard"), "shard", "left_semi"))
+    except Exception as exc:
+        log_attempts("FAILED", str(exc)[:2000])
+        raise
+    log_attempts("SUCCEEDED", None)
+    return todo
+
+
 # Incremental refinement --------------------------------------------------------------------
 
 WATERMARK_SCHEMA = T.StructType(

@@ -59,8 +59,15 @@ def land_bronze_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def resume_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Published shards a restarted landing must still land."""
-    return landing.shards_to_land(source_table(spark, source_dir, "shard_manifest"), source_table(spark, source_dir, "landing_log"))
+    """Published shards a restarted landing must still land; the restart lands them and logs it."""
+    lake = _lake(spark, "resume")
+    return jobs.resume_landing(
+        lake,
+        _landed(spark, source_dir),
+        source_table(spark, source_dir, "shard_manifest"),
+        source_table(spark, source_dir, "landing_log"),
+        run_id=f"resume-{lake.root.rsplit('-', 1)[-1]}",
+    )
 
 
 def conform_bronze_schema(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,7 +254,7 @@ def drift_gate_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def medallion_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold after landing, refining, compacting and the drift gate, in one run."""
     lake = _lake(spark, "medallion")
-    return jobs.medallion(lake, _landed(spark, source_dir), env_mode="PROD").gold
+    return jobs.medallion(lake, _landed(spark, source_dir), env_mode="PROD", gold_table="gold_domain_profile").gold
 
 
 def corpus_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -106,9 +106,10 @@ class Lake:
         write keeps the source layout: a task reading one shard's file writes that shard's
         folder, so landing needs no shuffle and writes about one file per input split.
         """
-        rows = in_bronze_order(rows)
         if "shard" not in rows.columns:
             rows = rows.withColumn("shard", F.col("_metadata.file_name"))
+        rows = in_bronze_order(rows)
+        log.info("landing rows with schema %s", rows.schema.simpleString())
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -249,3 +249,27 @@ def test_gold_reads_silver_and_ranks(spark, scratch):
     gold = jobs.gold(lake).collect()
     assert [(r["domain"], r["total_documents"]) for r in gold] == [("big.example.org", 3), ("small.example.org", 2), (None, 2)]
     assert all(r["avg_tokens_per_doc"] == len(LONG.strip().split(" ")) for r in gold)
+
+
+def test_resume_lands_only_unfinished_shards(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1)
+    src = sample_bronze(spark)
+    manifest = spark.createDataFrame(
+        [("s-a.parquet", "p/a", 10, t0, "c" * 32), ("s-b.parquet", "p/b", 10, t0, "d" * 32), ("s-b.parquet", "p/b", 10, t0, "d" * 32), ("s-c.parquet", "p/c", None, t0, "e" * 32)],
+        "shard string, source_path string, byte_size bigint, published_at timestamp, checksum string",
+    )
+    log = spark.createDataFrame(
+        [
+            (1, "r1", "s-a.parquet", t0, t0, "FAILED", "boom", None),
+            (2, "r2", "s-a.parquet", t0 + dt.timedelta(hours=1), t0 + dt.timedelta(hours=2), "SUCCEEDED", None, 5),
+            (3, "r1", "s-b.parquet", t0, None, "STARTED", None, None),
+            (4, "r3", "s-x.parquet", t0, t0, "SUCCEEDED", None, 1),
+        ],
+        jobs.LANDING_LOG_SCHEMA,
+    )
+    lake = Lake(spark, scratch)
+    todo = jobs.resume_landing(lake, src, manifest, log, run_id="r9")
+    assert sorted((r["shard"], r["attempts"], r["last_status"]) for r in todo.collect()) == [("s-b.parquet", 1, "STARTED"), ("s-c.parquet", 0, None)]
+    assert rows_of(lake.bronze(), BRONZE_COLUMNS) == rows_of(src.filter(F.col("shard") == "s-b.parquet"), BRONZE_COLUMNS)
+    logged = spark.read.parquet(lake.path("landing_log")).collect()
+    assert sorted((r["attempt_id"], r["shard"], r["status"]) for r in logged) == [(5, "s-b.parquet", "SUCCEEDED"), (6, "s-c.parquet", "SUCCEEDED")]
