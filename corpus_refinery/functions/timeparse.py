@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The three forms run times are written in, all UTC.
 AUDIT_TIME_FORMATS = (
     "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
+    "yyyy-MM-dd'T'HH:mm:ss'+00:00'",
     "yyyy-MM-dd HH:mm:ss",
 )
 

@@ -118,3 +118,26 @@ def test_unknown_verdicts_are_rejected_by_default(gate_rows):
 def test_rejected_at_is_one_instant(gate_rows):
     refined = gate.refine(gate_rows, with_failed_rules=True)
     assert gate.rejected_rows(refined).select("rejected_at").distinct().count() == 1
+
+
+def test_audit_time_forms(spark):
+    from corpus_refinery.functions.timeparse import parse_audit_time, parse_crawl_date
+
+    values = [
+        "2026-04-15T01:45:11.654309",
+        "2026-04-15T01:45:11+00:00",
+        "2026-04-15 01:45:11",
+        "2026-04-15T01:45:11+05:00",
+        "2026-04-15",
+        "yesterday",
+        None,
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = [r["p"] for r in df.select(parse_audit_time("t").alias("p")).collect()]
+    import datetime as dt
+
+    assert got[:3] == [dt.datetime(2026, 4, 15, 1, 45, 11, 654309), dt.datetime(2026, 4, 15, 1, 45, 11), dt.datetime(2026, 4, 15, 1, 45, 11)]
+    assert got[3:] == [None, None, None, None]
+    dates = ["2019-08-21T10:00:00Z", "2019-08-21", "2019-02-30T00:00:00Z", "2019-08-21t10:00:00z", " 2019-08-21T10:00:00Z", None]
+    parsed = [r["p"] for r in spark.createDataFrame([(d,) for d in dates], "d string").select(parse_crawl_date("d").alias("p")).collect()]
+    assert parsed == [dt.datetime(2019, 8, 21, 10, 0, 0), None, None, None, None, None]
