@@ -1,4 +1,4 @@
-"""Property checks against plain-Python references, and independence from partitioning."""
+"""Property checks against plain-Python models, and independence from partitioning."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from corpus_refinery.schema import BRONZE_COLUMNS
 ASCII_WS = re.compile("[ \t\n\x0b\x0c\r]+")
 
 
-def reference_clean(text):
+def python_clean(text):
     """Trim U+0020 at the edges, then make each ASCII white-space run one space."""
     if text is None:
         return None
@@ -29,7 +29,7 @@ TEXTS = st.lists(st.one_of(st.none(), st.text(ODD_CHARS, max_size=40)), min_size
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(TEXTS)
-def test_clean_text_matches_reference(spark, texts):
+def test_clean_text_matches_python_model(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     got = {r["i"]: (r["c"], r["n"], r["k"], r["d"]) for r in df.select(
         "i",
@@ -39,7 +39,7 @@ def test_clean_text_matches_reference(spark, texts):
         url_domain("text").alias("d"),
     ).collect()}
     for i, t in enumerate(texts):
-        c = reference_clean(t)
+        c = python_clean(t)
         pieces = None if t is None else t.split("/")
         want_domain = None if t is None or len(pieces) < 3 else pieces[2]
         want = (c, None if c is None else len(c), None if c is None else len(c.split(" ")), want_domain)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from corpus_refinery.plans import lake_queries
-from tests.oracle import SQL_DIR, assert_same
+from tests.duckdb_compare import SQL_DIR, assert_same
 
 SQL_FILES = sorted(SQL_DIR.glob("*.sql"))
 
