@@ -154,39 +154,43 @@ def dedupe_silver_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return gate.silver_rows(integrity.dedupe_rows(_docs(spark, source_dir))).select(*SILVER_COLUMNS)
 
 
+def _landing_time_edges(docs: DataFrame) -> list[dt.datetime | None]:
+    """Window edges over landed_at: the first run from the start to the median, the next to the end."""
+    row = docs.agg(F.percentile_approx("landed_at", 0.5, 1000).alias("mid")).first()
+    return [None, row["mid"], None]
+
+
+def _between(lo: dt.datetime | None, hi: dt.datetime | None):
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col("landed_at") > F.lit(lo).cast("timestamp"))
+    if hi is not None:
+        cond = cond & (F.col("landed_at") <= F.lit(hi).cast("timestamp"))
+    return cond
+
+
 def incremental_silver_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver built by incremental runs over three landing-time windows, the last one rerun."""
+    """Silver built by two incremental runs over landing time, the second one rerun."""
     lake = _lake(spark, "incremental")
     docs = _docs(spark, source_dir)
-    bounds = docs.agg(
-        F.percentile_approx("landed_at", [0.3, 0.7], 1000).alias("q"), F.max("landed_at").alias("hi")
-    ).first()
-    cutoffs = [*(bounds["q"] or []), bounds["hi"]]
-    for cutoff in cutoffs:
+    hi = docs.agg(F.max("landed_at").alias("hi")).first()["hi"]
+    if hi is None:
+        return gate.silver_rows(docs).select(*SILVER_COLUMNS)
+    mid = _landing_time_edges(docs)[1]
+    for cutoff in (mid, hi, hi):
         if cutoff is not None:
             jobs.refine_increment(lake, docs, cutoff)
-    if bounds["hi"] is not None:
-        jobs.refine_increment(lake, docs, bounds["hi"])
     return lake.read("silver").select(*SILVER_COLUMNS)
 
 
 def silver_upsert_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Id-keyed silver merged from web_docs in three landing-time batches, the last merged twice."""
+    """Id-keyed silver merged from web_docs in two landing-time batches, the second merged twice."""
     lake = _lake(spark, "upsert")
     docs = _docs(spark, source_dir)
-    q = docs.agg(F.percentile_approx("landed_at", [0.4, 0.8], 1000).alias("q")).first()["q"] or []
-    edges: list[dt.datetime | None] = [None, *q, None]
-    last = None
-    for lo, hi in zip(edges, edges[1:], strict=False):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("landed_at") > F.lit(lo).cast("timestamp"))
-        if hi is not None:
-            cond = cond & (F.col("landed_at") <= F.lit(hi).cast("timestamp"))
-        last = docs.filter(cond)
-        jobs.upsert_by_id(lake, last)
-    if last is not None:
-        jobs.upsert_by_id(lake, last)
+    edges = _landing_time_edges(docs)
+    batches = [docs.filter(_between(lo, hi)) for lo, hi in zip(edges, edges[1:], strict=False)]
+    for batch in [*batches, batches[-1]]:
+        jobs.upsert_by_id(lake, batch)
     return lake.read("silver").select(*SILVER_COLUMNS)
 
 
