@@ -19,11 +19,14 @@ def approx_distinct_domains(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_quantiles(df: DataFrame, column: str, quantiles: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """One row per quantile with its approximate value (rank error at most n / accuracy)."""
+    """One row per quantile with its approximate value (rank error at most n / accuracy).
+
+    With no input rows the quantile rows are still there, with NULL values.
+    """
     qs = [float(q) for q in quantiles]
     wide = df.agg(F.percentile_approx(column, qs, accuracy).alias("_v"))
-    pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("_v").alias("value"))
-    return wide.select(F.inline(pairs))
+    rows = F.array(*[F.struct(F.lit(q).alias("quantile"), F.get(F.col("_v"), i).alias("value")) for i, q in enumerate(qs)])
+    return wide.select(F.inline(rows))
 
 
 def approx_quantiles_by(df: DataFrame, key: str, column: str, names: dict[str, float], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

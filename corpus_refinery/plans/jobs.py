@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from corpus_refinery.functions.rules import Rule, default_rules
 from corpus_refinery.operators import drift, gate, landing, maintenance, profiles
 from corpus_refinery.operators.sampling import capped_batch
-from corpus_refinery.schema import BRONZE_SCHEMA, SILVER_COLUMNS, TARGET_FILE_BYTES
+from corpus_refinery.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, TARGET_FILE_BYTES
 from corpus_refinery.sources.lake import Lake, in_bronze_order, path_exists
 
 log = logging.getLogger(__name__)
@@ -334,7 +334,7 @@ def refresh_shard(lake: Lake, bronze: DataFrame, shard: str, run_id: str | None
         rejects = gate.rejected_rows(refined, rejected_at=F.lit(executed_at).cast("timestamp")).withColumn(
             "run_id", F.lit(run_id or f"refresh-{executed_at.strftime('%Y%m%dT%H%M%S%f')}")
         )
-        old_dlq = lake.spark.read.parquet(lake.dead_letter_path)
+        old_dlq = lake.dead_letters()
         dlq_target = lake.new_version("dead_letter")
         old_dlq.filter(~F.col("shard").eqNullSafe(F.lit(shard))).unionByName(rejects).write.partitionBy("run_id").mode(
             "errorifexists"
@@ -354,7 +354,7 @@ def replay_dead_letters(lake: Lake, min_length: int = 100) -> DataFrame:
     Passing rows are appended to current silver, and the dead-letter table is rewritten into a
     new version without them. Returns the replayed rows.
     """
-    dlq = lake.spark.read.parquet(lake.dead_letter_path)
+    dlq = lake.dead_letters()
     rules = default_rules(min_length=min_length)
     regated = gate.evaluate(
         dlq.withColumn("cleaned_length", F.char_length("cleaned_text")), rules
@@ -369,7 +369,7 @@ def replay_dead_letters(lake: Lake, min_length: int = 100) -> DataFrame:
         remaining.write.partitionBy("run_id").mode("errorifexists").parquet(dlq_target)
     finally:
         regated.unpersist()
-    replayed = lake.spark.read.parquet(replay_path)
+    replayed = lake.spark.read.schema(SILVER_SCHEMA).parquet(replay_path)
     lake.append("silver", replayed)
     lake.commit("dead_letter", dlq_target)
     return replayed

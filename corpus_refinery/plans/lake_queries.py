@@ -110,7 +110,7 @@ def refine_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 def dead_letter_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dead-letter table written by a refine run."""
     lake, _ = _refined_lake(spark, source_dir, "dead-letter")
-    return spark.read.parquet(lake.dead_letter_path).select(*DEAD_LETTER_COLUMNS)
+    return lake.dead_letters().select(*DEAD_LETTER_COLUMNS)
 
 
 def silver_run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -476,22 +476,24 @@ def _web_docs_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_refine_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver built by the streaming refiner over web_docs."""
     lake = _lake(spark, "stream-refine")
-    streams.refine_stream(_web_docs_stream(spark, source_dir), lake.path("silver"), lake.path("dead_letter"), lake.path("_checkpoints", "refine"))
-    return spark.read.parquet(lake.path("silver")).select(*SILVER_COLUMNS)
+    stored = streams.refine_stream(
+        _web_docs_stream(spark, source_dir), lake.path("silver"), lake.path("dead_letter"), lake.path("_checkpoints", "refine")
+    )
+    return streams.read_epochs(spark, lake.path("silver"), SILVER_COLUMNS, stored)
 
 
 def stream_domain_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The streaming gold domain profile after all of web_docs has arrived."""
     lake = _lake(spark, "stream-profile")
-    streams.domain_profile_stream(_web_docs_stream(spark, source_dir), lake.path("gold"), lake.path("_checkpoints", "profile"))
-    return streams.latest_snapshot(spark, lake.path("gold"))
+    stored = streams.domain_profile_stream(_web_docs_stream(spark, source_dir), lake.path("gold"), lake.path("_checkpoints", "profile"))
+    return streams.latest_snapshot(spark, lake.path("gold"), stored)
 
 
 def stream_hourly_landing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per landing hour with gate outcomes, from the stream."""
     lake = _lake(spark, "stream-hourly")
-    streams.hourly_counts_stream(_web_docs_stream(spark, source_dir), lake.path("hourly"), lake.path("_checkpoints", "hourly"))
-    return streams.latest_per_key(spark, lake.path("hourly"), ["window_start"]).select(
+    stored = streams.hourly_counts_stream(_web_docs_stream(spark, source_dir), lake.path("hourly"), lake.path("_checkpoints", "hourly"))
+    return streams.latest_per_key(spark, lake.path("hourly"), ["window_start"], stored).select(
         "window_start", "window_end", "rows", "accepted", "rejected"
     )
 
@@ -499,8 +501,10 @@ def stream_hourly_landing_counts(spark: SparkSession, source_dir: str) -> DataFr
 def stream_daily_drift_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landing day of the stream: means and whether they meet their minimums."""
     lake = _lake(spark, "stream-daily")
-    streams.daily_drift_stream(_web_docs_stream(spark, source_dir), lake.path("daily"), lake.path("alerts"), lake.path("_checkpoints", "daily"))
-    return streams.latest_per_key(spark, lake.path("daily"), ["day"]).select(
+    stored = streams.daily_drift_stream(
+        _web_docs_stream(spark, source_dir), lake.path("daily"), lake.path("alerts"), lake.path("_checkpoints", "daily")
+    )
+    return streams.latest_per_key(spark, lake.path("daily"), ["day"], stored).select(
         "day", "documents", "avg_quality", "avg_char_length", "quality_passed", "length_passed"
     )
 
@@ -508,5 +512,5 @@ def stream_daily_drift_monitor(spark: SparkSession, source_dir: str) -> DataFram
 def stream_dedupe_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """First landed row per id from the bronze stream."""
     lake = _lake(spark, "stream-dedupe")
-    streams.dedupe_stream(_web_docs_stream(spark, source_dir), lake.path("firsts"), lake.path("_checkpoints", "dedupe"))
-    return streams.read_dedupe(spark, lake.path("firsts"))
+    stored = streams.dedupe_stream(_web_docs_stream(spark, source_dir), lake.path("firsts"), lake.path("_checkpoints", "dedupe"))
+    return streams.read_dedupe(spark, lake.path("firsts"), stored)

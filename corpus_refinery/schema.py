@@ -23,8 +23,18 @@ BRONZE_SCHEMA = T.StructType(
     ]
 )
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
-SILVER_COLUMNS = BRONZE_COLUMNS + ["cleaned_text"]
-DEAD_LETTER_COLUMNS = SILVER_COLUMNS + ["rejection_reason", "failed_rules", "rejected_at"]
+SILVER_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("cleaned_text", T.StringType())])
+SILVER_COLUMNS = [f.name for f in SILVER_SCHEMA.fields]
+DEAD_LETTER_SCHEMA = T.StructType(
+    [
+        *SILVER_SCHEMA.fields,
+        T.StructField("rejection_reason", T.StringType()),
+        T.StructField("failed_rules", T.ArrayType(T.StringType())),
+        T.StructField("rejected_at", T.TimestampType()),
+        T.StructField("run_id", T.StringType()),
+    ]
+)
+DEAD_LETTER_COLUMNS = [f.name for f in DEAD_LETTER_SCHEMA.fields][:-1]
 
 AUDIT_SCHEMA = T.StructType(
     [

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpus_refinery.schema import AUDIT_SCHEMA, BRONZE_COLUMNS, BRONZE_SCHEMA
+from corpus_refinery.schema import AUDIT_SCHEMA, BRONZE_COLUMNS, BRONZE_SCHEMA, DEAD_LETTER_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -142,6 +142,10 @@ class Lake:
     def dead_letter_path(self) -> str:
         return self.current.get("dead_letter", self.path("dead_letter"))
 
+    def dead_letters(self) -> DataFrame:
+        """The current dead-letter table with its declared schema (empty if nothing was rejected)."""
+        return read_table(self.spark, self.dead_letter_path, DEAD_LETTER_SCHEMA)
+
     def write_dead_letters(self, df: DataFrame, mode: str = "overwrite", run_id: str | None = None) -> str:
         """Store rejected rows partitioned by run.
 

@@ -14,11 +14,13 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corpus_refinery.functions.text import approx_tokens, url_domain
 from corpus_refinery.functions.timeparse import utc_date
 from corpus_refinery.operators import gate
 from corpus_refinery.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, MIN_AVG_CHAR_LENGTH, MIN_AVG_QUALITY, SILVER_COLUMNS
+from corpus_refinery.sources.lake import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +50,18 @@ def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
         raise query.exception()
 
 
+def _stored_schema(df: DataFrame) -> T.StructType:
+    """Schema of the rows an epoch-partitioned sink stores for ``df``."""
+    return T.StructType([*df.schema.fields, T.StructField("epoch", T.LongType())])
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """What a sink stored under ``path``; empty, with ``schema``, if no batch ever arrived."""
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
+
+
 def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     (
         df.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
@@ -61,9 +75,10 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 # Refinement --------------------------------------------------------------------------------
 
 
-def refine_stream(stream: DataFrame, silver_path: str, dead_letter_path: str, checkpoint: str) -> None:
+def refine_stream(stream: DataFrame, silver_path: str, dead_letter_path: str, checkpoint: str) -> T.StructType:
     """Normalize and gate each arriving batch; append its accepted rows to silver and its rejects
-    to the dead-letter table. No watermark: a row is never dropped for arriving late."""
+    to the dead-letter table. No watermark: a row is never dropped for arriving late. Returns
+    the schema of the stored silver rows."""
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         refined = gate.refine(batch, with_failed_rules=True).persist(StorageLevel.MEMORY_AND_DISK)
@@ -74,17 +89,18 @@ def refine_stream(stream: DataFrame, silver_path: str, dead_letter_path: str, ch
             refined.unpersist()
 
     _run(stream, sink, checkpoint)
+    return _stored_schema(gate.refine(stream).select(*SILVER_COLUMNS))
 
 
-def read_epochs(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_epochs(spark: SparkSession, path: str, columns: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Rows appended by an epoch-partitioned sink, without the epoch column."""
-    return spark.read.parquet(path).select(*columns)
+    return _stored(spark, path, schema).select(*columns)
 
 
 # Domain profile ----------------------------------------------------------------------------
 
 
-def domain_profile_stream(stream: DataFrame, profile_path: str, checkpoint: str, min_docs: int = 2) -> None:
+def domain_profile_stream(stream: DataFrame, profile_path: str, checkpoint: str, min_docs: int = 2) -> T.StructType:
     """Keep the gold domain profile current: the running aggregate's full result is stored per batch."""
     silver = gate.refine(stream).filter(F.col("verdict"))
     running = (
@@ -101,18 +117,19 @@ def domain_profile_stream(stream: DataFrame, profile_path: str, checkpoint: str,
         _write_epoch(batch.filter(F.col("total_documents") >= min_docs), profile_path, epoch_id)
 
     _run(running, sink, checkpoint, output_mode="complete")
+    return _stored_schema(running)
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The snapshot written by the newest epoch of a complete-mode sink."""
-    stored = spark.read.parquet(path)
+    stored = _stored(spark, path, schema)
     newest = stored.select(F.max("epoch")).scalar()
     return stored.filter(F.col("epoch") == newest).drop("epoch")
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Each key's values from the newest epoch that emitted it (update-mode sinks)."""
-    stored = spark.read.parquet(path)
+    stored = _stored(spark, path, schema)
     values = [c for c in stored.columns if c not in keys and c != "epoch"]
     newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -121,7 +138,7 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
 # Hourly landing counts ---------------------------------------------------------------------
 
 
-def hourly_counts_stream(stream: DataFrame, out_path: str, checkpoint: str, lateness: str = LATENESS) -> None:
+def hourly_counts_stream(stream: DataFrame, out_path: str, checkpoint: str, lateness: str = LATENESS) -> T.StructType:
     """Rows per UTC landing hour with accepted and rejected counts; late rows count in their hour."""
     refined = gate.refine(stream).select("landed_at", "accepted")
     counts = (
@@ -137,6 +154,7 @@ def hourly_counts_stream(stream: DataFrame, out_path: str, checkpoint: str, late
         )
     )
     _run(counts, lambda batch, epoch_id: _write_epoch(batch, out_path, epoch_id), checkpoint, output_mode="update")
+    return _stored_schema(counts)
 
 
 # Daily drift monitor -----------------------------------------------------------------------
@@ -150,7 +168,7 @@ def daily_drift_stream(
     min_quality: float = MIN_AVG_QUALITY,
     min_length: float = MIN_AVG_CHAR_LENGTH,
     lateness: str = LATENESS,
-) -> None:
+) -> T.StructType:
     """Per UTC landing day: accepted documents, their mean int_score and cleaned length, and
     whether each meets its minimum. Days that fail are also written to ``alerts_path`` and logged."""
     refined = gate.refine(stream).select("landed_at", "accepted", "int_score", "cleaned_length")
@@ -186,12 +204,13 @@ def daily_drift_stream(
             batch.unpersist()
 
     _run(daily, sink, checkpoint, output_mode="update")
+    return _stored_schema(daily)
 
 
 # Deduplication by id ------------------------------------------------------------------------
 
 
-def dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str) -> None:
+def dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str) -> T.StructType:
     """Keep, per non-null id, the row with the least landed_at seen so far.
 
     The per-id choice lives in the checkpointed state store, so the set of seen ids survives
@@ -207,11 +226,12 @@ def dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str) -> None:
         .select("id", *[F.col(f"_row.{c}").alias(c) for c in cols], F.col("_row._order").alias("_order"))
     )
     _run(firsts, lambda batch, epoch_id: _write_epoch(batch, out_path, epoch_id), checkpoint, output_mode="update")
+    return _stored_schema(firsts)
 
 
-def read_dedupe(spark: SparkSession, out_path: str) -> DataFrame:
+def read_dedupe(spark: SparkSession, out_path: str, schema: T.StructType | None = None) -> DataFrame:
     """The deduplicated rows: per id, the emission with the least (landed_at, tiebreak)."""
-    stored = spark.read.parquet(out_path)
+    stored = _stored(spark, out_path, schema)
     cols = [c for c in BRONZE_COLUMNS if c != "id"]
     best = stored.groupBy("id").agg(F.min_by(F.struct(*cols), F.col("_order")).alias("_row"))
     return best.select("id", *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*BRONZE_COLUMNS)
