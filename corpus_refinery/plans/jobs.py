@@ -249,7 +249,7 @@ def write_window(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> RefineRe
         counts = Observation("increment_counts")
         observed = refined.observe(counts, F.count_if(F.col("accepted")).alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
         silver = observed.filter(F.col("accepted")).select(*gate.silver_columns(refined)).withColumn("window_from", F.lit(label))
-        silver_path = lake.current.get("silver") or lake.commit("silver", lake.path("silver_incremental"))
+        silver_path = lake.location("silver") if lake.has("silver") else lake.commit("silver", lake.path("silver_incremental"))
         (
             silver.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -305,7 +305,7 @@ def upsert_by_id(lake: Lake, batch: DataFrame) -> str:
     broadcasts when its measured size allows. The result is written as a new silver version.
     """
     accepted = gate.silver_rows(in_bronze_order(batch)).select(*SILVER_COLUMNS)
-    if "silver" not in lake.current:
+    if not lake.has("silver"):
         return lake.replace("silver", _latest_by_id(accepted))
     current = lake.read("silver").select(*SILVER_COLUMNS)
     touched = accepted.select("id").distinct()

@@ -2,7 +2,8 @@
 
 Tables that are replaced as a whole (silver, gold) are written to a fresh version folder and
 become current only after the write succeeded, so a reader never sees a half-written table and
-no job overwrites a path it reads. Partitioned tables (bronze by shard, dead-letter by run) are
+no job overwrites a path it reads. The switch is recorded in a small version table in the lake
+root, so later runs and other processes find the current version. Partitioned tables (bronze by shard, dead-letter by run) are
 replaced partition by partition with Spark's dynamic partition overwrite.
 """
 
@@ -62,11 +63,12 @@ def in_bronze_order(df: DataFrame) -> DataFrame:
 
 @dataclass
 class Lake:
-    """A lake rooted at one shared folder; ``current`` maps whole-replaced tables to their version."""
+    """A lake rooted at one shared folder; ``current`` caches whole-replaced tables' versions."""
 
     spark: SparkSession
     root: str
     current: dict[str, str] = field(default_factory=dict)
+    _versions_loaded: bool = field(default=False, repr=False)
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
@@ -78,19 +80,58 @@ class Lake:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return self.path(table, f"v-{stamp}-{uuid.uuid4().hex[:8]}")
 
+    @property
+    def versions_path(self) -> str:
+        return self.path("_versions")
+
     def commit(self, table: str, location: str) -> str:
-        """Make ``location`` the table's current version; call only after its write succeeded."""
+        """Make ``location`` the table's current version; call only after its write succeeded.
+
+        The switch is one appended row (table, location, committed_at) in the lake's version
+        table, written through Spark's commit protocol, so a reader in any process sees either
+        the old or the new location, never a partial table.
+        """
+        row = self.spark.range(1, numPartitions=1).select(
+            F.lit(table).alias("table_name"),
+            F.lit(location).alias("location"),
+            F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("committed_at"),
+        )
+        row.write.mode("append").parquet(self.versions_path)
         self.current[table] = location
         return location
 
+    def _load_versions(self) -> None:
+        """Read the newest committed location of every table once, for tables this run has not set."""
+        self._versions_loaded = True
+        if not path_exists(self.spark, self.versions_path):
+            return
+        newest = (
+            self.spark.read.parquet(self.versions_path)
+            .groupBy("table_name")
+            .agg(F.max_by("location", "committed_at").alias("location"))
+            .collect()
+        )
+        for row in newest:
+            self.current.setdefault(row["table_name"], row["location"])
+
     def location(self, table: str) -> str:
+        """The table's current version: from this run, else the newest committed one."""
+        if table not in self.current and not self._versions_loaded:
+            self._load_versions()
         if table in self.current:
             return self.current[table]
         raise KeyError(f"table {table!r} has no committed version in this lake")
 
+    def has(self, table: str) -> bool:
+        try:
+            self.location(table)
+            return True
+        except KeyError:
+            return False
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        if table in self.current:
-            return read_table(self.spark, self.current[table], schema)
+        if self.has(table):
+            return read_table(self.spark, self.location(table), schema)
         return read_table(self.spark, self.path(table), schema)
 
     # Bronze -----------------------------------------------------------------------------------
@@ -132,7 +173,7 @@ class Lake:
 
     def append(self, table: str, df: DataFrame) -> str:
         """Add files to the table's current version (creating a first version if there is none)."""
-        target = self.current.get(table) or self.commit(table, self.new_version(table))
+        target = self.location(table) if self.has(table) else self.commit(table, self.new_version(table))
         df.write.mode("append").parquet(target)
         return target
 
@@ -140,7 +181,7 @@ class Lake:
 
     @property
     def dead_letter_path(self) -> str:
-        return self.current.get("dead_letter", self.path("dead_letter"))
+        return self.location("dead_letter") if self.has("dead_letter") else self.path("dead_letter")
 
     def dead_letters(self) -> DataFrame:
         """The current dead-letter table with its declared schema (empty if nothing was rejected)."""

@@ -273,3 +273,16 @@ def test_resume_lands_only_unfinished_shards(spark, scratch):
     assert rows_of(lake.bronze(), BRONZE_COLUMNS) == rows_of(src.filter(F.col("shard") == "s-b.parquet"), BRONZE_COLUMNS)
     logged = spark.read.parquet(lake.path("landing_log")).collect()
     assert sorted((r["attempt_id"], r["shard"], r["status"]) for r in logged) == [(5, "s-b.parquet", "SUCCEEDED"), (6, "s-c.parquet", "SUCCEEDED")]
+
+
+def test_current_versions_survive_a_new_lake_object(spark, scratch):
+    lake = Lake(spark, scratch)
+    jobs.refine(lake, sample_bronze(spark))
+    first = lake.location("silver")
+    jobs.compact_silver(lake)
+    other = Lake(spark, scratch)  # as a later run or another process would open it
+    assert other.location("silver") == lake.location("silver")
+    assert rows_of(other.read("silver"), SILVER_COLUMNS) == rows_of(spark.read.parquet(first), SILVER_COLUMNS)
+    gold = jobs.gold(other)
+    assert Lake(spark, scratch).location("gold") == other.location("gold")
+    assert gold.count() >= 1
