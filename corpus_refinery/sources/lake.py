@@ -2,8 +2,8 @@
 
 Tables that are replaced as a whole (silver, gold) are written to a fresh version folder and
 become current only after the write succeeded, so a reader never sees a half-written table and
-no job overwrites a path it reads. The switch is recorded in a small version table in the lake
-root, so later runs and other processes find the current version. Partitioned tables (bronze by shard, dead-letter by run) are
+no job overwrites a path it reads. Each switch leaves a marker file in the lake root, so later
+runs and other processes find the current version. Partitioned tables (bronze by shard, dead-letter by run) are
 replaced partition by partition with Spark's dynamic partition overwrite.
 """
 
@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 import uuid
 from dataclasses import dataclass, field
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +33,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system serving ``path``, and the path as that file system's object."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+    fs, jvm_path = _filesystem(spark, path)
+    return fs.exists(jvm_path)
 
 
 def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,7 +76,6 @@ class Lake:
     spark: SparkSession
     root: str
     current: dict[str, str] = field(default_factory=dict)
-    _versions_loaded: bool = field(default=False, repr=False)
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
@@ -87,37 +94,24 @@ class Lake:
     def commit(self, table: str, location: str) -> str:
         """Make ``location`` the table's current version; call only after its write succeeded.
 
-        The switch is one appended row (table, location, committed_at) in the lake's version
-        table, written through Spark's commit protocol, so a reader in any process sees either
-        the old or the new location, never a partial table.
+        The switch is one new, empty marker file per commit under ``_versions/<table>``, named by
+        the commit time and the encoded location. Creating a file is atomic on HDFS and object
+        stores, so a reader in any process sees either the old or the new location.
         """
-        row = self.spark.range(1, numPartitions=1).select(
-            F.lit(table).alias("table_name"),
-            F.lit(location).alias("location"),
-            F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("committed_at"),
-        )
-        row.write.mode("append").parquet(self.versions_path)
+        name = f"{time.time_ns():020d}~{uuid.uuid4().hex[:8]}~{quote(location, safe='')}"
+        fs, marker = _filesystem(self.spark, f"{self.versions_path}/{table}/{name}")
+        fs.create(marker, False).close()
         self.current[table] = location
         return location
 
-    def _load_versions(self) -> None:
-        """Read the newest committed location of every table once, for tables this run has not set."""
-        self._versions_loaded = True
-        if not path_exists(self.spark, self.versions_path):
-            return
-        newest = (
-            self.spark.read.parquet(self.versions_path)
-            .groupBy("table_name")
-            .agg(F.max_by("location", "committed_at").alias("location"))
-            .collect()
-        )
-        for row in newest:
-            self.current.setdefault(row["table_name"], row["location"])
-
     def location(self, table: str) -> str:
         """The table's current version: from this run, else the newest committed one."""
-        if table not in self.current and not self._versions_loaded:
-            self._load_versions()
+        if table not in self.current:
+            fs, folder = _filesystem(self.spark, f"{self.versions_path}/{table}")
+            if fs.exists(folder):
+                names = [status.getPath().getName() for status in fs.listStatus(folder)]
+                if names:
+                    self.current[table] = unquote(max(names).split("~", 2)[2])
         if table in self.current:
             return self.current[table]
         raise KeyError(f"table {table!r} has no committed version in this lake")
