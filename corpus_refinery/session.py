@@ -13,7 +13,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -55,6 +54,8 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def ensure_session_settings(spark: SparkSession) -> None:
-    """Apply the runtime settings the jobs depend on to an existing session."""
+    """Pin the session time zone to UTC, in which the lake's text timestamps are read.
+
+    Partition overwrite behaviour is chosen per write, so no other session setting changes.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
