@@ -249,13 +249,16 @@ def write_window(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> RefineRe
         counts = Observation("increment_counts")
         observed = refined.observe(counts, F.count_if(F.col("accepted")).alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
         silver = observed.filter(F.col("accepted")).select(*gate.silver_columns(refined)).withColumn("window_from", F.lit(label))
-        silver_path = lake.location("silver") if lake.has("silver") else lake.commit("silver", lake.path("silver_incremental"))
+        first_write = not lake.has("silver")
+        silver_path = lake.new_version("silver") if first_write else lake.location("silver")
         (
             silver.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("window_from")
             .parquet(silver_path)
         )
+        if first_write:
+            lake.commit("silver", silver_path)
         rejects = gate.rejected_rows(refined, rejected_at=F.lit(executed_at).cast("timestamp"))
         dlq = lake.write_dead_letters(rejects, run_id=f"window-{label}")
         metrics = counts.get

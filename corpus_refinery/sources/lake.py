@@ -124,9 +124,8 @@ class Lake:
             return False
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        if self.has(table):
-            return read_table(self.spark, self.location(table), schema)
-        return read_table(self.spark, self.path(table), schema)
+        """The current version of a whole-replaced table; KeyError if it was never committed."""
+        return read_table(self.spark, self.location(table), schema)
 
     # Bronze -----------------------------------------------------------------------------------
 
@@ -166,10 +165,13 @@ class Lake:
         return self.commit(table, target)
 
     def append(self, table: str, df: DataFrame) -> str:
-        """Add files to the table's current version (creating a first version if there is none)."""
-        target = self.location(table) if self.has(table) else self.commit(table, self.new_version(table))
-        df.write.mode("append").parquet(target)
-        return target
+        """Add files to the table's current version; a table without one gets a first version,
+        committed only after its write succeeded."""
+        if self.has(table):
+            target = self.location(table)
+            df.write.mode("append").parquet(target)
+            return target
+        return self.replace(table, df)
 
     # Dead letters -----------------------------------------------------------------------------
 
