@@ -456,8 +456,14 @@ def heavy_hitter_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A repeatable 1% sample of silver."""
-    return sampling.review_sample(_silver(spark, source_dir).select("id", "shard", "url", "cleaned_text"), 0.01, seed=17)
+    """A repeatable 1% sample of silver.
+
+    Each row is kept independently with probability 0.01 and the gate is a per-row function,
+    so sampling the landed rows and then gating gives the same distribution over silver rows
+    as gating first, while normalizing only the sampled 1%.
+    """
+    sampled = sampling.review_sample(_landed(spark, source_dir), 0.01, seed=17)
+    return gate.silver_rows(sampled).select("id", "shard", "url", "cleaned_text")
 
 
 def stratified_domain_sample(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -56,6 +56,7 @@ def widen(df: DataFrame) -> DataFrame:
     A table stored as a few large row groups scans in a few tasks, which would leave the
     per-row text work on a few cores. Only such narrow scans are redistributed (round-robin);
     a scan that already has enough splits, as any large table does, is returned unchanged.
+    Meant for a plain file scan: counting its splits plans the scan without running a job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
