@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from corpus_refinery.functions.text import url_domain
 
-# Sub-groups a domain is split into before the per-domain pick, so a hot domain is spread.
-DEFAULT_SALTS = 64
-
-
 def review_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Bernoulli sample: every row, each repeat separately, is kept with probability ``fraction``."""
     return silver.sample(withReplacement=False, fraction=fraction, seed=seed)
@@ -24,28 +20,21 @@ def stratified_sample(
     seed: int = 17,
     key: str = "domain",
     columns: Sequence[str] = ("id", "cleaned_text"),
-    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Up to ``per_group`` rows of every non-null domain, chosen by a seeded random key.
 
-    Two rounds keep the pick exact while spreading a hot domain: rows are first ranked within
-    (domain, salt) sub-groups and only the best ``per_group`` of each survive, then the survivors,
-    at most ``per_group * salts`` per domain, are ranked per domain.
+    A ``row_number() <= per_group`` filter over the per-domain window lets Spark keep the best
+    ``per_group`` rows of each domain inside every map task before the shuffle (a partial window
+    group limit), so a domain sends at most ``per_group`` rows per input split however many rows
+    it holds, and the final per-domain ranking sees a bounded number of candidates.
     """
     keyed = (
         silver.select(url_domain("url").alias(key), *columns)
         .filter(F.col(key).isNotNull())
         .withColumn("_pick", F.rand(seed))
-        .withColumn("_salt", F.floor(F.col("_pick") * salts * 7919) % salts)
-    )
-    first = Window.partitionBy(key, "_salt").orderBy("_pick")
-    survivors = keyed.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= per_group)
-    final = Window.partitionBy(key).orderBy("_pick")
-    return (
-        survivors.withColumn("_r", F.row_number().over(final))
-        .filter(F.col("_r") <= per_group)
-        .select(key, *columns)
     )
+    ranked = Window.partitionBy(key).orderBy("_pick")
+    return keyed.withColumn("_r", F.row_number().over(ranked)).filter(F.col("_r") <= per_group).select(key, *columns)
 
 
 def capped_batch(df: DataFrame, n: int = 10_000, repeatable: bool = False) -> DataFrame:

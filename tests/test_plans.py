@@ -65,3 +65,8 @@ def test_regex_evaluated_once(spark, sf001):
 def test_small_dimension_join_is_sized_by_spark(spark, sf001):
     text = plan_text(lake_queries.dump_window_check(spark, sf001), "simple")
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text
+
+
+def test_per_domain_pick_is_limited_before_the_shuffle(spark, sf001):
+    text = plan_text(lake_queries.stratified_domain_sample(spark, sf001), "simple")
+    assert "WindowGroupLimit" in text and "Partial" in text

@@ -82,12 +82,12 @@ def test_stratified_sample_exact_counts_with_hot_domain(spark):
     rows += [doc(id="lone", url="https://lone.example.org/p"), doc(id="nohost", url="nohost")]
     rows += [doc(id="hot0", url="https://hot.example.org/p")]  # a repeated row
     silver = gate.silver_rows(bronze(spark, rows))
-    picked = sampling.stratified_sample(silver, per_group=5, seed=5, salts=8).collect()
+    picked = sampling.stratified_sample(silver, per_group=5, seed=5).collect()
     per = Counter(r["domain"] for r in picked)
     assert per == {"hot.example.org": 5, "warm0.example.org": 3, "warm1.example.org": 3, "warm2.example.org": 3, "lone.example.org": 1}
     pool = Counter((r["url"].split("/")[2], r["id"], r["cleaned_text"]) for r in silver.collect() if len(r["url"].split("/")) > 2)
     assert not Counter((r["domain"], r["id"], r["cleaned_text"]) for r in picked) - pool
-    again = sampling.stratified_sample(silver, per_group=5, seed=5, salts=8).collect()
+    again = sampling.stratified_sample(silver, per_group=5, seed=5).collect()
     assert sorted(map(tuple, picked)) == sorted(map(tuple, again))
 
 
