@@ -286,3 +286,26 @@ def test_current_versions_survive_a_new_lake_object(spark, scratch):
     gold = jobs.gold(other)
     assert Lake(spark, scratch).location("gold") == other.location("gold")
     assert gold.count() >= 1
+
+
+def test_refine_reads_bronze_once(spark, scratch):
+    src = sample_bronze(spark)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    counted = src.mapInPandas(count_rows, src.schema)
+    result = jobs.refine(Lake(spark, scratch), counted, env_mode="PROD")
+    assert seen.value == src.count() == result.accepted + result.rejected
+
+
+def test_missing_input_fails_and_keeps_silver(spark, scratch):
+    lake = Lake(spark, scratch)
+    jobs.refine(lake, sample_bronze(spark))
+    before = lake.location("silver")
+    with pytest.raises(Exception):
+        jobs.refine(lake, spark.read.parquet(f"{scratch}/no-such-bronze"))
+    assert Lake(spark, scratch).location("silver") == before
