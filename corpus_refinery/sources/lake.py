@@ -96,10 +96,13 @@ class Lake:
         """Make ``location`` the table's current version; call only after its write succeeded.
 
         The switch is one new, empty marker file per commit under ``_versions/<table>``, named by
-        the commit time and the encoded location. Creating a file is atomic on HDFS and object
-        stores, so a reader in any process sees either the old or the new location.
+        the commit time and the encoded location (relative to the lake root when inside it).
+        Creating a file is atomic on HDFS and object stores, so a reader in any process sees
+        either the old or the new location.
         """
-        name = f"{time.time_ns():020d}~{uuid.uuid4().hex[:8]}~{quote(location, safe='')}"
+        inside = location.startswith(self.root + "/")
+        stored = location[len(self.root) + 1 :] if inside else location
+        name = f"{time.time_ns():020d}~{uuid.uuid4().hex[:8]}~{quote(stored, safe='')}"
         fs, marker = _filesystem(self.spark, f"{self.versions_path}/{table}/{name}")
         fs.create(marker, False).close()
         self.current[table] = location
@@ -112,7 +115,9 @@ class Lake:
             if fs.exists(folder):
                 names = [status.getPath().getName() for status in fs.listStatus(folder)]
                 if names:
-                    self.current[table] = unquote(max(names).split("~", 2)[2])
+                    stored = unquote(max(names).split("~", 2)[2])
+                    absolute = stored.startswith("/") or ":" in stored
+                    self.current[table] = stored if absolute else self.path(stored)
         if table in self.current:
             return self.current[table]
         raise KeyError(f"table {table!r} has no committed version in this lake")
