@@ -3,6 +3,7 @@
     python -m corpus_refinery medallion --source /landing/shards --lake /shared/lake --env PROD --gold-table gold_domain_profile
     python -m corpus_refinery refine --bronze /shared/lake/bronze --lake /shared/lake --env PROD --run-id run-42
     python -m corpus_refinery query gold_domain_profile --tables /data/tables --out /shared/out/gold
+    python -m corpus_refinery compaction-plan --lake /shared/lake --out /shared/out/plan
     python -m corpus_refinery list
 
 A failed drift gate exits with status 2, any other failure with 1.
@@ -52,6 +53,10 @@ def build_parser() -> argparse.ArgumentParser:
     q.add_argument("--tables", required=True, help="folder holding the input tables")
     q.add_argument("--out", required=True)
 
+    cp = sub.add_parser("compaction-plan", help="write the partitions whose file count compaction would cut")
+    cp.add_argument("--lake", required=True)
+    cp.add_argument("--out", required=True)
+
     sub.add_parser("list", help="list the named queries")
     return parser
 
@@ -78,6 +83,11 @@ def main(argv: list[str] | None = None) -> int:
             lake = Lake(spark, args.lake)
             result = jobs.refine(lake, read_table(spark, args.bronze), env_mode=args.env, run_id=args.run_id, cap=args.cap)
             print(json.dumps({"accepted": result.accepted, "rejected": result.rejected, "unknown": result.unknown, "silver": result.silver_path}))
+        elif args.command == "compaction-plan":
+            from corpus_refinery.operators.maintenance import compaction_plan, lake_file_listing
+
+            compaction_plan(lake_file_listing(spark, args.lake)).write.mode("errorifexists").parquet(args.out)
+            print(json.dumps({"plan": args.out}))
         else:
             queries = _named_queries()
             if args.name not in queries:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_refinery.schema import TARGET_FILE_BYTES
+from corpus_refinery.sources.lake import hadoop_path
 
 
 def files_after(total_bytes: F.Column, target_bytes: int = TARGET_FILE_BYTES) -> F.Column:
@@ -98,3 +99,30 @@ def compact(
     out.write.mode("errorifexists").parquet(target)
     added, _ = _file_stats(spark, target)
     return CompactionResult(target, files, added)
+
+
+def lake_file_listing(spark: SparkSession, root: str) -> DataFrame:
+    """The data files of the tables under ``root`` in the listing shape the plans read.
+
+    Columns: path, table_name (first folder under the root), partition_value (the innermost
+    ``key=value`` folder, NULL for an unpartitioned file), size_bytes and modified_at. File
+    contents are never read; version folders (``v-...``) count as part of their table.
+    """
+    fs, jvm_root = hadoop_path(spark, root.rstrip("/"))
+    qualified = fs.makeQualified(jvm_root).toString().rstrip("/")
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(qualified)
+        .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+    )
+    relative = F.substring(F.col("path"), len(qualified) + 2, 1 << 30)
+    partition = F.regexp_extract(relative, r"([^/=]+=[^/]*)/[^/]*$", 1)
+    return files.select(
+        "path",
+        F.regexp_extract(relative, r"^([^/]+)/", 1).alias("table_name"),
+        F.when(partition != "", partition).alias("partition_value"),
+        "size_bytes",
+        "modified_at",
+    ).filter(~F.col("table_name").startswith("_"))

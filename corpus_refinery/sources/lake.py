@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def _filesystem(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system serving ``path``, and the path as that file system's object."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
@@ -41,7 +41,7 @@ def _filesystem(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
-    fs, jvm_path = _filesystem(spark, path)
+    fs, jvm_path = hadoop_path(spark, path)
     return fs.exists(jvm_path)
 
 
@@ -103,7 +103,7 @@ class Lake:
         inside = location.startswith(self.root + "/")
         stored = location[len(self.root) + 1 :] if inside else location
         name = f"{time.time_ns():020d}~{uuid.uuid4().hex[:8]}~{quote(stored, safe='')}"
-        fs, marker = _filesystem(self.spark, f"{self.versions_path}/{table}/{name}")
+        fs, marker = hadoop_path(self.spark, f"{self.versions_path}/{table}/{name}")
         fs.create(marker, False).close()
         self.current[table] = location
         return location
@@ -111,7 +111,7 @@ class Lake:
     def location(self, table: str) -> str:
         """The table's current version: from this run, else the newest committed one."""
         if table not in self.current:
-            fs, folder = _filesystem(self.spark, f"{self.versions_path}/{table}")
+            fs, folder = hadoop_path(self.spark, f"{self.versions_path}/{table}")
             if fs.exists(folder):
                 names = [status.getPath().getName() for status in fs.listStatus(folder)]
                 if names:

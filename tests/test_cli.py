@@ -26,3 +26,10 @@ def test_medallion_and_refine(spark, scratch, sf0001, capsys):
     assert main(["refine", "--bronze", f"{scratch}/lake/bronze", "--lake", f"{scratch}/lake2", "--run-id", "r1"]) == 0
     again = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert (again["accepted"], again["rejected"]) == (summary["accepted"], summary["rejected"])
+
+
+def test_compaction_plan_command(spark, scratch, sf0001, capsys):
+    assert main(["medallion", "--source", f"{sf0001}/web_docs.parquet", "--lake", f"{scratch}/lake"]) == 0
+    assert main(["compaction-plan", "--lake", f"{scratch}/lake", "--out", f"{scratch}/plan"]) == 0
+    plan = spark.read.parquet(f"{scratch}/plan")
+    assert plan.columns == ["table_name", "partition_value", "files_before", "files_after", "total_bytes"]

@@ -309,3 +309,21 @@ def test_missing_input_fails_and_keeps_silver(spark, scratch):
     with pytest.raises(Exception):
         jobs.refine(lake, spark.read.parquet(f"{scratch}/no-such-bronze"))
     assert Lake(spark, scratch).location("silver") == before
+
+
+def test_lake_listing_feeds_the_compaction_plan(spark, scratch):
+    from corpus_refinery.operators.maintenance import compaction_plan, lake_file_listing
+
+    lake = Lake(spark, scratch)
+    src = sample_bronze(spark)
+    lake.land(src.repartition(3))
+    jobs.refine(lake, src.repartition(4), run_id="r1")
+    listing = lake_file_listing(spark, scratch)
+    tables = {r["table_name"] for r in listing.collect()}
+    assert {"bronze", "silver", "dead_letter"} <= tables
+    parts = {r["partition_value"] for r in listing.filter("table_name = 'bronze'").collect()}
+    assert parts == {"shard=s-a.parquet", "shard=s-b.parquet"}
+    assert {r["partition_value"] for r in listing.filter("table_name = 'dead_letter'").collect()} == {"run_id=r1"}
+    assert listing.filter("table_name = 'silver'").filter(F.col("partition_value").isNotNull()).count() == 0
+    plan = {(r["table_name"], r["partition_value"]): r["files_after"] for r in compaction_plan(listing).collect()}
+    assert all(v == 1 for v in plan.values()) and ("silver", None) in plan

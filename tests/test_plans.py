@@ -70,3 +70,10 @@ def test_small_dimension_join_is_sized_by_spark(spark, sf001):
 def test_per_domain_pick_is_limited_before_the_shuffle(spark, sf001):
     text = plan_text(lake_queries.stratified_domain_sample(spark, sf001), "simple")
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_file_listing_never_reads_contents(spark, sf001):
+    from corpus_refinery.operators.maintenance import list_data_files
+
+    text = plan_text(list_data_files(spark, sf001))
+    assert "content" not in [line for line in text.splitlines() if "ReadSchema" in line][0]
