@@ -413,6 +413,7 @@ def conform(df: DataFrame, declared: T.StructType = BRONZE_SCHEMA) -> Conformed:
     typed = df.select(*[casts[f.name].alias(f.name) for f in declared.fields], *extra, failed.alias("_failed_columns"))
     ok = F.size("_failed_columns") == 0
     names = [f.name for f in declared.fields] + extra
+    log.info("conforming schema %s to declared %s", df.schema.simpleString(), declared.simpleString())
     quarantine = df.select(
         *[F.col(c).cast("string").alias(c) for c in df.columns], failed.alias("failed_columns")
     ).filter(F.size("failed_columns") > 0)

@@ -19,7 +19,7 @@ from corpus_refinery.operators import audit, drift, gate, integrity, landing, ma
 from corpus_refinery.plans import jobs
 from corpus_refinery.schema import AUDIT_SCHEMA, BRONZE_COLUMNS, DEAD_LETTER_COLUMNS, RULE_NAMES, SILVER_COLUMNS
 from corpus_refinery.session import ensure_session_settings, new_run_dir
-from corpus_refinery.sources.lake import Lake, source_table, widen
+from corpus_refinery.sources.lake import Lake, read_merged, source_table, widen
 from corpus_refinery.streaming import jobs as streams
 
 def _docs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,7 +73,8 @@ def resume_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 def conform_bronze_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """web_docs read against the declared schema; rows failing a cast are quarantined apart."""
     lake = _lake(spark, "conform")
-    result = jobs.conform(_docs(spark, source_dir))
+    ensure_session_settings(spark)
+    result = jobs.conform(read_merged(spark, f"{source_dir.rstrip('/')}/web_docs.parquet"))
     result.quarantine.write.mode("errorifexists").parquet(lake.path("quarantine", "bronze_schema"))
     return result.rows
 

@@ -33,6 +33,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet files whose schemas differ by missing or extra columns as one table.
+
+    Schemas are merged across files, so a column absent from a file reads as NULL there.
+    """
+    return spark.read.option("mergeSchema", "true").option("pathGlobFilter", "*.parquet").parquet(path)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system serving ``path``, and the path as that file system's object."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -327,3 +327,19 @@ def test_lake_listing_feeds_the_compaction_plan(spark, scratch):
     assert listing.filter("table_name = 'silver'").filter(F.col("partition_value").isNotNull()).count() == 0
     plan = {(r["table_name"], r["partition_value"]): r["files_after"] for r in compaction_plan(listing).collect()}
     assert all(v == 1 for v in plan.values()) and ("silver", None) in plan
+
+
+def test_conform_files_with_missing_and_extra_columns(spark, scratch):
+    from corpus_refinery.sources.lake import read_merged
+
+    full = sample_bronze(spark)
+    full.drop("score", "language").coalesce(1).write.parquet(f"{scratch}/bronze/part=a")
+    full.withColumn("crawler", F.lit("bot")).coalesce(1).write.parquet(f"{scratch}/bronze/part=b")
+    result = jobs.conform(read_merged(spark, f"{scratch}/bronze"))
+    rows = result.rows
+    assert rows.columns[:13] == BRONZE_COLUMNS and "crawler" in rows.columns
+    assert rows.count() == 2 * full.count()
+    assert rows.filter(F.col("part") == "a").filter(F.col("score").isNotNull() | F.col("language").isNotNull()).count() == 0
+    assert rows.filter(F.col("part") == "b").filter(F.col("crawler") != "bot").count() == 0
+    assert result.quarantine.count() == 0
+    assert "score" in result.declared.fieldNames()
