@@ -63,6 +63,7 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType | None) -> Data
 
 
 def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+    """Store one batch's rows under ``epoch=<id>``, replacing what an earlier attempt wrote."""
     (
         df.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -72,6 +73,19 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     )
 
 
+def _updates_to(path: str) -> Callable[[DataFrame, int], None]:
+    """Sink for an update-mode aggregate: store each batch's updated groups under its epoch.
+
+    A batch that only advances the watermark carries no updates and writes nothing.
+    """
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        if not batch.isEmpty():
+            _write_epoch(batch, path, epoch_id)
+
+    return sink
+
+
 # Refinement --------------------------------------------------------------------------------
 
 
@@ -153,7 +167,7 @@ def hourly_counts_stream(stream: DataFrame, out_path: str, checkpoint: str, late
             (F.col("rows") - F.col("accepted")).alias("rejected"),
         )
     )
-    _run(counts, lambda batch, epoch_id: _write_epoch(batch, out_path, epoch_id), checkpoint, output_mode="update")
+    _run(counts, _updates_to(out_path), checkpoint, output_mode="update")
     return _stored_schema(counts)
 
 
@@ -192,6 +206,8 @@ def daily_drift_stream(
     )
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_epoch(batch, out_path, epoch_id)
@@ -225,7 +241,7 @@ def dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str) -> T.Struct
         .agg(F.min_by(F.struct(*cols, order.alias("_order")), order).alias("_row"))
         .select("id", *[F.col(f"_row.{c}").alias(c) for c in cols], F.col("_row._order").alias("_order"))
     )
-    _run(firsts, lambda batch, epoch_id: _write_epoch(batch, out_path, epoch_id), checkpoint, output_mode="update")
+    _run(firsts, _updates_to(out_path), checkpoint, output_mode="update")
     return _stored_schema(firsts)
 
 
