@@ -20,7 +20,7 @@ from corpus_refinery.functions.text import approx_tokens, url_domain
 from corpus_refinery.functions.timeparse import utc_date
 from corpus_refinery.operators import gate
 from corpus_refinery.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, MIN_AVG_CHAR_LENGTH, MIN_AVG_QUALITY, SILVER_COLUMNS
-from corpus_refinery.sources.lake import path_exists
+from corpus_refinery.sources.lake import path_exists, widen
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +95,7 @@ def refine_stream(stream: DataFrame, silver_path: str, dead_letter_path: str, ch
     the schema of the stored silver rows."""
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        refined = gate.refine(batch, with_failed_rules=True).persist(StorageLevel.MEMORY_AND_DISK)
+        refined = gate.refine(widen(batch), with_failed_rules=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_epoch(refined.filter(F.col("accepted")).select(*SILVER_COLUMNS), silver_path, epoch_id)
             _write_epoch(gate.rejected_rows(refined), dead_letter_path, epoch_id)
