@@ -126,3 +126,47 @@ def lake_file_listing(spark: SparkSession, root: str) -> DataFrame:
         "size_bytes",
         "modified_at",
     ).filter(~F.col("table_name").startswith("_"))
+
+
+def compact_partitioned(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    partition_col: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> CompactionResult:
+    """Rewrite a table partitioned by ``partition_col`` into ``target`` with about-``target_bytes``
+    files per partition; never writes over ``source``.
+
+    Each partition's file count comes from its bytes on disk (one small row per partition from
+    the file listing). Rows are spread over that many hash buckets within their partition, so a
+    partition holding much of the table is written by many tasks, one file per bucket, and a
+    small partition becomes one file. Nothing is written when no partition's file count falls.
+    """
+    listing = list_data_files(spark, source).withColumn(
+        partition_col, F.regexp_extract("path", rf"/{partition_col}=([^/]*)/[^/]*$", 1)
+    )
+    per_part = listing.groupBy(partition_col).agg(
+        F.count(F.lit(1)).alias("files_before"), F.sum("size_bytes").alias("total_bytes")
+    ).withColumn("buckets", files_after(F.col("total_bytes"), target_bytes))
+    totals = per_part.agg(
+        F.sum("files_before").alias("before"),
+        F.sum("buckets").alias("after"),
+        F.count_if(F.col("buckets") < F.col("files_before")).alias("shrinking"),
+    ).first()
+    if not totals or not totals["shrinking"]:
+        return CompactionResult(source, 0, 0)
+    rows = spark.read.parquet(source)
+    buckets = per_part.select(F.col(partition_col).alias("_part"), "buckets")
+    keyed = rows.join(buckets, rows[partition_col].cast("string") == F.col("_part"), "left").withColumn(
+        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.coalesce(F.col("buckets"), F.lit(1)))
+    )
+    (
+        keyed.repartition(int(totals["after"]), partition_col, "_bucket")
+        .drop("_part", "buckets", "_bucket")
+        .write.mode("errorifexists")
+        .partitionBy(partition_col)
+        .parquet(target)
+    )
+    added, _ = _file_stats(spark, target)
+    return CompactionResult(target, int(totals["before"]), added)

@@ -123,6 +123,15 @@ def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES, cluster_by
     return result
 
 
+def compact_dead_letters(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> maintenance.CompactionResult:
+    """Compact the dead-letter table partition by partition (per run) into a new version."""
+    source = lake.dead_letter_path
+    result = maintenance.compact_partitioned(lake.spark, source, lake.new_version("dead_letter"), "run_id", target_bytes)
+    if result.path != source:
+        lake.commit("dead_letter", result.path)
+    return result
+
+
 @dataclass(frozen=True)
 class MedallionResult:
     """Outcome of a bronze-to-gold run."""

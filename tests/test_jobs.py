@@ -343,3 +343,19 @@ def test_conform_files_with_missing_and_extra_columns(spark, scratch):
     assert rows.filter(F.col("part") == "b").filter(F.col("crawler") != "bot").count() == 0
     assert result.quarantine.count() == 0
     assert "score" in result.declared.fieldNames()
+
+
+def test_partitioned_compaction_per_run(spark, scratch):
+    lake = Lake(spark, scratch)
+    src = sample_bronze(spark)
+    for run in ("hot", "cold"):
+        jobs.refine(lake, src.repartition(6), env_mode="PROD", run_id=f"run-{run}")
+    jobs.refine(lake, src.repartition(6), env_mode="PROD", run_id="run-hot2")
+    before = rows_of(lake.dead_letters(), ["id", "run_id", "rejected_at"])
+    files_before = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(lake.dead_letter_path).count()
+    result = jobs.compact_dead_letters(lake)
+    assert result.files_removed == files_before
+    assert result.files_added == 3
+    assert rows_of(lake.dead_letters(), ["id", "run_id", "rejected_at"]) == before
+    again = jobs.compact_dead_letters(lake)
+    assert (again.files_removed, again.files_added) == (0, 0)
