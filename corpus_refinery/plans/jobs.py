@@ -132,6 +132,15 @@ def compact_dead_letters(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> m
     return result
 
 
+def compact_bronze(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> maintenance.CompactionResult:
+    """Compact bronze shard by shard into a new version; later landings replace shards there."""
+    source = lake.bronze_path
+    result = maintenance.compact_partitioned(lake.spark, source, lake.new_version("bronze"), "shard", target_bytes)
+    if result.path != source:
+        lake.commit("bronze", result.path)
+    return result
+
+
 @dataclass(frozen=True)
 class MedallionResult:
     """Outcome of a bronze-to-gold run."""

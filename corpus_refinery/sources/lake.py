@@ -145,7 +145,8 @@ class Lake:
 
     @property
     def bronze_path(self) -> str:
-        return self.path("bronze")
+        """Bronze's folder: its compacted version once one was committed, else ``<root>/bronze``."""
+        return self.location("bronze") if self.has("bronze") else self.path("bronze")
 
     def land(self, rows: DataFrame) -> T.StructType:
         """Land rows in bronze partitioned by shard; a shard landed again replaces its old rows.

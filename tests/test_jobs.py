@@ -359,3 +359,14 @@ def test_partitioned_compaction_per_run(spark, scratch):
     assert rows_of(lake.dead_letters(), ["id", "run_id", "rejected_at"]) == before
     again = jobs.compact_dead_letters(lake)
     assert (again.files_removed, again.files_added) == (0, 0)
+
+
+def test_bronze_compaction_then_reland(spark, scratch):
+    lake = Lake(spark, scratch)
+    src = sample_bronze(spark)
+    lake.land(src.repartition(5))
+    result = jobs.compact_bronze(lake)
+    assert result.files_added == 2 and result.files_removed > 2
+    assert rows_of(lake.bronze(), BRONZE_COLUMNS) == rows_of(src, BRONZE_COLUMNS)
+    lake.land(src.filter(F.col("shard") == "s-a.parquet"))
+    assert rows_of(Lake(spark, scratch).bronze(), BRONZE_COLUMNS) == rows_of(src, BRONZE_COLUMNS)
