@@ -370,3 +370,12 @@ def test_bronze_compaction_then_reland(spark, scratch):
     assert rows_of(lake.bronze(), BRONZE_COLUMNS) == rows_of(src, BRONZE_COLUMNS)
     lake.land(src.filter(F.col("shard") == "s-a.parquet"))
     assert rows_of(Lake(spark, scratch).bronze(), BRONZE_COLUMNS) == rows_of(src, BRONZE_COLUMNS)
+
+
+def test_repeated_ids_pass_and_count(spark, scratch):
+    lake = Lake(spark, scratch)
+    rows = [doc(id="same", url="https://dup.example.org/a"), doc(id="same", url="https://dup.example.org/b", int_score=5)]
+    jobs.refine(lake, bronze(spark, rows))
+    assert lake.read("silver").filter(F.col("id") == "same").count() == 2
+    gold = {r["domain"]: (r["total_documents"], r["avg_educational_score"]) for r in jobs.gold(lake).collect()}
+    assert gold == {"dup.example.org": (2, 4.0)}
