@@ -73,3 +73,21 @@ def test_accepted_plus_rejected_is_input(spark, odd_dir):
     assert Counter(map(tuple, integrity.dedupe_rows(docs).select(*BRONZE_COLUMNS).collect())) == Counter(
         set(map(tuple, docs.select(*BRONZE_COLUMNS).collect()))
     )
+
+
+def test_repeat_detection_is_exact_when_fingerprints_collide(spark, odd_dir, monkeypatch):
+    docs = spark.read.parquet(f"{odd_dir}/web_docs.parquet")
+    expected = (
+        Counter(map(tuple, integrity.exact_duplicate_rows(docs).collect())),
+        Counter(map(tuple, integrity.duplicate_id_report(docs).collect())),
+        Counter(map(tuple, integrity.dedupe_rows(docs).select(*BRONZE_COLUMNS).collect())),
+    )
+    # Every row gets the same fingerprint, so every row is a candidate.
+    monkeypatch.setattr(integrity, "fingerprint", lambda columns=BRONZE_COLUMNS: F.lit(7).cast("bigint"))
+    collided = (
+        Counter(map(tuple, integrity.exact_duplicate_rows(docs).collect())),
+        Counter(map(tuple, integrity.duplicate_id_report(docs).collect())),
+        Counter(map(tuple, integrity.dedupe_rows(docs).select(*BRONZE_COLUMNS).collect())),
+    )
+    assert collided == expected
+    assert sum(expected[2].values()) == len(set(map(tuple, docs.select(*BRONZE_COLUMNS).collect())))
