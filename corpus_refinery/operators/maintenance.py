@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_refinery.schema import TARGET_FILE_BYTES
-from corpus_refinery.sources.lake import hadoop_path
+from corpus_refinery.sources.lake import qualified_path
 
 
 def files_after(total_bytes: F.Column, target_bytes: int = TARGET_FILE_BYTES) -> F.Column:
@@ -108,8 +108,7 @@ def lake_file_listing(spark: SparkSession, root: str) -> DataFrame:
     ``key=value`` folder, NULL for an unpartitioned file), size_bytes and modified_at. File
     contents are never read; version folders (``v-...``) count as part of their table.
     """
-    fs, jvm_root = hadoop_path(spark, root.rstrip("/"))
-    qualified = fs.makeQualified(jvm_root).toString().rstrip("/")
+    qualified = qualified_path(spark, root.rstrip("/"))
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")

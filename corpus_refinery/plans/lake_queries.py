@@ -19,7 +19,7 @@ from corpus_refinery.operators import audit, drift, gate, integrity, landing, ma
 from corpus_refinery.plans import jobs
 from corpus_refinery.schema import AUDIT_SCHEMA, BRONZE_COLUMNS, DEAD_LETTER_COLUMNS, RULE_NAMES, SILVER_COLUMNS
 from corpus_refinery.session import ensure_session_settings, new_run_dir
-from corpus_refinery.sources.lake import Lake, read_merged, source_table, widen
+from corpus_refinery.sources.lake import Lake, qualified_path, read_merged, source_table, widen
 from corpus_refinery.streaming import jobs as streams
 
 def _docs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,6 +211,30 @@ def silver_shard_refresh(spark: SparkSession, source_dir: str, shard: str = "s00
 # Maintenance ---------------------------------------------------------------------------------
 
 
+def silver_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver's versions after a refine run and a compaction, with their row counts, for rollback.
+
+    The commit list comes from the lake's version markers (one entry per commit); the row counts
+    of all versions come from one scan that attributes each file to its version folder.
+    """
+    lake, _ = _refined_lake(spark, source_dir, "versions")
+    jobs.compact_silver(lake)
+    commits = lake.versions("silver")
+    current = lake.location("silver")
+    listed = spark.createDataFrame(
+        [(i + 1, at, loc, qualified_path(spark, loc), loc == current) for i, (at, loc) in enumerate(commits)],
+        "version int, committed_at timestamp, location string, folder string, is_current boolean",
+    )
+    files = spark.read.parquet(*dict.fromkeys(loc for _, loc in commits)).select(F.col("_metadata.file_path").alias("f"))
+    counts = files.groupBy(F.regexp_extract("f", r"^(.*)/[^/]+$", 1).alias("folder")).agg(F.count(F.lit(1)).alias("rows"))
+    joined = listed.join(counts, "folder", "left")
+    return joined.select(
+        "version", "committed_at", "location", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "is_current"
+    )
+
+
+
+
 def compact_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver read back after compacting its files toward 128 MiB."""
     lake, _ = _refined_lake(spark, source_dir, "compact")

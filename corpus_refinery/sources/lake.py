@@ -47,6 +47,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with scheme and authority, as Spark reports the files under it."""
+    fs, jvm_path = hadoop_path(spark, path)
+    return fs.makeQualified(jvm_path).toString().rstrip("/")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
     fs, jvm_path = hadoop_path(spark, path)
@@ -130,6 +136,25 @@ class Lake:
             return self.current[table]
         raise KeyError(f"table {table!r} has no committed version in this lake")
 
+    def versions(self, table: str) -> list[tuple[dt.datetime, str]]:
+        """The table's commits, oldest first, as (committed_at, location); read from the markers."""
+        fs, folder = hadoop_path(self.spark, f"{self.versions_path}/{table}")
+        if not fs.exists(folder):
+            return []
+        out = []
+        for name in sorted(status.getPath().getName() for status in fs.listStatus(folder)):
+            stamp, _, stored = name.split("~", 2)
+            stored = unquote(stored)
+            location = stored if stored.startswith("/") or ":" in stored else self.path(stored)
+            out.append((dt.datetime.fromtimestamp(int(stamp) / 1e9, dt.timezone.utc).replace(tzinfo=None), location))
+        return out
+
+    def rollback(self, table: str, location: str) -> str:
+        """Make an earlier committed version current again (a new commit; nothing is deleted)."""
+        if location not in {loc for _, loc in self.versions(table)}:
+            raise KeyError(f"{location!r} was never a version of {table!r}")
+        return self.commit(table, location)
+
     def has(self, table: str) -> bool:
         try:
             self.location(table)
