@@ -405,3 +405,13 @@ def test_silver_version_history_query(spark, sf0001):
     assert [r["version"] for r in rows] == list(range(1, len(rows) + 1))
     assert all(r["rows"] == silver_rows for r in rows)
     assert [r["is_current"] for r in rows][-1] is True
+
+
+def test_partitioned_compaction_keeps_rows_with_escaped_values(spark, scratch):
+    from corpus_refinery.operators.maintenance import compact_partitioned
+
+    src = sample_bronze(spark).withColumn("shard", F.concat(F.lit("s:"), F.col("shard"), F.lit(" x")))
+    src.repartition(4).write.partitionBy("shard").parquet(f"{scratch}/bronze")
+    result = compact_partitioned(spark, f"{scratch}/bronze", f"{scratch}/bronze-compacted", "shard")
+    assert result.files_added < result.files_removed
+    assert rows_of(spark.read.parquet(result.path), BRONZE_COLUMNS) == rows_of(src, BRONZE_COLUMNS)
