@@ -22,6 +22,7 @@ from corpus_refinery.session import ensure_session_settings, new_run_dir
 from corpus_refinery.sources.lake import Lake, qualified_path, read_merged, source_table, widen
 from corpus_refinery.streaming import jobs as streams
 
+
 def _docs(spark: SparkSession, source_dir: str) -> DataFrame:
     """web_docs for the per-row text work, spread over the cluster when its scan is narrow."""
     return widen(_landed(spark, source_dir))
