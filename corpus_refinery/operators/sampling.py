@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corpus_refinery.functions.text import url_domain
 
+
 def review_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Bernoulli sample: every row, each repeat separately, is kept with probability ``fraction``."""
     return silver.sample(withReplacement=False, fraction=fraction, seed=seed)
