@@ -347,7 +347,9 @@ def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dump_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per known snapshot: silver documents and means."""
-    return profiles.dump_profile(_silver(spark, source_dir), source_table(spark, source_dir, "crawl_dumps"))
+    dumps = source_table(spark, source_dir, "crawl_dumps")
+    silver = gate.silver_with_length(_docs(spark, source_dir).join(dumps.select("dump"), "dump", "left_semi"))
+    return profiles.dump_profile(silver, dumps)
 
 
 def domain_dump_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -472,7 +474,8 @@ def approx_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_score_quantiles_by_dump(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per known snapshot: approximate median and p90 of silver's real score."""
     known = source_table(spark, source_dir, "crawl_dumps").select("dump")
-    silver = _silver(spark, source_dir).select("dump", "score").join(known, "dump", "left_semi")
+    # Keeping known snapshots is a per-row filter, so it runs before the gate's text work.
+    silver = gate.silver_with_length(_docs(spark, source_dir).join(known, "dump", "left_semi")).select("dump", "score")
     return sketches.approx_quantiles_by(silver, "dump", "score", {"median_score": 0.5, "p90_score": 0.9})
 
 
