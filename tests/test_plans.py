@@ -77,3 +77,14 @@ def test_file_listing_never_reads_contents(spark, sf001):
 
     text = plan_text(list_data_files(spark, sf001))
     assert "content" not in [line for line in text.splitlines() if "ReadSchema" in line][0]
+
+
+def test_review_sample_needs_no_shuffle(spark, sf001):
+    text = plan_text(lake_queries.review_sample(spark, sf001), "simple")
+    assert "Exchange" not in text and "Sample" in text
+
+
+@pytest.mark.parametrize("name", ANALYTIC + ["heavy_hitter_domains", "domain_drift_between_dumps", "approx_score_quantiles_by_dump"])
+def test_no_cross_or_nested_loop_joins(spark, sf001, name):
+    text = plan_text(getattr(lake_queries, name)(spark, sf001), "simple")
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, name
