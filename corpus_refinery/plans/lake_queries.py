@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_refinery.functions.text import approx_tokens, url_domain
@@ -35,11 +35,13 @@ def _landed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _lake(spark: SparkSession, label: str) -> Lake:
+    """A fresh lake for one run under the session's shared folder."""
     ensure_session_settings(spark)
     return Lake(spark, new_run_dir(spark, label))
 
 
 def _refined_lake(spark: SparkSession, source_dir: str, label: str, env_mode: str = "DEV") -> tuple[Lake, jobs.RefineResult]:
+    """A fresh lake whose silver and dead letters a refine run over web_docs has written."""
     lake = _lake(spark, label)
     return lake, jobs.refine(lake, _docs(spark, source_dir), env_mode=env_mode)
 
@@ -162,7 +164,8 @@ def _landing_time_edges(docs: DataFrame) -> list[dt.datetime | None]:
     return [None, row["mid"], None]
 
 
-def _between(lo: dt.datetime | None, hi: dt.datetime | None):
+def _between(lo: dt.datetime | None, hi: dt.datetime | None) -> Column:
+    """lo < landed_at <= hi, with an open end where a bound is None."""
     cond = F.lit(True)
     if lo is not None:
         cond = cond & (F.col("landed_at") > F.lit(lo).cast("timestamp"))
@@ -504,6 +507,7 @@ def stratified_domain_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _web_docs_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """web_docs read as a stream of arriving files."""
     ensure_session_settings(spark)
     return streams.read_bronze_stream(spark, source_dir, glob="web_docs.parquet")
 
