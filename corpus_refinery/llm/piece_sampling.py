@@ -3,8 +3,8 @@
 A text's lattice has an arc for every piece that matches at a position. A segmentation is drawn in
 proportion to the product of its pieces' weights: a forward pass sums the weights of all paths to
 each position, and a backward pass draws pieces from the end by those sums. No piece of the
-supported models spans the start of a run of spaces or a line break, so the lattice falls apart
-into short segments, whose sums are worked out once for each distinct segment of a task.
+supported models joins Latin letters with other signs or goes on after white space, so the lattice falls
+apart into short segments, whose sums are worked out once for each distinct one in a batch of texts.
 
 The random numbers come from a hash of the row's key, the seed, the segment's place in the text
 and the step, so a row gets the same pieces wherever and whenever it is encoded.
@@ -13,108 +13,136 @@ and the step, so a row gets the same pieces wherever and whenever it is encoded.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from corpus_refinery.llm.batches import text_slices
+from corpus_refinery.llm.batches import Numbering, text_slices
 
-SEGMENT = re.compile(rb" *+[^ \n]++|\n| ++")
+# Runs of Latin letters (up to U+027F) or of other signs, each with the spaces before it.
+SEGMENT = re.compile(rb" *+(?:(?:[A-Za-z]++|[\xc3-\xc9][\x80-\xbf])++|[^ \nA-Za-z\xc3-\xc9]++)|\n| ++")
 SPACE = "▁"
-MAX_NODES = 4_000_000
+SLICE_BYTES = 1 << 20
 
 
 class PieceModel:
     """The pieces of a model file with identity normalization and byte fallback.
 
     BPE models rank their pieces but give no probabilities. By Zipf's law the weight of the n-th
-    piece is taken as 1 / n, to the power of ``sharpness``.
+    piece is taken as 1 / n, to the power of ``sharpness``. Characters that are no piece are
+    written as their bytes, at a low weight.
     """
 
     def __init__(self, model_file: str, sharpness: float = 1.0) -> None:
         model = SentencePieceProcessor(model_file=model_file)
-        self.text: list[bytes] = [b""] * model.get_piece_size()
-        self.weights: dict[str, tuple[int, float]] = {}
-        self.byte_ids = [0] * 256
-        for i in range(model.get_piece_size()):
+        size = model.get_piece_size()
+        self.text: list[bytes] = [b""] * size
+        self.weights, self.byte_ids, self.ids = np.zeros(size), np.zeros(256, np.int32), {}
+        for i in range(size):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 value = int(piece[3:-1], 16)
-                self.byte_ids[value], self.text[i] = i, bytes([value])
+                self.byte_ids[value], self.text[i], self.weights[i] = i, bytes([value]), 1e-6
             elif not model.is_control(i) and not model.is_unknown(i):
                 plain = piece.replace(SPACE, " ")
-                if " " in plain.lstrip(" ") or "\n" in plain:
-                    raise ValueError(f"piece {piece!r} spans white space")
-                self.text[i] = plain.encode()
-                self.weights[plain] = (i, (1.0 + i) ** -sharpness)
-        self.longest = max(map(len, self.weights), default=1)
+                if not SEGMENT.fullmatch(plain.encode()):
+                    raise ValueError(f"piece {piece!r} spans two segments")
+                self.text[i], self.weights[i] = plain.encode(), (1.0 + i) ** -sharpness
+                self.ids[self.text[i]] = i
+        self.lengths = np.array(sorted({1, 2, 3, 4} | set(map(len, self.ids))))
+        # Pieces are found by hash: sum of a random number for each byte, times a power of STEP.
+        keys = np.array([int((SIGNS[np.frombuffer(x, np.uint8)] * _powers(STEP, len(x))).sum()) for x in self.ids], np.uint64)
+        order = np.argsort(keys)
+        self.keys, self.key_ids = keys[order], np.array(list(self.ids.values()), np.int32)[order]
+        self.present = np.zeros(1 << 20, bool)
+        self.present[keys >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Piece of each hash, 0 for none."""
+        found = np.zeros(hashes.size, np.int32)
+        maybe = np.flatnonzero(self.present[hashes >> np.uint64(44)])
+        place = np.minimum(np.searchsorted(self.keys, hashes[maybe]), self.keys.size - 1)
+        found[maybe] = np.where(self.keys[place] == hashes[maybe], self.key_ids[place], 0)
+        return found
 
     def decode(self, pieces: list[int]) -> str:
-        return b"".join([self.text[x] for x in pieces]).decode()
-
-
-class Lattices:
-    """Forward sums of distinct segments, kept as one flat list of nodes and their incoming arcs."""
-
-    def __init__(self, model: PieceModel) -> None:
-        self.model = model
-        self.clear()
-
-    def clear(self) -> None:
-        self.ends: dict[bytes, int] = {}
-        self.nodes = 0
-        # Per arc: its node's number plus the summed share of the node's arcs so far, how many
-        # nodes it leads back, and its piece.
-        self.limits, self.back, self.pieces = array("d"), array("q"), array("i")
-
-    def __getitem__(self, segment: bytes) -> int:
-        """Number of the segment's last node, whose arcs end the segment."""
-        end = self.ends.get(segment)
-        return self._add(segment) if end is None else end
-
-    def _arc(self, limit: float, back: int, piece: int) -> None:
-        self.limits.append(self.nodes + limit)
-        self.back.append(back)
-        self.pieces.append(piece)
-
-    def _add(self, segment: bytes) -> int:
-        text, get, longest = segment.decode(), self.model.weights.get, self.model.longest
-        self._arc(1.0, 0, 0)  # the first node; walks stop there
-        sums, places = [1.0], [self.nodes]
-        for end in range(1, len(text) + 1):
-            arcs = []
-            for start in range(max(0, end - longest), end):
-                found = get(text[start:end])
-                if found:
-                    arcs.append((sums[start] * found[1], start, found[0]))
-            total = sum([x[0] for x in arcs])
-            if text[end - 1] not in self.model.weights:  # a chain of its bytes
-                share = sums[end - 1] * 1e-6
-                encoded = text[end - 1].encode()
-                for k, value in enumerate(encoded[:-1]):
-                    self.nodes += 1
-                    self._arc(1.0, 1 if k else self.nodes - places[end - 1], self.model.byte_ids[value])
-                arcs.append((share, end - 1 if len(encoded) == 1 else -1, self.model.byte_ids[encoded[-1]]))
-                total += share
-            self.nodes += 1
-            running = 0.0
-            for k, (weight, start, piece) in enumerate(arcs, 1):
-                running += weight
-                self._arc(running / total if k < len(arcs) else 1.0, self.nodes - places[start] if start >= 0 else 1, piece)
-            sums.append(total)
-            places.append(self.nodes)
-            if total < 1e-200:  # only ratios matter
-                low = max(0, end - longest)
-                sums[low:] = [x * 1e200 for x in sums[low:]]
-        end = self.ends[segment] = self.nodes
-        self.nodes += 1
-        return end
+        return b"".join(map(self.text.__getitem__, pieces)).decode()
+
+
+# An odd number, so that it has an inverse among 64-bit numbers, and one random number a byte.
+STEP = 0x9E3779B97F4A7C15
+SIGNS = np.random.default_rng(23).integers(0, 2**64, 256, np.uint64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """base ** 0, 1, ... n - 1, wrapping at 64 bits."""
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
+
+
+class Lattice:
+    """Forward sums over the lattices of many segments at once.
+
+    Node i stands after byte i of the segments laid end to end; a sign that UTF-8 never uses goes
+    before each segment and stands for its first node. All arcs lie in one list by their last
+    node: ``limits`` holds the node's number plus the summed share of its arcs so far.
+    """
+
+    def __init__(self, model: PieceModel, segments: list[bytes]) -> None:
+        data = np.frombuffer(b"\xff".join([b"", *segments]), np.uint8)
+        self.first = data == 0xFF
+        starts = np.flatnonzero(self.first)
+        self.ends = np.append(starts[1:], data.size) - 1
+        offset = np.arange(data.size) - np.repeat(starts, self.ends - starts + 1)
+        pieces = self._pieces(model, data, offset)
+        shares = self._forward(model, offset, pieces)
+        node, column = np.nonzero(shares)
+        self.limits = node + shares[node, column]
+        last = np.append(node[1:] != node[:-1], True)[: node.size]
+        self.limits[last] = node[last] + 1
+        self.pieces, self.back = pieces[node, column], model.lengths[column]
+
+    @staticmethod
+    def _pieces(model: PieceModel, data: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        """For each node and piece length, the piece that ends there, or 0."""
+        sums = np.cumsum(SIGNS[data] * _powers(STEP, data.size))
+        shrink = _powers(pow(STEP, -1, 2**64), data.size)
+        pieces = np.zeros((data.size, model.lengths.size), np.int32)
+        for column, n in enumerate(model.lengths.tolist()):
+            nodes = np.flatnonzero(offset >= n)
+            pieces[nodes, column] = model.find((sums[nodes] - sums[nodes - n]) * shrink[nodes - n + 1])
+        size = 1 + (data >= 0xC0) + (data >= 0xE0) + (data >= 0xF0)
+        heads = np.flatnonzero((data & 0xC0 != 0x80) & (data != 0xFF))
+        unknown = heads[pieces[heads + size[heads] - 1, size[heads] - 1] == 0]
+        for k in range(4):
+            nodes = unknown[size[unknown] > k] + k
+            pieces[nodes, 0] = model.byte_ids[data[nodes]]
+        return pieces
+
+    @staticmethod
+    def _forward(model: PieceModel, offset: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Summed shares of the paths that reach each node by each arc; 0 where there is no arc."""
+        shares, sums = np.zeros(pieces.shape), (offset == 0).astype(np.float64)
+        order = np.argsort(offset, kind="stable")
+        bounds = np.cumsum(np.bincount(offset))
+        for step in range(1, bounds.size):
+            nodes = order[bounds[step - 1] : bounds[step]]
+            lengths = model.lengths[: np.searchsorted(model.lengths, step, side="right")]
+            arcs = sums[nodes[:, None] - lengths] * model.weights[pieces[nodes, : lengths.size]]
+            total = arcs.sum(axis=1)
+            sums[nodes] = total
+            shares[nodes, : lengths.size] = np.where(arcs > 0, np.cumsum(arcs, axis=1) / np.where(total > 0, total, 1)[:, None], 0)
+            if step % 16 == 0:  # only ratios matter, so keep the sums of long segments in range
+                recent = nodes[:, None] - np.arange(min(step, int(model.lengths[-1])) + 1)
+                sums[recent] /= np.maximum(sums[recent].max(axis=1, keepdims=True), 1e-300)
+        return shares
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -124,32 +152,32 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def sample(lattices: Lattices, texts: list[bytes], keys: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def sample(model: PieceModel, texts: list[bytes], keys: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The drawn pieces of all texts, one after the other, and the number of pieces of each text."""
-    if lattices.nodes > MAX_NODES:
-        lattices.clear()
-    split = [SEGMENT.findall(x) for x in texts]
-    sizes = np.array([len(x) for x in split], np.int64)
-    node = np.array([lattices[x] for segments in split for x in segments], np.int64)
-    limits, back, pieces = (np.array(x) for x in (lattices.limits, lattices.back, lattices.pieces))
+    numbers = Numbering()
+    encoded = [numbers.encode(SEGMENT.findall(x)) for x in texts]
+    sizes = np.array([x.size for x in encoded], np.int64)
+    if not sizes.sum():
+        return np.zeros(0, np.int32), sizes
+    lattice = Lattice(model, list(numbers))
+    node = lattice.ends[np.concatenate(encoded)]
     place = np.arange(node.size) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     state = _mix(np.repeat(_mix(keys.view(np.uint64) ^ np.uint64(seed)), sizes) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     counts, live, steps = np.zeros(node.size, np.int64), np.arange(node.size), []
     while live.size:
         draw = (_mix(state + np.uint64(len(steps) + 1)) >> np.uint64(12)) * 2.0**-52
-        arc = np.searchsorted(limits, node + draw, side="right")
-        steps.append((live, pieces[arc]))
+        arc = np.searchsorted(lattice.limits, node + draw, side="right")
+        steps.append((live, lattice.pieces[arc]))
         counts[live] += 1
-        node = node - back[arc]
-        # A first node's only arc leads back by 0.
-        inner = back[np.searchsorted(limits, node.astype(np.float64), side="right")] > 0
+        node = node - lattice.back[arc]
+        inner = ~lattice.first[node]
         live, node, state = live[inner], node[inner], state[inner]
     ends = np.cumsum(counts)
-    out = np.zeros(int(ends[-1]) if ends.size else 0, np.int32)
+    out = np.zeros(int(ends[-1]), np.int32)
     for k, (which, drawn) in enumerate(steps):
         out[ends[which] - 1 - k] = drawn
-    owner = np.repeat(np.arange(sizes.size), sizes)
-    return out, np.bincount(owner, weights=counts, minlength=sizes.size).astype(np.int64)
+    before = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
+    return out, np.diff(before)
 
 
 def encode(docs: DataFrame, model_file: str, seed: int = 0, key: str = "doc_id", text: str = "text", pieces: str = "pieces", sharpness: float = 1.0) -> DataFrame:
@@ -165,9 +193,8 @@ def encode(docs: DataFrame, model_file: str, seed: int = 0, key: str = "doc_id",
     names = [*kept.columns, pieces]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = Lattices(model.value)
-        for rows, texts in text_slices(batches, text, 2 << 20):
-            found, counts = sample(lattices, texts, rows["_key"].to_numpy(), seed)
+        for rows, texts in text_slices(batches, text, SLICE_BYTES):
+            found, counts = sample(model.value, texts, rows["_key"].to_numpy(), seed)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(found))
             yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists], names)
 
@@ -175,14 +202,19 @@ def encode(docs: DataFrame, model_file: str, seed: int = 0, key: str = "doc_id",
 
 
 def decode(encoded: DataFrame, model_file: str, pieces: str = "pieces", decoded: str = "decoded") -> DataFrame:
-    """``encoded`` with the column ``decoded``: the exact text that the pieces were drawn from."""
+    """``encoded`` with the column ``decoded``: the exact text that the pieces were drawn from.
+
+    A NULL list counts as empty. An existing column named ``decoded`` is replaced.
+    """
     model = encoded.sparkSession.sparkContext.broadcast(PieceModel(model_file))
     kept = encoded.drop(decoded)
     names = [*kept.columns, decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            texts = [None if x.as_py() is None else model.value.decode(x.values.to_pylist()) for x in rows[pieces]]
+            lists = rows[pieces].fill_null([])
+            ids, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+            texts = [model.value.decode(ids[a:b].tolist()) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names)
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(decoded, T.StringType())]))

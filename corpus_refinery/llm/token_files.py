@@ -9,10 +9,13 @@ code lengths alone, which lie beside the blocks in the folder ``code``.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,28 +98,81 @@ class Code:
         return out.T.reshape(-1)[:n_tokens]
 
 
+# The parts into which the word tokenizer cuts lower-cased text before it looks for tokens.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+LAST_LATIN = "\u024f"
+WORD_END = "</w>"
+MAX_WORDS = 500_000
+
+
+class WordTokens:
+    """Token ids of words, each worked out once, for the tokenizer that cuts text by ``PARTS``.
+
+    Its tokens never span white space, and the last token of each part is marked as a word's end,
+    so many parts can be encoded in one string. Words with signs beyond the Latin ones, for which
+    lower case and composed forms may depend on their neighbours, are encoded one by one.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.is_end = np.array([tokenizer.id_to_token(i).endswith(WORD_END) for i in range(tokenizer.get_vocab_size())])
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers, self.parts = Numbering(), {}
+        self.sizes, self.ids = array("q"), array("I")
+
+    def _encode_parts(self, parts: list[str]) -> None:
+        for k in range(0, len(parts), 16384):
+            some = parts[k : k + 16384]
+            lines = [" ".join(some[j : j + 128]) for j in range(0, len(some), 128)]
+            ids = np.concatenate([x.ids for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+            ends = (np.flatnonzero(self.is_end[ids]) + 1).tolist()
+            ids = ids.tolist()
+            self.parts.update(zip(some, [ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], strict=True))
+
+    def _add(self, fresh: list[bytes]) -> None:
+        """Work out the ids of words that were not met before."""
+        words = [x.decode() for x in fresh]
+        # Special tokens are looked for before a text is cut or lower-cased.
+        cut = [PARTS.findall(x.lower()) if max(x) <= LAST_LATIN and "<|" not in x else None for x in words]
+        self._encode_parts(list({part for found in cut if found for part in found if part not in self.parts}))
+        whole = [x for x, found in zip(words, cut, strict=True) if found is None]
+        alone = iter([x.ids for k in range(0, len(whole), 4096) for x in self.tokenizer.encode_batch_fast(whole[k : k + 4096], add_special_tokens=False)])
+        get = self.parts.__getitem__
+        for found in cut:
+            ids = next(alone) if found is None else get(found[0]) if len(found) == 1 else list(chain.from_iterable(map(get, found)))
+            self.ids.extend(ids)
+            self.sizes.append(len(ids))
+
+    def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
+        """The ids of each text, and ``end_id`` behind them."""
+        if len(self.numbers) > MAX_WORDS:
+            self.clear()
+        words = [self.numbers.encode(x.split()) for x in texts]
+        self._add(list(islice(self.numbers, len(self.sizes), None)))
+        sizes, ids = np.array(self.sizes, np.int64), np.append(np.array(self.ids, "<u4"), np.uint32(end_id))
+        starts = np.cumsum(sizes) - sizes
+        coded = []
+        for x in words:
+            n = sizes[x]
+            places = np.repeat(starts[x] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            coded.append(ids[np.append(places, ids.size - 1)])
+        return coded
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, ids as little-endian uint32) with ``end_id`` behind each text; NULL reads as empty.
 
-    For tokenizers whose tokens never span white space: every distinct word between ASCII white
-    space is encoded once for each batch. Rows without an id are left out.
+    ``tokenizer_file`` defines a tokenizer that ``WordTokens`` supports. Rows without an id are left out.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
+        words = WordTokens(Tokenizer.from_str(definition.value))
         for rows, texts in text_slices(batches):
-            numbers = Numbering()
-            words = [numbers.encode(x.split()) for x in texts]
-            coded = [np.array(x.ids, "<u4") for x in tokenizer.encode_batch([x.decode() for x in numbers], add_special_tokens=False)]
-            sizes = np.array([x.size for x in coded], np.int64)
-            pieces, starts = np.concatenate([*coded, np.array([end_id], "<u4")]), np.cumsum(sizes) - sizes
-            ids = []
-            for x in words:
-                n = sizes[x]
-                places = np.repeat(starts[x] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                ids.append(pieces[np.append(places, pieces.size - 1)].tobytes())
+            ids = [x.tobytes() for x in words.encode(texts, end_id)]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, ids binary")
@@ -128,8 +184,8 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for x in batch["ids"]:
-                found = np.bincount(np.frombuffer(x.as_buffer(), "<u4"))
+            for k in range(0, batch.num_rows, 500):
+                found = np.bincount(np.frombuffer(b"".join(batch["ids"].slice(k, 500).to_pylist()), "<u4"))
                 size = max(total.size, found.size)
                 total = np.pad(total, (0, size - total.size)) + np.pad(found, (0, size - found.size))
         used = np.flatnonzero(total)

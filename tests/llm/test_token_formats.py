@@ -15,7 +15,7 @@ from corpus_refinery.llm import piece_sampling, text_sketch, token_files
 from corpus_refinery.llm.queries import tokenizer_file
 from corpus_refinery.session import new_run_dir
 
-ODD_TEXTS = [None, "", " ", "  two  spaces \n\n tab\t", "it's O'Neil's 3rd ΣΑΣ I'm", "▁ literal ▁▁ marks", "日本語 テキスト 😀👍🏽", "a\u0000b\r\n", "e\u0301 combining \u00a0 \u3000 wide", "x" * 5000, "<|endoftext|> as text", "1234567 !!! ..."]
+ODD_TEXTS = [None, "", " ", "  two  spaces \n\n tab\t", "it's O'Neil's 3rd ΣΑΣ I'm", "▁ literal ▁▁ marks", "日本語 テキスト 😀👍🏽", "a\u0000b\r\n", "e\u0301 combining \u00a0 \u3000 wide", "x" * 5000, "<|endoftext|> as text", "1234567 !!! ...", "Don't!'S x'll'd ''re A1B2 <|ENDOFTEXT|> \x1c a\x7fb's _'ve", "日" * 700]
 
 
 def test_token_table_round_trip(spark, monkeypatch):
@@ -84,12 +84,12 @@ def test_segmentations_are_drawn_by_weight():
     def paths(text: str) -> dict[tuple[int, ...], float]:
         if not text:
             return {(): 1.0}
-        heads = [(model.weights[text[:k]], text[k:]) for k in range(1, len(text) + 1) if text[:k] in model.weights]
+        heads = [((i, model.weights[i]), text[k:]) for k in range(1, len(text) + 1) if (i := model.ids.get(text[:k].encode()))]
         return {(i, *rest): w * p for (i, w), tail in heads for rest, p in paths(tail).items()}
 
     exact = paths(" then")
     n = 40_000
-    found, sizes = piece_sampling.sample(piece_sampling.Lattices(model), [b" then"] * n, np.arange(n), 0)
+    found, sizes = piece_sampling.sample(model, [b" then"] * n, np.arange(n), 0)
     drawn = Counter(tuple(x.tolist()) for x in np.split(found, np.cumsum(sizes)[:-1]))
     for path, weight in exact.items():
         share = weight / sum(exact.values())
