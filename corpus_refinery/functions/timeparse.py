@@ -5,22 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three forms run times are written in, all UTC.
-AUDIT_TIME_FORMATS = (
-    "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "yyyy-MM-dd'T'HH:mm:ss'+00:00'",
-    "yyyy-MM-dd HH:mm:ss",
-)
+# The three forms run times are written in, all UTC: with six decimals, with an offset, with a space.
+AUDIT_TIME_PATTERN = r"^\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d{6}|\+00:00)| \d\d:\d\d:\d\d)$"
 
 # A crawl date is well formed only as exactly 'YYYY-MM-DDTHH:MM:SSZ'.
 CRAWL_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-CRAWL_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+CRAWL_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
 def parse_audit_time(text: Column | str) -> Column:
     """Instant of a run time in any of the three audit forms; NULL when none fits."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in AUDIT_TIME_FORMATS])
+    plain = F.regexp_replace(F.regexp_replace(c, r"\+00:00$", ""), " ", "T")
+    return F.when(c.rlike(AUDIT_TIME_PATTERN), F.try_to_timestamp(F.concat(plain, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X")))
 
 
 def parse_crawl_date(text: Column | str) -> Column:

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corpus_refinery.schema import TARGET_FILE_BYTES
-from corpus_refinery.sources.lake import qualified_path
+from corpus_refinery.sources.lake import GATE_RECORD, qualified_path
 
 
 def files_after(total_bytes: F.Column, target_bytes: int = TARGET_FILE_BYTES) -> F.Column:
@@ -85,7 +86,7 @@ def compact(
     wanted = max(1, -(-size // target_bytes))
     if not cluster_by and wanted >= files:
         return CompactionResult(source, 0, 0)
-    df = spark.read.parquet(source)
+    df = spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(source).drop(*GATE_RECORD)
     if cluster_by:
         keys = [*cluster_by, "_tiebreak"]
         out = (
@@ -120,11 +121,11 @@ def lake_file_listing(spark: SparkSession, root: str) -> DataFrame:
     partition = F.regexp_extract(relative, r"([^/=]+=[^/]*)/[^/]*$", 1)
     return files.select(
         "path",
-        F.regexp_extract(relative, r"^([^/]+)/", 1).alias("table_name"),
-        F.when(partition != "", partition).alias("partition_value"),
+        F.regexp_replace(F.regexp_extract(relative, r"^([^/]+)/", 1), "_versions$", "").alias("table_name"),
+        F.when((partition != "") & ~partition.startswith("accepted="), partition).alias("partition_value"),
         "size_bytes",
         "modified_at",
-    ).filter(~F.col("table_name").startswith("_"))
+    ).filter(~F.col("table_name").startswith("_") & ~F.col("path").contains("/accepted=false/"))
 
 
 def compact_partitioned(
@@ -155,7 +156,10 @@ def compact_partitioned(
     ).first()
     if not totals or not totals["shrinking"]:
         return CompactionResult(source, 0, 0)
-    rows = spark.read.parquet(source)
+    # Partition values stay text: a guessed type would turn 001 and 01 into the same value.
+    guessed = spark.read.parquet(source).schema
+    declared = T.StructType([T.StructField(f.name, T.StringType() if f.name == partition_col else f.dataType) for f in guessed])
+    rows = spark.read.schema(declared).parquet(source)
     buckets = per_part.select(F.col(partition_col).alias("_part"), "buckets")
     keyed = rows.join(buckets, rows[partition_col].cast("string") == F.col("_part"), "left").withColumn(
         "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.coalesce(F.col("buckets"), F.lit(1)))

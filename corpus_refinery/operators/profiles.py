@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_refinery.functions.text import approx_tokens, url_domain
+from corpus_refinery.functions.timeparse import utc_date
 from corpus_refinery.schema import SCORE_MAX, SCORE_MIN
 
 
@@ -233,3 +234,36 @@ def rule_combinations(refined: DataFrame) -> DataFrame:
         .groupBy(F.array_join("failed_rules", "+").alias("failed_rules"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def rejection_trend(refined: DataFrame) -> DataFrame:
+    """Per UTC landing day of a gated frame: rows, rejects and the set of rules most of them fail.
+
+    Rows are first counted by day and set of rules, so no day is gathered in one task. Ties go to
+    the set whose comma-joined names sort first.
+    """
+    sets = refined.groupBy(utc_date("landed_at").alias("day"), "accepted", F.when(~F.col("accepted"), F.col("failed_rules")).alias("rules")).agg(F.count("*").alias("n"))
+    rejected = ~F.col("accepted")
+    # A day has at most one row for each set of rules: 15 with four rules.
+    most = F.array_sort(F.collect_list(F.when(rejected, F.struct((-F.col("n")).alias("n"), F.concat_ws(",", "rules").alias("names"), "rules"))))
+    daily = sets.groupBy("day").agg(F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(rejected, F.col("n"))), F.lit(0)).alias("rejected"), most.alias("sets"))
+    top = F.get("sets", 0)
+    return daily.select("day", "rows", "rejected", (F.col("rejected") / F.col("rows")).alias("reject_rate"), top["rules"].alias("top_failed_rules"), F.coalesce(-top["n"], F.lit(0)).alias("top_rows"))
+
+
+def quality_outliers(silver: DataFrame, min_docs: int = 10, min_gap: float = 0.5) -> DataFrame:
+    """Domains with at least ``min_docs`` rows whose mean int_score is over ``min_gap`` below the corpus mean."""
+    domains = silver.groupBy(url_domain("url").alias("domain")).agg(F.count("*").alias("documents"), F.sum("int_score").alias("total"))
+    corpus = domains.agg((F.sum("total") / F.sum("documents")).alias("mean")).first()["mean"]
+    rows = domains.select("domain", "documents", (F.col("total") / F.col("documents")).alias("avg_quality"), F.lit(corpus).cast("double").alias("corpus_avg_quality"))
+    return rows.filter((F.col("documents") >= min_docs) & (F.col("avg_quality") < F.col("corpus_avg_quality") - min_gap)).withColumn("gap", F.col("corpus_avg_quality") - F.col("avg_quality"))
+
+
+def token_budget(silver: DataFrame) -> DataFrame:
+    """For each minimum int_score from 0 to 5, the documents and tokens that remain."""
+    by_score = silver.groupBy("int_score").agg(F.count("*").alias("n"), F.sum(approx_tokens("cleaned_text")).alias("a"), F.sum("token_count").alias("s"))
+    # Six rows, one for each score, so this join is of fixed size.
+    levels = by_score.select("*", F.explode(F.sequence(F.lit(0), F.col("int_score").cast("int"))).alias("min_score"))
+    every = silver.sparkSession.range(6).select(F.col("id").cast("int").alias("min_score"))
+    sums = every.join(levels, "min_score", "left").groupBy("min_score")
+    return sums.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for c, name in (("n", "documents"), ("a", "approx_tokens"), ("s", "source_tokens"))])

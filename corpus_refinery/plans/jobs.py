@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +18,7 @@ from corpus_refinery.functions.rules import Rule, default_rules
 from corpus_refinery.operators import drift, gate, landing, maintenance, profiles
 from corpus_refinery.operators.sampling import capped_batch
 from corpus_refinery.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, TARGET_FILE_BYTES
-from corpus_refinery.sources.lake import Lake, in_bronze_order, path_exists
+from corpus_refinery.sources.lake import GATE_RECORD, Lake, in_bronze_order, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -54,11 +57,11 @@ def refine(
 ) -> RefineResult:
     """Normalize and gate bronze; replace silver, store dead letters, count, and audit.
 
-    Bronze is read once: the refined frame is persisted, silver is written from it while an
-    observation counts both sides, and the dead-letter write reuses the persisted rows. A cap
-    is evaluated once, by writing the capped batch, so silver, dead letters and counts all see
-    the same rows; ``repeatable_cap`` takes the first rows in a fixed order of all columns. The
-    audit row is appended in PROD (or when ``audit`` is set).
+    Bronze is read once and the gated rows are written once, apart by outcome: the accepted part
+    becomes silver as it is, and only the rejects are copied to the dead-letter table. Silver
+    switches last, so a failure before that leaves the old one live. A cap is evaluated once, by
+    writing the capped batch; ``repeatable_cap`` takes the first rows in a fixed order of all
+    columns. The audit row is appended in PROD (or when ``audit`` is set).
     """
     executed_at = _now()
     batch = in_bronze_order(bronze)
@@ -67,26 +70,32 @@ def refine(
         staged = lake.path("staging", f"capped-{executed_at.strftime('%Y%m%dT%H%M%S%f')}")
         capped_batch(batch, cap, repeatable=repeatable_cap).write.mode("errorifexists").parquet(staged)
         batch = lake.spark.read.parquet(staged)
-    refined = gate.refine(batch, rules, with_failed_rules=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = Observation("gate_counts")
-        observed = refined.observe(
-            counts,
-            F.count_if(F.col("accepted")).alias("accepted"),
-            F.count_if(~F.col("accepted")).alias("rejected"),
-            F.count_if(F.col("verdict").isNull()).alias("unknown"),
-        )
-        silver = observed.filter(F.col("accepted")).select(*gate.silver_columns(refined))
-        if replace_silver:
-            silver_path = lake.replace("silver", silver)
-        else:
-            silver_path = lake.append("silver", silver)
-        rejects = gate.rejected_rows(refined, on_unknown=on_unknown, rejected_at=F.lit(executed_at).cast("timestamp"))
-        mode = dead_letter_mode or ("overwrite" if env_mode.upper() == "DEV" else "append")
-        dlq_path = lake.write_dead_letters(rejects, mode=mode, run_id=run_id)
-        metrics = counts.get
-    finally:
-        refined.unpersist()
+    refined = gate.refine(batch, rules, with_failed_rules=True)
+    counts = Observation("gate_counts")
+    observed = refined.observe(
+        counts,
+        F.count_if(F.col("accepted")).alias("accepted"),
+        F.count_if(~F.col("accepted")).alias("rejected"),
+        F.count_if(F.col("verdict").isNull()).alias("unknown"),
+    )
+    stored = observed.select(*gate.silver_columns(refined), *GATE_RECORD, "accepted")
+    target = lake.new_version("silver")
+    stored.write.partitionBy("accepted").parquet(target)
+    metrics = counts.get
+    parts = {}
+    for accepted in ("true", "false"):
+        parts[accepted] = f"{target}/accepted={accepted}"
+        if not path_exists(lake.spark, parts[accepted]):
+            lake.spark.createDataFrame([], stored.drop("accepted").schema).write.parquet(parts[accepted])
+    schema = stored.drop("accepted").schema
+    turned_down = lake.spark.read.schema(schema).parquet(parts["false"]).withColumn("accepted", F.lit(False))
+    rejects = gate.rejected_rows(turned_down, on_unknown=on_unknown, rejected_at=F.lit(executed_at).cast("timestamp"))
+    mode = dead_letter_mode or ("overwrite" if env_mode.upper() == "DEV" else "append")
+    dlq_path = lake.write_dead_letters(rejects, mode=mode, run_id=run_id)
+    if replace_silver:
+        silver_path = lake.commit("silver", parts["true"])
+    else:
+        silver_path = lake.append("silver", lake.spark.read.schema(schema).parquet(parts["true"]).drop(*GATE_RECORD))
     accepted, rejected, unknown = int(metrics["accepted"]), int(metrics["rejected"]), int(metrics["unknown"])
     if on_unknown == "drop":
         rejected -= unknown
@@ -115,11 +124,18 @@ def drift_check(lake: Lake, minimums: drift.Minimums = drift.Minimums()) -> Data
 
 
 def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES, cluster_by: tuple[str, ...] | None = None) -> maintenance.CompactionResult:
-    """Compact current silver into a new version and switch to it only after the rewrite succeeded."""
+    """Compact current silver into a new version and switch to it only after the rewrite succeeded.
+
+    While an incremental window is unfinished nothing is done: its rerun must find its own files.
+    """
     source = lake.location("silver")
+    if path_exists(lake.spark, f"{source}/{_window_name(last_watermark(lake))}"):
+        log.warning("silver is not compacted: an incremental run stopped midway and must be rerun first")
+        return maintenance.CompactionResult(source, 0, 0)
     result = maintenance.compact(lake.spark, source, lake.new_version("silver"), target_bytes, cluster_by)
     if result.path != source:
         lake.commit("silver", result.path)
+    log.info("compacted silver: %d files removed, %d added", result.files_removed, result.files_added)
     return result
 
 
@@ -159,22 +175,35 @@ def medallion(
     gold_table: str | None = None,
     minimums: drift.Minimums = drift.Minimums(),
     drift_before_gold: bool = True,
+    run_id: str | None = None,
 ) -> MedallionResult:
     """Land, refine, compact, check drift, then build and publish gold, stopping at the first failure.
 
     The drift gate runs before gold is replaced, so a failing corpus leaves the earlier gold
     current. Each stage raises on failure and later stages do not run. ``drift_before_gold=False``
     publishes gold first and checks drift last, for deployments that keep that older order.
+
+    A retry under the same ``run_id`` replaces the run's dead letters instead of adding them again.
+    A stage that fails leaves an audit row with status FAILED before its error is raised.
     """
-    lake.land(source)
-    refined = refine(lake, lake.bronze(), env_mode=env_mode)
-    compaction = compact_silver(lake)
+    started = _now()
+
+    def stage(job_name: str, work: Callable[[], Any]) -> Any:
+        try:
+            return work()
+        except Exception:
+            lake.append_audit(job_name, env_mode.upper(), None, None, started, status="FAILED")
+            raise
+
+    stage("bronze_landing", lambda: lake.land(source))
+    refined = stage("silver_refine", lambda: refine(lake, lake.bronze(), env_mode=env_mode, run_id=run_id))
+    compaction = stage("silver_compaction", lambda: compact_silver(lake))
     if drift_before_gold:
-        report = drift_check(lake, minimums)
-    gold_rows = gold(lake)
-    loaded = lake.publish(gold_rows, gold_table) if gold_table else None
+        report = stage("drift_check", lambda: drift_check(lake, minimums))
+    gold_rows = stage("gold_profile", lambda: gold(lake))
+    loaded = stage("gold_profile", lambda: lake.publish(gold_rows, gold_table)) if gold_table else None
     if not drift_before_gold:
-        report = drift_check(lake, minimums)
+        report = stage("drift_check", lambda: drift_check(lake, minimums))
     return MedallionResult(refined, compaction, report, gold_rows, loaded)
 
 
@@ -200,8 +229,8 @@ def resume_landing(lake: Lake, source: DataFrame, manifest: DataFrame, landing_l
     The shards to land are fixed first (one row per shard, stored in the run's folder), so the
     list does not change while the run proceeds. Their rows are landed in one bronze write;
     shards whose latest attempt succeeded are not touched. One attempt per shard is appended to
-    the lake's landing log: SUCCEEDED after the write, or FAILED with the error before the error
-    is raised again. Returns the list of shards that were to be landed.
+    the lake's landing log: SUCCEEDED for shards found in bronze after the write, FAILED for those
+    without source rows, and FAILED for all, with the error, before an error is raised again. Returns the list of shards that were to be landed.
     """
     todo_path = lake.path("staging", f"resume-{run_id}")
     landing.shards_to_land(manifest, landing_log).write.mode("errorifexists").parquet(todo_path)
@@ -209,16 +238,15 @@ def resume_landing(lake: Lake, source: DataFrame, manifest: DataFrame, landing_l
     started = _now()
     first_id = landing_log.agg(F.coalesce(F.max("attempt_id"), F.lit(0)).alias("m")).first()["m"] + 1
 
-    def log_attempts(status: str, error: str | None) -> None:
-        ids = Window.orderBy("shard")
-        attempts = todo.select(
-            (F.lit(first_id) + F.row_number().over(ids) - 1).cast("bigint").alias("attempt_id"),
+    def log_attempts(shards: DataFrame, error: Column) -> None:
+        attempts = shards.select(
+            (F.lit(first_id) + F.monotonically_increasing_id()).cast("bigint").alias("attempt_id"),
             F.lit(run_id).alias("run_id"),
             "shard",
             F.lit(started).cast("timestamp").alias("started_at"),
             F.lit(_now()).cast("timestamp").alias("finished_at"),
-            F.lit(status).alias("status"),
-            F.lit(error).cast("string").alias("error_message"),
+            F.when(error.isNull(), "SUCCEEDED").otherwise("FAILED").alias("status"),
+            error.alias("error_message"),
             F.lit(None).cast("bigint").alias("bytes_read"),
         )
         attempts.write.mode("append").parquet(lake.path("landing_log"))
@@ -226,9 +254,11 @@ def resume_landing(lake: Lake, source: DataFrame, manifest: DataFrame, landing_l
     try:
         lake.land(source.join(todo.select("shard"), "shard", "left_semi"))
     except Exception as exc:
-        log_attempts("FAILED", str(exc)[:2000])
+        log_attempts(todo, F.lit(str(exc)))
         raise
-    log_attempts("SUCCEEDED", None)
+    landed = lake.bronze().select(F.col("shard").alias("_landed")).distinct()
+    outcome = todo.join(landed, F.col("shard") == F.col("_landed"), "left")
+    log_attempts(outcome, F.when(F.col("_landed").isNull(), "the source holds no rows of this shard"))
     return todo
 
 
@@ -248,10 +278,15 @@ def last_watermark(lake: Lake) -> dt.datetime | None:
     return row["w"] if row else None
 
 
+def _window_name(low: dt.datetime | None) -> str:
+    """Name of the window that starts after ``low``."""
+    return "window-" + ("start" if low is None else low.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f"))
+
+
 def write_window(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> RefineResult:
     """Refine rows with W < landed_at <= cutoff, W the last stored watermark, into silver.
 
-    The window's accepted rows land in a silver partition named by its lower bound, and its
+    The window's accepted rows land in a silver batch named by its lower bound, and its
     rejects in a dead-letter partition of the same name, so writing a window again replaces
     what an earlier, unfinished attempt at that window wrote.
     """
@@ -260,25 +295,16 @@ def write_window(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> RefineRe
     window = ts <= F.lit(cutoff).cast("timestamp")
     if low is not None:
         window = window & (ts > F.lit(low).cast("timestamp"))
-    label = "start" if low is None else low.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    name = _window_name(low)
     executed_at = _now()
     refined = gate.refine(in_bronze_order(bronze.filter(window)), with_failed_rules=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = Observation("increment_counts")
         observed = refined.observe(counts, F.count_if(F.col("accepted")).alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
-        silver = observed.filter(F.col("accepted")).select(*gate.silver_columns(refined)).withColumn("window_from", F.lit(label))
-        first_write = not lake.has("silver")
-        silver_path = lake.new_version("silver") if first_write else lake.location("silver")
-        (
-            silver.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_from")
-            .parquet(silver_path)
-        )
-        if first_write:
-            lake.commit("silver", silver_path)
+        silver = observed.filter(F.col("accepted")).select(*gate.silver_columns(refined))
+        silver_path = lake.append("silver", silver, batch=name)
         rejects = gate.rejected_rows(refined, rejected_at=F.lit(executed_at).cast("timestamp"))
-        dlq = lake.write_dead_letters(rejects, run_id=f"window-{label}")
+        dlq = lake.write_dead_letters(rejects, run_id=name)
         metrics = counts.get
     finally:
         refined.unpersist()
@@ -372,8 +398,9 @@ def refresh_shard(lake: Lake, bronze: DataFrame, shard: str, run_id: str | None
 def replay_dead_letters(lake: Lake, min_length: int = 100) -> DataFrame:
     """Re-gate dead letters under a lower minimum length; move the rows that now pass to silver.
 
-    Passing rows are appended to current silver, and the dead-letter table is rewritten into a
-    new version without them. Returns the replayed rows.
+    Passing rows are appended to current silver as a batch named after the dead-letter version they
+    come from, and the dead-letter table is rewritten into a new version without them; a replay
+    that stopped midway can be run again without loss or repeats. Returns the replayed rows.
     """
     dlq = lake.dead_letters()
     rules = default_rules(min_length=min_length)
@@ -391,7 +418,8 @@ def replay_dead_letters(lake: Lake, min_length: int = 100) -> DataFrame:
     finally:
         regated.unpersist()
     replayed = lake.spark.read.schema(SILVER_SCHEMA).parquet(replay_path)
-    lake.append("silver", replayed)
+    version = zlib.crc32(lake.dead_letter_path.removeprefix(lake.root).encode())
+    lake.append("silver", replayed, batch=f"replay-{version:08x}")
     lake.commit("dead_letter", dlq_target)
     return replayed
 
@@ -421,6 +449,8 @@ def conform(df: DataFrame, declared: T.StructType = BRONZE_SCHEMA) -> Conformed:
             src = F.col(f.name)
             same = df.schema[f.name].dataType == f.dataType
             cast = src if same else src.try_cast(f.dataType)
+            if isinstance(df.schema[f.name].dataType, T.FractionalType) and isinstance(f.dataType, T.IntegralType):
+                cast = F.when(src == cast, cast)  # 3.7 must not become 3
             casts[f.name] = cast
             if not same:
                 failures.append(F.when(src.isNotNull() & cast.isNull(), F.lit(f.name)))

@@ -19,13 +19,13 @@ from corpus_refinery.operators import audit, drift, gate, integrity, landing, ma
 from corpus_refinery.plans import jobs
 from corpus_refinery.schema import AUDIT_SCHEMA, BRONZE_COLUMNS, DEAD_LETTER_COLUMNS, RULE_NAMES, SILVER_COLUMNS
 from corpus_refinery.session import ensure_session_settings, new_run_dir
-from corpus_refinery.sources.lake import Lake, qualified_path, read_merged, source_table, widen
+from corpus_refinery.sources.lake import Lake, is_folder, read_merged, source_table
 from corpus_refinery.streaming import jobs as streams
 
 
 def _docs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """web_docs for the per-row text work, spread over the cluster when its scan is narrow."""
-    return widen(_landed(spark, source_dir))
+    """web_docs, for the per-row text work."""
+    return _landed(spark, source_dir)
 
 
 def _landed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,26 +175,26 @@ def _between(lo: dt.datetime | None, hi: dt.datetime | None) -> Column:
 
 
 def incremental_silver_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver built by two incremental runs over landing time, the second one rerun."""
+    """Silver built by two incremental runs over landing time."""
     lake = _lake(spark, "incremental")
     docs = _docs(spark, source_dir)
     hi = docs.agg(F.max("landed_at").alias("hi")).first()["hi"]
     if hi is None:
         return gate.silver_rows(docs).select(*SILVER_COLUMNS)
     mid = _landing_time_edges(docs)[1]
-    for cutoff in (mid, hi, hi):
+    for cutoff in (mid, hi):
         if cutoff is not None:
             jobs.refine_increment(lake, docs, cutoff)
     return lake.read("silver").select(*SILVER_COLUMNS)
 
 
 def silver_upsert_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Id-keyed silver merged from web_docs in two landing-time batches, the second merged twice."""
+    """Id-keyed silver merged from web_docs in two landing-time batches."""
     lake = _lake(spark, "upsert")
     docs = _docs(spark, source_dir)
     edges = _landing_time_edges(docs)
     batches = [docs.filter(_between(lo, hi)) for lo, hi in zip(edges, edges[1:], strict=False)]
-    for batch in [*batches, batches[-1]]:
+    for batch in batches:
         jobs.upsert_by_id(lake, batch)
     return lake.read("silver").select(*SILVER_COLUMNS)
 
@@ -215,30 +215,6 @@ def silver_shard_refresh(spark: SparkSession, source_dir: str, shard: str = "s00
 # Maintenance ---------------------------------------------------------------------------------
 
 
-def silver_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver's versions after a refine run and a compaction, with their row counts, for rollback.
-
-    The commit list comes from the lake's version markers (one entry per commit); the row counts
-    of all versions come from one scan that attributes each file to its version folder.
-    """
-    lake, _ = _refined_lake(spark, source_dir, "versions")
-    jobs.compact_silver(lake)
-    commits = lake.versions("silver")
-    current = lake.location("silver")
-    listed = spark.createDataFrame(
-        [(i + 1, at, loc, qualified_path(spark, loc), loc == current) for i, (at, loc) in enumerate(commits)],
-        "version int, committed_at timestamp, location string, folder string, is_current boolean",
-    )
-    files = spark.read.parquet(*dict.fromkeys(loc for _, loc in commits)).select(F.col("_metadata.file_path").alias("f"))
-    counts = files.groupBy(F.regexp_extract("f", r"^(.*)/[^/]+$", 1).alias("folder")).agg(F.count(F.lit(1)).alias("rows"))
-    joined = listed.join(counts, "folder", "left")
-    return joined.select(
-        "version", "committed_at", "location", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "is_current"
-    )
-
-
-
-
 def compact_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver read back after compacting its files toward 128 MiB."""
     lake, _ = _refined_lake(spark, source_dir, "compact")
@@ -494,21 +470,25 @@ def review_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     so sampling the landed rows and then gating gives the same distribution over silver rows
     as gating first, while normalizing only the sampled 1%.
     """
-    sampled = sampling.review_sample(_landed(spark, source_dir), 0.01, seed=17)
+    sampled = sampling.review_sample(_landed(spark, source_dir), 0.01, seed=17, row=sampling.stored_row())
     return gate.silver_rows(sampled).select("id", "shard", "url", "cleaned_text")
 
 
 def stratified_domain_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to five silver documents per domain."""
-    return sampling.stratified_sample(_silver(spark, source_dir), per_group=5, seed=17)
+    rows = _landed(spark, source_dir).withColumn("_stored_row", sampling.stored_row())
+    return sampling.stratified_sample(gate.silver_with_length(rows), per_group=5, seed=17, row=F.col("_stored_row"))
 
 
 # Streams -----------------------------------------------------------------------------------------
 
 
 def _web_docs_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """web_docs read as a stream of arriving files."""
+    """web_docs read as a stream of arriving files, whether it is one file or a folder of files."""
     ensure_session_settings(spark)
+    table = f"{source_dir.rstrip('/')}/web_docs.parquet"
+    if is_folder(spark, table):
+        return streams.read_bronze_stream(spark, table)
     return streams.read_bronze_stream(spark, source_dir, glob="web_docs.parquet")
 
 
@@ -553,3 +533,26 @@ def stream_dedupe_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, "stream-dedupe")
     stored = streams.dedupe_stream(_web_docs_stream(spark, source_dir), lake.path("firsts"), lake.path("_checkpoints", "dedupe"))
     return streams.read_dedupe(spark, lake.path("firsts"), stored)
+
+
+# Monitoring and review ---------------------------------------------------------------------------
+
+
+def rejection_trend_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing day: rows, rejected share and the most frequent set of failed rules."""
+    return profiles.rejection_trend(gate.refine(_docs(spark, source_dir), with_failed_rules=True))
+
+
+def domain_quality_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Domains with 10 silver documents or more whose mean score lies over 0.5 below the corpus mean."""
+    return profiles.quality_outliers(_silver(spark, source_dir), min_docs=10, min_gap=0.5)
+
+
+def token_budget_by_min_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each minimum integer score, the silver documents and tokens that remain."""
+    return profiles.token_budget(_silver(spark, source_dir))
+
+
+def landing_log_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shards on which the landing log and bronze disagree."""
+    return integrity.landing_mismatches(_landed(spark, source_dir), source_table(spark, source_dir, "landing_log"))

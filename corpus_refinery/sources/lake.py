@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -24,6 +25,9 @@ from corpus_refinery.schema import AUDIT_SCHEMA, BRONZE_COLUMNS, BRONZE_SCHEMA,
 
 log = logging.getLogger(__name__)
 
+# What the gate found on each row; stored with silver's files, and no part of the table.
+GATE_RECORD = ("verdict", "failed_rules")
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the Parquet files under ``path`` (partition folders included); fails if unreadable."""
@@ -59,25 +63,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file."""
+    fs, jvm_path = hadoop_path(spark, path)
+    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
+
+
 def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One of the lake's input tables, stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def widen(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A table stored as a few large row groups scans in a few tasks, which would leave the
-    per-row text work on a few cores. Only such narrow scans are redistributed (round-robin);
-    a scan that already has enough splits, as any large table does, is returned unchanged.
-    Meant for a plain file scan: counting its splits plans the scan without running a job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def in_bronze_order(df: DataFrame) -> DataFrame:
     """Bronze columns in declared order, any extra columns after them."""
     extra = [c for c in df.columns if c not in BRONZE_COLUMNS]
@@ -100,7 +96,8 @@ class Lake:
 
     def new_version(self, table: str) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return self.path(table, f"v-{stamp}-{uuid.uuid4().hex[:8]}")
+        # Beside a partitioned table's own folder, so that an unfinished version is never read with it.
+        return self.path(f"{table}_versions", f"v-{stamp}-{uuid.uuid4().hex[:8]}")
 
     @property
     def versions_path(self) -> str:
@@ -136,25 +133,6 @@ class Lake:
             return self.current[table]
         raise KeyError(f"table {table!r} has no committed version in this lake")
 
-    def versions(self, table: str) -> list[tuple[dt.datetime, str]]:
-        """The table's commits, oldest first, as (committed_at, location); read from the markers."""
-        fs, folder = hadoop_path(self.spark, f"{self.versions_path}/{table}")
-        if not fs.exists(folder):
-            return []
-        out = []
-        for name in sorted(status.getPath().getName() for status in fs.listStatus(folder)):
-            stamp, _, stored = name.split("~", 2)
-            stored = unquote(stored)
-            location = stored if stored.startswith("/") or ":" in stored else self.path(stored)
-            out.append((dt.datetime.fromtimestamp(int(stamp) / 1e9, dt.timezone.utc).replace(tzinfo=None), location))
-        return out
-
-    def rollback(self, table: str, location: str) -> str:
-        """Make an earlier committed version current again (a new commit; nothing is deleted)."""
-        if location not in {loc for _, loc in self.versions(table)}:
-            raise KeyError(f"{location!r} was never a version of {table!r}")
-        return self.commit(table, location)
-
     def has(self, table: str) -> bool:
         try:
             self.location(table)
@@ -163,8 +141,13 @@ class Lake:
             return False
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current version of a whole-replaced table; KeyError if it was never committed."""
-        return read_table(self.spark, self.location(table), schema)
+        """The current version of a whole-replaced table; KeyError if it was never committed.
+
+        Files in subfolders, which hold appended batches, belong to the table like those beside them.
+        """
+        reader = self.spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+        df = (reader.schema(schema) if schema is not None else reader).parquet(self.location(table))
+        return df.drop(*GATE_RECORD)
 
     # Bronze -----------------------------------------------------------------------------------
 
@@ -204,14 +187,15 @@ class Lake:
         df.write.mode("errorifexists").parquet(target)
         return self.commit(table, target)
 
-    def append(self, table: str, df: DataFrame) -> str:
-        """Add files to the table's current version; a table without one gets a first version,
-        committed only after its write succeeded."""
-        if self.has(table):
-            target = self.location(table)
-            df.write.mode("append").parquet(target)
-            return target
-        return self.replace(table, df)
+    def append(self, table: str, df: DataFrame, batch: str | None = None) -> str:
+        """Add a batch to the table's current version, in a subfolder named by ``batch``.
+
+        Appending a batch of the same name again replaces its rows, also when it has none now. A
+        table without a version gets a first one, committed only after its write succeeded.
+        """
+        target = self.location(table) if self.has(table) else self.new_version(table)
+        df.write.mode("overwrite").parquet(f"{target}/{batch or f'batch-{uuid.uuid4().hex[:12]}'}")
+        return target if self.has(table) else self.commit(table, target)
 
     # Dead letters -----------------------------------------------------------------------------
 
@@ -221,6 +205,8 @@ class Lake:
 
     def dead_letters(self) -> DataFrame:
         """The current dead-letter table with its declared schema (empty if nothing was rejected)."""
+        if not path_exists(self.spark, self.dead_letter_path):
+            return self.spark.createDataFrame([], DEAD_LETTER_SCHEMA)
         return read_table(self.spark, self.dead_letter_path, DEAD_LETTER_SCHEMA)
 
     def write_dead_letters(self, df: DataFrame, mode: str = "overwrite", run_id: str | None = None) -> str:
@@ -230,14 +216,13 @@ class Lake:
         duplicates; without it, ``mode`` is 'overwrite' (replace the table) or 'append'.
         """
         run = run_id or f"run-{uuid.uuid4().hex[:12]}"
-        writer = df.withColumn("run_id", F.lit(run)).write.partitionBy("run_id")
-        if run_id is not None:
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        elif mode == "overwrite":
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        else:
-            writer = writer.mode("append")
-        writer.parquet(self.dead_letter_path)
+        # The run's folder is written directly, so a retry without rejects clears it too.
+        folder = "run_id=" + re.sub(r'[\x00-\x1f"#%\'*/:=?\\{}\[\]^\x7f]', lambda m: f"%{ord(m[0]):02X}", run)
+        if run_id is None and mode == "overwrite":
+            target = self.new_version("dead_letter")
+            df.write.parquet(f"{target}/{folder}")
+            return self.commit("dead_letter", target)
+        df.write.mode("overwrite").parquet(f"{self.dead_letter_path}/{folder}")
         return self.dead_letter_path
 
     # Audit ------------------------------------------------------------------------------------
@@ -250,14 +235,17 @@ class Lake:
         self,
         job_name: str,
         env_mode: str,
-        accepted: int,
-        rejected: int,
+        accepted: int | None,
+        rejected: int | None,
         executed_at: dt.datetime,
         status: str = "SUCCESS",
     ) -> bool:
-        """Append one run record; a failed write only logs a warning and returns False."""
+        """Append one run record; a failed write only logs a warning and returns False.
+
+        Runs that failed before counting have NULL counts.
+        """
         try:
-            values = (job_name, executed_at.astimezone(dt.timezone.utc).isoformat(), env_mode, int(accepted), int(rejected), status)
+            values = (job_name, executed_at.astimezone(dt.timezone.utc).isoformat(), env_mode, accepted, rejected, status)
             row = self.spark.range(1, numPartitions=1).select(
                 *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, AUDIT_SCHEMA.fields, strict=True)]
             )

@@ -20,13 +20,10 @@ from corpus_refinery.functions.text import approx_tokens, url_domain
 from corpus_refinery.functions.timeparse import utc_date
 from corpus_refinery.operators import gate
 from corpus_refinery.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, MIN_AVG_CHAR_LENGTH, MIN_AVG_QUALITY, SILVER_COLUMNS
-from corpus_refinery.sources.lake import path_exists, widen
+from corpus_refinery.sources.lake import path_exists
 
 log = logging.getLogger(__name__)
 
-# Rows may land up to this long after others of their hour or day and still be counted there.
-LATENESS = "31 days"
-
 
 def read_bronze_stream(spark: SparkSession, path: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Bronze Parquet files under ``path`` as a stream with the declared schema."""
@@ -76,7 +73,7 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 def _updates_to(path: str) -> Callable[[DataFrame, int], None]:
     """Sink for an update-mode aggregate: store each batch's updated groups under its epoch.
 
-    A batch that only advances the watermark carries no updates and writes nothing.
+    A batch without updates writes nothing.
     """
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
@@ -95,7 +92,7 @@ def refine_stream(stream: DataFrame, silver_path: str, dead_letter_path: str, ch
     the schema of the stored silver rows."""
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        refined = gate.refine(widen(batch), with_failed_rules=True).persist(StorageLevel.MEMORY_AND_DISK)
+        refined = gate.refine(batch, with_failed_rules=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_epoch(refined.filter(F.col("accepted")).select(*SILVER_COLUMNS), silver_path, epoch_id)
             _write_epoch(gate.rejected_rows(refined), dead_letter_path, epoch_id)
@@ -152,12 +149,12 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: T.St
 # Hourly landing counts ---------------------------------------------------------------------
 
 
-def hourly_counts_stream(stream: DataFrame, out_path: str, checkpoint: str, lateness: str = LATENESS) -> T.StructType:
-    """Rows per UTC landing hour with accepted and rejected counts; late rows count in their hour."""
+def hourly_counts_stream(stream: DataFrame, out_path: str, checkpoint: str) -> T.StructType:
+    """Rows per UTC landing hour with accepted and rejected counts; rows count in their
+    hour however late they land: the state is one row for each hour."""
     refined = gate.refine(stream).select("landed_at", "accepted")
     counts = (
-        refined.withWatermark("landed_at", lateness)
-        .groupBy(F.window("landed_at", "1 hour").alias("w"))
+        refined.groupBy(F.window("landed_at", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("accepted")).alias("accepted"))
         .select(
             F.col("w.start").alias("window_start"),
@@ -181,15 +178,13 @@ def daily_drift_stream(
     checkpoint: str,
     min_quality: float = MIN_AVG_QUALITY,
     min_length: float = MIN_AVG_CHAR_LENGTH,
-    lateness: str = LATENESS,
 ) -> T.StructType:
     """Per UTC landing day: accepted documents, their mean int_score and cleaned length, and
     whether each meets its minimum. Days that fail are also written to ``alerts_path`` and logged."""
     refined = gate.refine(stream).select("landed_at", "accepted", "int_score", "cleaned_length")
     ok = F.col("accepted")
     daily = (
-        refined.withWatermark("landed_at", lateness)
-        .groupBy(F.window("landed_at", "1 day").alias("w"))
+        refined.groupBy(F.window("landed_at", "1 day").alias("w"))
         .agg(
             F.count_if(ok).alias("documents"),
             F.avg(F.when(ok, F.col("int_score"))).alias("_q"),
@@ -206,16 +201,15 @@ def daily_drift_stream(
     )
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if batch.isEmpty():
+                return
             _write_epoch(batch, out_path, epoch_id)
             failing = batch.filter(~F.col("quality_passed") | ~F.col("length_passed"))
             _write_epoch(failing, alerts_path, epoch_id)
-            days = failing.select("day").limit(20).collect()
-            if days:
-                log.warning("drift minimums missed on %s", ", ".join(str(r["day"]) for r in days))
+            if days := failing.count():
+                log.warning("drift minimums missed on %d days, listed in %s", days, alerts_path)
         finally:
             batch.unpersist()
 

@@ -34,7 +34,7 @@ def test_query_on_empty_tables(spark, empty_dir, name):
             query(spark, empty_dir).collect()
         return
     rows = query(spark, empty_dir).collect()
-    if name in {"bronze_column_profile", "rejection_rule_breakdown", "threshold_sweep", "corpus_profile", "approx_distinct_domains", "approx_length_quantiles", "publish_gold_table", "silver_run_audit", "silver_version_history"}:
+    if name in {"bronze_column_profile", "rejection_rule_breakdown", "threshold_sweep", "corpus_profile", "approx_distinct_domains", "approx_length_quantiles", "publish_gold_table", "silver_run_audit", "token_budget_by_min_score"}:
         assert rows  # fixed-shape reports still have their rows
     elif name not in {"dump_profile"}:
         assert rows == []

@@ -1,18 +1,8 @@
-"""Lake helpers: scan spreading, version markers, path checks."""
+"""Lake helpers: version markers, path checks."""
 
 from __future__ import annotations
 
-from corpus_refinery.sources.lake import Lake, path_exists, widen
-
-
-def test_widen_spreads_only_narrow_scans(spark, scratch):
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(100).coalesce(1).write.parquet(f"{scratch}/one")
-    spark.range(1000).repartition(cores * 2).write.parquet(f"{scratch}/many")
-    narrow = widen(spark.read.parquet(f"{scratch}/one"))
-    wide = spark.read.parquet(f"{scratch}/many")
-    assert narrow.rdd.getNumPartitions() == cores
-    assert widen(wide) is wide
+from corpus_refinery.sources.lake import Lake, path_exists
 
 
 def test_markers_round_trip_locations(spark, scratch):

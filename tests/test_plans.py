@@ -81,7 +81,7 @@ def test_file_listing_never_reads_contents(spark, sf001):
 
 def test_review_sample_needs_no_shuffle(spark, sf001):
     text = plan_text(lake_queries.review_sample(spark, sf001), "simple")
-    assert "Exchange" not in text and "Sample" in text
+    assert "Exchange" not in text and "xxhash64" in text
 
 
 @pytest.mark.parametrize("name", ANALYTIC + ["heavy_hitter_domains", "domain_drift_between_dumps", "approx_score_quantiles_by_dump"])
