@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_refinery.session import new_run_dir
@@ -23,6 +23,11 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches by bytes: long texts would otherwise fill much of a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def id_bucket(doc_id: Column | str, buckets: int) -> Column:
     """crc32 of the id's decimal text, modulo ``buckets``: a repeatable split of documents."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary") if isinstance(doc_id, str) else doc_id) % buckets
@@ -53,3 +58,21 @@ class Numbering(dict):
 
     def encode(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
+
+class SpanNumbers:
+    """Numbers byte strings from 0 in order of first use, many at once."""
+
+    def __init__(self) -> None:
+        self.known = pa.array([], pa.binary())
+
+    def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
+        """The number of each span of ``data``, from its start to the next one's, and the new spans."""
+        offsets = np.append(starts, data.size).astype(np.int32)
+        spans = pa.Array.from_buffers(pa.binary(), starts.size, [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        found = pc.index_in(spans.dictionary, value_set=self.known)
+        fresh = spans.dictionary.filter(pc.is_null(found))
+        numbers = pc.fill_null(found, -1).to_numpy(zero_copy_only=False).copy()
+        numbers[numbers < 0] = np.arange(len(self.known), len(self.known) + len(fresh))
+        self.known = pa.concat_arrays([self.known, fresh])
+        return numbers[spans.indices.to_numpy()], fresh

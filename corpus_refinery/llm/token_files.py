@@ -9,19 +9,16 @@ code lengths alone, which lie beside the blocks in the folder ``code``.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_refinery.llm.batches import Numbering, text_slices
+from corpus_refinery.llm.batches import SpanNumbers, bound_batches, text_slices
 
 MAX_BITS = 20
 CHECKPOINT = 512
@@ -98,67 +95,94 @@ class Code:
         return out.T.reshape(-1)[:n_tokens]
 
 
-# The parts into which the word tokenizer cuts lower-cased text before it looks for tokens.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-LAST_LATIN = "\u024f"
-WORD_END = "</w>"
-MAX_WORDS = 500_000
+# Kinds of bytes. White space separates words. The tokenizer cuts plain words into runs of letters,
+# single digits and runs of other signs; words with an odd byte are left to it as they are.
+WHITE, LETTER, DIGIT, SIGN, ODD = range(5)
+KINDS = np.full(256, SIGN, np.uint8)
+KINDS[list(b" \t\n\v\f\r")] = WHITE
+KINDS[list(b"0123456789")] = DIGIT
+KINDS[[x for x in range(128) if chr(x).isalpha()]] = LETTER
+# UTF-8 bytes of Latin letters, U+00C0 to U+023F, apart from those below.
+KINDS[0x80:0xC0] = KINDS[0xC3:0xC9] = LETTER
+# An apostrophe may start a part such as 's, and < a special token; the rest are other scripts.
+KINDS[list(b"'<\x01")] = KINDS[0xC0:0xC3] = KINDS[0xC9:] = ODD
+# Two signs among those letters, and one that becomes a letter and a dot in lower case.
+ODD_PAIRS = [int.from_bytes(x.encode(), "big") for x in "×÷İ"]
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+BREAK = b"\x01"
+MAX_PARTS = 1_000_000
+
+
+def word_parts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts without white space, where each part starts, and the number of parts of each text."""
+    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    kinds = KINDS[data]
+    leads = np.flatnonzero((data == 0xC3) | (data == 0xC4))
+    kinds[leads[np.isin(data[leads].astype(np.int64) << 8 | data[leads + 1], ODD_PAIRS)]] = ODD
+    solid = kinds != WHITE
+    first = solid.copy()
+    first[1:] &= ~solid[:-1]
+    words = np.flatnonzero(first)
+    if not words.size:
+        return data[:0], words, np.zeros(len(texts), np.int64)
+    plain = np.repeat(np.maximum.reduceat(kinds, words) < ODD, np.diff(np.append(words, data.size)))
+    inner = slice(words[0] + 1, None)
+    cut = (kinds[inner] != kinds[words[0] : -1]) | (kinds[inner] == DIGIT)
+    first[inner] |= cut & plain[1:] & solid[inner]
+    data = data.copy()
+    data[words[0] :] = np.where(plain, LOWER[data[words[0] :]], data[words[0] :])
+    ends = np.cumsum([len(x) + 1 for x in texts])
+    return data[solid], np.flatnonzero(first[solid]), np.diff(np.cumsum(first)[ends - 1], prepend=0)
 
 
 class WordTokens:
-    """Token ids of words, each worked out once, for the tokenizer that cuts text by ``PARTS``.
+    """Token ids of the parts of words, each worked out once.
 
-    Its tokens never span white space, and the last token of each part is marked as a word's end,
-    so many parts can be encoded in one string. Words with signs beyond the Latin ones, for which
-    lower case and composed forms may depend on their neighbours, are encoded one by one.
+    For tokenizers whose tokens span neither white space nor the parts that ``word_parts`` gives.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self.is_end = np.array([tokenizer.id_to_token(i).endswith(WORD_END) for i in range(tokenizer.get_vocab_size())])
+    def __init__(self, definition: str) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.break_id = self.tokenizer.encode(BREAK.decode(), add_special_tokens=False).ids[0]
         self.clear()
 
     def clear(self) -> None:
-        self.numbers, self.parts = Numbering(), {}
-        self.sizes, self.ids = array("q"), array("I")
-
-    def _encode_parts(self, parts: list[str]) -> None:
-        for k in range(0, len(parts), 16384):
-            some = parts[k : k + 16384]
-            lines = [" ".join(some[j : j + 128]) for j in range(0, len(some), 128)]
-            ids = np.concatenate([x.ids for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
-            ends = (np.flatnonzero(self.is_end[ids]) + 1).tolist()
-            ids = ids.tolist()
-            self.parts.update(zip(some, [ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], strict=True))
-
-    def _add(self, fresh: list[bytes]) -> None:
-        """Work out the ids of words that were not met before."""
-        words = [x.decode() for x in fresh]
-        # Special tokens are looked for before a text is cut or lower-cased.
-        cut = [PARTS.findall(x.lower()) if max(x) <= LAST_LATIN and "<|" not in x else None for x in words]
-        self._encode_parts(list({part for found in cut if found for part in found if part not in self.parts}))
-        whole = [x for x, found in zip(words, cut, strict=True) if found is None]
-        alone = iter([x.ids for k in range(0, len(whole), 4096) for x in self.tokenizer.encode_batch_fast(whole[k : k + 4096], add_special_tokens=False)])
-        get = self.parts.__getitem__
-        for found in cut:
-            ids = next(alone) if found is None else get(found[0]) if len(found) == 1 else list(chain.from_iterable(map(get, found)))
-            self.ids.extend(ids)
-            self.sizes.append(len(ids))
+        self.numbers, self.sizes, self.ids = SpanNumbers(), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _add(self, parts: list[bytes]) -> None:
+        """Tokenize new parts, many in one string with a break behind each."""
+        alone = [i for i, x in enumerate(parts) if BREAK in x]
+        own = [self.tokenizer.encode(parts[i].decode(), add_special_tokens=False).ids for i in alone]
+        for i in alone:
+            parts[i] = b""
+        sizes, ids = [self.sizes], [self.ids]
+        for k in range(0, len(parts), 8192):
+            lines = [b" \x01 ".join([*parts[j : j + 128], b""]).decode() for j in range(k, min(k + 8192, len(parts)), 128)]
+            found = np.concatenate([np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+            breaks = found == self.break_id
+            sizes.append(np.diff(np.flatnonzero(breaks), prepend=-1) - 1)
+            ids.append(found[~breaks])
+        self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
+        if alone:
+            at = np.array(alone) + self.sizes.size - len(parts)
+            places = np.repeat((np.cumsum(self.sizes) - self.sizes)[at], [len(x) for x in own])
+            self.ids = np.insert(self.ids, places, np.concatenate(own))
+            self.sizes[at] = [len(x) for x in own]
 
     def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
         """The ids of each text, and ``end_id`` behind them."""
-        if len(self.numbers) > MAX_WORDS:
+        if self.sizes.size > MAX_PARTS:
             self.clear()
-        words = [self.numbers.encode(x.split()) for x in texts]
-        self._add(list(islice(self.numbers, len(self.sizes), None)))
-        sizes, ids = np.array(self.sizes, np.int64), np.append(np.array(self.ids, "<u4"), np.uint32(end_id))
-        starts = np.cumsum(sizes) - sizes
-        coded = []
-        for x in words:
-            n = sizes[x]
-            places = np.repeat(starts[x] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            coded.append(ids[np.append(places, ids.size - 1)])
-        return coded
+        data, starts, counts = word_parts(texts)
+        parts, fresh = self.numbers.encode(data, starts)
+        if len(fresh):
+            self._add(fresh.to_pylist())
+        ends = np.cumsum(self.sizes)
+        sizes = self.sizes[parts]
+        before = np.cumsum(sizes) - sizes
+        found = self.ids[np.repeat(ends[parts] - sizes - before, sizes) + np.arange(sizes.sum())]
+        stops = np.append(before, found.size)[np.cumsum(counts)]
+        return [np.append(x, np.uint32(end_id)) for x in np.split(found, stops)[:-1]]
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -166,13 +190,14 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "d
 
     ``tokenizer_file`` defines a tokenizer that ``WordTokens`` supports. Rows without an id are left out.
     """
+    bound_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        # A worker keeps the broadcast object, and so the parts it has met, from task to task.
+        words = docs.sparkSession.sparkContext.broadcast(WordTokens(file.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(Tokenizer.from_str(definition.value))
         for rows, texts in text_slices(batches):
-            ids = [x.tobytes() for x in words.encode(texts, end_id)]
+            ids = [x.tobytes() for x in words.value.encode(texts, end_id)]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, ids binary")
@@ -200,6 +225,7 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
 def write_token_table(tokens: DataFrame, path: str) -> None:
     """Write (doc_id, ids) in ascending doc_id order as a token table in the new folder ``path``."""
     spark = tokens.sparkSession
+    bound_batches(spark)
     lengths = code_lengths(id_counts(tokens))
     code = spark.sparkContext.broadcast(Code(lengths))
     spark.createDataFrame([(lengths.astype("<i8").tobytes(),)], "lengths binary").write.parquet(f"{path}/code")
