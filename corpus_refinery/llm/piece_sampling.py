@@ -4,7 +4,7 @@ A text's lattice has an arc for every piece that matches at a position. A segmen
 proportion to the product of its pieces' weights: a forward pass sums the weights of all paths to
 each position, and a backward pass draws pieces from the end by those sums. No piece of the
 supported models joins Latin letters with other signs or goes on after white space, so the lattice falls
-apart into short segments, whose sums are worked out once for each distinct one in a batch of texts.
+apart into short segments, whose sums are worked out once for each distinct one and then kept.
 
 The random numbers come from a hash of the row's key, the seed, the segment's place in the text
 and the step, so a row gets the same pieces wherever and whenever it is encoded.
@@ -12,7 +12,6 @@ and the step, so a row gets the same pieces wherever and whenever it is encoded.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +22,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from corpus_refinery.llm.batches import Numbering, text_slices
+from corpus_refinery.llm.batches import SpanNumbers, bound_batches, text_slices
 
-# Runs of Latin letters (up to U+027F) or of other signs, each with the spaces before it.
-SEGMENT = re.compile(rb" *+(?:(?:[A-Za-z]++|[\xc3-\xc9][\x80-\xbf])++|[^ \nA-Za-z\xc3-\xc9]++)|\n| ++")
+# Kinds of bytes: spaces, Latin letters (up to U+027F), new lines and all other signs.
+BLANK, LETTER, LINE, SIGN = range(4)
+KINDS = np.full(256, SIGN, np.uint8)
+KINDS[ord(" ")], KINDS[ord("\n")] = BLANK, LINE
+KINDS[[x for x in range(128) if chr(x).isalpha()]] = KINDS[0xC3:0xCA] = LETTER
 SPACE = "▁"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
+LATTICE_BYTES = 1 << 17
+MAX_ARCS = 12_000_000
+
+
+def segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts end to end, where each segment starts, and the number of segments of each text.
+
+    A segment is a run of Latin letters or of other signs, with the spaces before it, or a new line.
+    """
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    kinds = KINDS[data]
+    kinds[np.flatnonzero((data >= 0xC3) & (kinds == LETTER)) + 1] = LETTER
+    first = kinds == LINE
+    first[1:] |= (kinds[:-1] == LINE) | ((kinds[1:] != kinds[:-1]) & (kinds[:-1] != BLANK))
+    sizes = np.array([len(x) for x in texts], np.int64)
+    ends = np.cumsum(sizes)
+    first[(ends - sizes)[sizes > 0]] = True
+    return data, np.flatnonzero(first), np.diff(np.append(0, np.cumsum(first))[ends], prepend=0)
 
 
 class PieceModel:
@@ -51,7 +71,7 @@ class PieceModel:
                 self.byte_ids[value], self.text[i], self.weights[i] = i, bytes([value]), 1e-6
             elif not model.is_control(i) and not model.is_unknown(i):
                 plain = piece.replace(SPACE, " ")
-                if not SEGMENT.fullmatch(plain.encode()):
+                if segments([plain.encode()])[1].size != 1:
                     raise ValueError(f"piece {piece!r} spans two segments")
                 self.text[i], self.weights[i] = plain.encode(), (1.0 + i) ** -sharpness
                 self.ids[self.text[i]] = i
@@ -62,6 +82,8 @@ class PieceModel:
         self.keys, self.key_ids = keys[order], np.array(list(self.ids.values()), np.int32)[order]
         self.present = np.zeros(1 << 20, bool)
         self.present[keys >> np.uint64(44)] = True
+        self.sizes = np.array([len(x) for x in self.text])
+        self.lattices = Lattices()
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Piece of each hash, 0 for none."""
@@ -71,9 +93,6 @@ class PieceModel:
         found[maybe] = np.where(self.keys[place] == hashes[maybe], self.key_ids[place], 0)
         return found
 
-    def decode(self, pieces: list[int]) -> str:
-        return b"".join(map(self.text.__getitem__, pieces)).decode()
-
 
 # An odd number, so that it has an inverse among 64-bit numbers, and one random number a byte.
 STEP = 0x9E3779B97F4A7C15
@@ -92,22 +111,21 @@ class Lattice:
 
     Node i stands after byte i of the segments laid end to end; a sign that UTF-8 never uses goes
     before each segment and stands for its first node. All arcs lie in one list by their last
-    node: ``limits`` holds the node's number plus the summed share of its arcs so far.
+    node, from ``arcs[node]`` on: ``limits`` holds the summed share of the node's arcs so far.
     """
 
-    def __init__(self, model: PieceModel, segments: list[bytes]) -> None:
-        data = np.frombuffer(b"\xff".join([b"", *segments]), np.uint8)
-        self.first = data == 0xFF
-        starts = np.flatnonzero(self.first)
+    def __init__(self, model: PieceModel, spans: list[bytes]) -> None:
+        data = np.frombuffer(b"\xff".join([b"", *spans]), np.uint8)
+        starts = np.flatnonzero(data == 0xFF)
         self.ends = np.append(starts[1:], data.size) - 1
         offset = np.arange(data.size) - np.repeat(starts, self.ends - starts + 1)
         pieces = self._pieces(model, data, offset)
         shares = self._forward(model, offset, pieces)
         node, column = np.nonzero(shares)
-        self.limits = node + shares[node, column]
-        last = np.append(node[1:] != node[:-1], True)[: node.size]
-        self.limits[last] = node[last] + 1
-        self.pieces, self.back = pieces[node, column], model.lengths[column]
+        self.limits, self.pieces = shares[node, column].astype(np.float32), pieces[node, column]
+        self.limits[np.append(node[1:] != node[:-1], True)[: node.size]] = 1
+        # The first node of a segment has no arcs.
+        self.arcs = np.where(offset > 0, np.searchsorted(node, np.arange(data.size)), -1).astype(np.int32)
 
     @staticmethod
     def _pieces(model: PieceModel, data: np.ndarray, offset: np.ndarray) -> np.ndarray:
@@ -145,6 +163,26 @@ class Lattice:
         return shares
 
 
+class Lattices:
+    """The lattices of all segments met so far, laid end to end."""
+
+    def __init__(self) -> None:
+        self.numbers = SpanNumbers()
+        self.ends, self.arcs, self.pieces = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.limits = np.zeros(0, np.float32)
+
+    def add(self, model: PieceModel, spans: pa.BinaryArray) -> None:
+        group = np.cumsum(pc.binary_length(spans).to_numpy(zero_copy_only=False), dtype=np.int64) // LATTICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(spans)]
+        new = [Lattice(model, spans[a:b].to_pylist()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        nodes = np.cumsum([self.arcs.size, *[x.arcs.size for x in new]])
+        arcs = np.cumsum([self.limits.size, *[x.limits.size for x in new]])
+        self.ends = np.concatenate([self.ends, *[x.ends + n for x, n in zip(new, nodes[:-1], strict=True)]])
+        self.arcs = np.concatenate([self.arcs, *[np.where(x.arcs < 0, -1, x.arcs + n).astype(np.int32) for x, n in zip(new, arcs[:-1], strict=True)]])
+        self.limits = np.concatenate([self.limits, *[x.limits for x in new]])
+        self.pieces = np.concatenate([self.pieces, *[x.pieces for x in new]])
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     """SplitMix64's output step, wrapping."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -154,24 +192,33 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def sample(model: PieceModel, texts: list[bytes], keys: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The drawn pieces of all texts, one after the other, and the number of pieces of each text."""
-    numbers = Numbering()
-    encoded = [numbers.encode(SEGMENT.findall(x)) for x in texts]
-    sizes = np.array([x.size for x in encoded], np.int64)
-    if not sizes.sum():
+    data, starts, sizes = segments(texts)
+    if not starts.size:
         return np.zeros(0, np.int32), sizes
-    lattice = Lattice(model, list(numbers))
-    node = lattice.ends[np.concatenate(encoded)]
+    if model.lattices.limits.size > MAX_ARCS:
+        model.lattices = Lattices()
+    lattices = model.lattices
+    numbers, fresh = lattices.numbers.encode(data, starts)
+    if len(fresh):
+        lattices.add(model, fresh)
+    node = lattices.ends[numbers]
     place = np.arange(node.size) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     state = _mix(np.repeat(_mix(keys.view(np.uint64) ^ np.uint64(seed)), sizes) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     counts, live, steps = np.zeros(node.size, np.int64), np.arange(node.size), []
+    arc = lattices.arcs[node]
     while live.size:
-        draw = (_mix(state + np.uint64(len(steps) + 1)) >> np.uint64(12)) * 2.0**-52
-        arc = np.searchsorted(lattice.limits, node + draw, side="right")
-        steps.append((live, lattice.pieces[arc]))
+        draw = (_mix(state + np.uint64(len(steps) + 1)) >> np.uint64(40)).astype(np.float32) * np.float32(2.0**-24)
+        behind = np.flatnonzero(lattices.limits[arc] <= draw)
+        while behind.size:
+            arc[behind] += 1
+            behind = behind[lattices.limits[arc[behind]] <= draw[behind]]
+        drawn = lattices.pieces[arc]
+        steps.append((live, drawn))
         counts[live] += 1
-        node = node - lattice.back[arc]
-        inner = ~lattice.first[node]
-        live, node, state = live[inner], node[inner], state[inner]
+        node = node - model.sizes[drawn]
+        arc = lattices.arcs[node]
+        inner = arc >= 0
+        live, node, state, arc = live[inner], node[inner], state[inner], arc[inner]
     ends = np.cumsum(counts)
     out = np.zeros(int(ends[-1]), np.int32)
     for k, (which, drawn) in enumerate(steps):
@@ -186,6 +233,8 @@ def encode(docs: DataFrame, model_file: str, seed: int = 0, key: str = "doc_id",
     NULL and empty texts get an empty list. Rows that repeat both key and text get the same pieces;
     a NULL key counts as 0. An existing column named ``pieces`` is replaced.
     """
+    bound_batches(docs.sparkSession)
+    # A worker keeps the broadcast object, and so the lattices it has built, from task to task.
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file, sharpness))
     kept = docs.drop(pieces)
     ready = kept.select("*", F.coalesce(F.col(key).cast("long") if dict(docs.dtypes)[key] in ("bigint", "int") else F.xxhash64(key), F.lit(0)).alias("_key"))
@@ -206,15 +255,20 @@ def decode(encoded: DataFrame, model_file: str, pieces: str = "pieces", decoded:
 
     A NULL list counts as empty. An existing column named ``decoded`` is replaced.
     """
-    model = encoded.sparkSession.sparkContext.broadcast(PieceModel(model_file))
+    model = PieceModel(model_file)
+    pieces_text = encoded.sparkSession.sparkContext.broadcast(model.text)
     kept = encoded.drop(decoded)
     names = [*kept.columns, decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text = pa.array(pieces_text.value, pa.binary())
         for rows in batches:
             lists = rows[pieces].fill_null([])
-            ids, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-            texts = [model.value.decode(ids[a:b].tolist()) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names)
+            spans = text.take(lists.flatten())
+            # The pieces' bytes lie end to end, so they are the texts once each one's end is known.
+            places = np.append(0, np.cumsum(pc.binary_length(spans).to_numpy(zero_copy_only=False), dtype=np.int64))
+            ends = places[np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)))].astype(np.int32)
+            texts = pa.Array.from_buffers(pa.string(), rows.num_rows, [None, pa.py_buffer(ends), spans.buffers()[2] or pa.py_buffer(b"")])
+            yield pa.RecordBatch.from_arrays([*rows.columns, texts], names)
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(decoded, T.StringType())]))
