@@ -10,6 +10,7 @@ code lengths alone, which lie beside the blocks in the folder ``code``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from corpus_refinery.llm.batches import SpanNumbers, bound_batches, text_slices
 
 MAX_BITS = 20
 CHECKPOINT = 512
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 18
 BLOCK_SCHEMA = "part int, start_in_part long, n_tokens long, doc_ids binary, lengths binary, bits binary, checkpoints binary"
 
 
@@ -110,7 +111,7 @@ KINDS[list(b"'<\x01")] = KINDS[0xC0:0xC3] = KINDS[0xC9:] = ODD
 ODD_PAIRS = [int.from_bytes(x.encode(), "big") for x in "×÷İ"]
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 BREAK = b"\x01"
-MAX_PARTS = 1_000_000
+MAX_PARTS = 600_000
 
 
 def word_parts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,6 +186,12 @@ class WordTokens:
         return [np.append(x, np.uint32(end_id)) for x in np.split(found, stops)[:-1]]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """One for each worker process, which so keeps the parts it has met from task to task."""
+    return WordTokens(definition)
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, ids as little-endian uint32) with ``end_id`` behind each text; NULL reads as empty.
 
@@ -192,12 +199,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "d
     """
     bound_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
-        # A worker keeps the broadcast object, and so the parts it has met, from task to task.
-        words = docs.sparkSession.sparkContext.broadcast(WordTokens(file.read()))
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_tokens(definition.value)
         for rows, texts in text_slices(batches):
-            ids = [x.tobytes() for x in words.value.encode(texts, end_id)]
+            ids = [x.tobytes() for x in words.encode(texts, end_id)]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, ids binary")
