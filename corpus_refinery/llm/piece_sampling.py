@@ -13,6 +13,7 @@ and the step, so a row gets the same pieces wherever and whenever it is encoded.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +60,8 @@ class PieceModel:
     written as their bytes, at a low weight.
     """
 
-    def __init__(self, model_file: str, sharpness: float = 1.0) -> None:
-        model = SentencePieceProcessor(model_file=model_file)
+    def __init__(self, model_file: str | None, sharpness: float = 1.0, definition: bytes | None = None) -> None:
+        model = SentencePieceProcessor(model_file=model_file, model_proto=definition)
         size = model.get_piece_size()
         self.text: list[bytes] = [b""] * size
         self.weights, self.byte_ids, self.ids = np.zeros(size), np.zeros(256, np.int32), {}
@@ -227,6 +228,12 @@ def sample(model: PieceModel, texts: list[bytes], keys: np.ndarray, seed: int) -
     return out, np.diff(before)
 
 
+@lru_cache(maxsize=1)
+def piece_model(definition: bytes, sharpness: float) -> PieceModel:
+    """One for each worker process, which so keeps the lattices it has built from task to task."""
+    return PieceModel(None, sharpness, definition)
+
+
 def encode(docs: DataFrame, model_file: str, seed: int = 0, key: str = "doc_id", text: str = "text", pieces: str = "pieces", sharpness: float = 1.0) -> DataFrame:
     """``docs`` with the column ``pieces``: the ids of a segmentation drawn for each row's key.
 
@@ -234,16 +241,17 @@ def encode(docs: DataFrame, model_file: str, seed: int = 0, key: str = "doc_id",
     a NULL key counts as 0. An existing column named ``pieces`` is replaced.
     """
     bound_batches(docs.sparkSession)
-    # A worker keeps the broadcast object, and so the lattices it has built, from task to task.
-    model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file, sharpness))
+    with open(model_file, "rb") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
     kept = docs.drop(pieces)
     ready = kept.select("*", F.coalesce(F.col(key).cast("long") if dict(docs.dtypes)[key] in ("bigint", "int") else F.xxhash64(key), F.lit(0)).alias("_key"))
 
     names = [*kept.columns, pieces]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = piece_model(definition.value, sharpness)
         for rows, texts in text_slices(batches, text, SLICE_BYTES):
-            found, counts = sample(model.value, texts, rows["_key"].to_numpy(), seed)
+            found, counts = sample(model, texts, rows["_key"].to_numpy(), seed)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(found))
             yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists], names)
 
@@ -255,8 +263,7 @@ def decode(encoded: DataFrame, model_file: str, pieces: str = "pieces", decoded:
 
     A NULL list counts as empty. An existing column named ``decoded`` is replaced.
     """
-    model = PieceModel(model_file)
-    pieces_text = encoded.sparkSession.sparkContext.broadcast(model.text)
+    pieces_text = encoded.sparkSession.sparkContext.broadcast(PieceModel(model_file).text)
     kept = encoded.drop(decoded)
     names = [*kept.columns, decoded]
 
