@@ -118,5 +118,23 @@ def test_sample_follows_targets(spark):
     assert abs(kept.where("source = 'small'").count() / n - 0.5) < 0.02 and abs(kept.where("lang = 'en'").count() / n - 0.6) < 0.02
     assert kept.exceptAll(mixing.sample_to_targets(df, targets, F.col("tokens")).where("sampled")).count() == 0
     assert mixing.sample_to_targets(df.where("false"), targets, F.col("tokens")).count() == 0
-    tempered = mixing.tempered_targets(df, "lang", F.col("tokens"))
+    tempered = {r["value"]: r["share"] for r in mixing.tempered_targets(df, "lang", F.col("tokens")).collect()}
     assert set(tempered) == {"en", "de", "*"} and math.isclose(sum(tempered.values()), 1)
+
+
+def test_every_source_has_its_own_target(spark):
+    # 500 sources of 10 tokens and 1,500 of 1 token.
+    df = spark.range(2000).selectExpr("id AS doc_id", "concat('s', id) AS source", "IF(id < 500, 10, 1) AS tokens")
+    cells = mixing.sampling_probabilities(df, {"source": mixing.tempered_targets(df, "source", F.col("tokens"))}, F.col("tokens")).collect()
+    assert len(cells) == 2000
+    assert all(math.isclose(r["probability"], r["tokens"] ** -0.3, rel_tol=1e-9) for r in cells)
+
+
+def test_fit_as_tables_equals_fit_in_memory(spark, monkeypatch):
+    rows = [(i, f"s{i % 7}", [None, "en", "de"][i % 3], i % 5) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokens int")
+    targets = {"source": mixing.tempered_targets(df, "source", F.col("tokens")), "lang": {"en": 0.6, "*": 0.4, "absent": 0.2}}
+    small = {tuple(r)[:3]: r["probability"] for r in mixing.sampling_probabilities(df, targets, F.col("tokens")).collect()}
+    monkeypatch.setattr(mixing, "MAX_LOCAL_CELLS", 0)
+    large = {tuple(r)[:3]: r["probability"] for r in mixing.sampling_probabilities(df, targets, F.col("tokens")).collect()}
+    assert len(small) == 21 and small.keys() == large.keys() and all(math.isclose(p, large[k], rel_tol=1e-6) for k, p in small.items())
