@@ -1,13 +1,15 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
 Everything runs as DataFrame functions and Spark's own tree learner. A candidate is a long run of
-key-like characters with a digit. The forest sees its length, how often it changes between kinds
+key-like characters, or whatever is assigned to a secret's name. The forest sees its length, how often it changes between kinds
 of characters, how much of it dictionary words cover, the path of its document and the words
 around it.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import VectorAssembler
@@ -16,13 +18,24 @@ from pyspark.sql import functions as F
 
 from corpus_refinery.llm.batches import staged
 
-CANDIDATE = r"[A-Za-z0-9+/_.@-]{12,}={0,2}"
 MASK = "[SECRET]"
 MAX_LABELLED = 20_000
 CONTEXT = 80
 
 # Words that mark the text before a secret.
 NAMES = "token|secret|password|passwd|pwd|credential|api[_-]?key|access[_-]?key|private[_-]?key|auth"
+# A secret's name and a sign of assignment; bounded, as a lookbehind has to be.
+ASSIGNMENT = rf"(?i:{NAMES})[\"']?\s{{0,20}}(?:[=:]|:=|=>|==)\s{{0,20}}"
+# Assigned values end at their own quote or at white space. The short lookbehinds save the long one at most places.
+CANDIDATE = "|".join(
+    [
+        *[rf"(?<={q})(?<={ASSIGNMENT}{q})[^\s{q}]+" for q in "\"'`"],
+        rf"(?<=[=:>]\s{{0,20}})(?<={ASSIGNMENT})(?![\"'`]|[=:>]+(?:\s|$))\S+",
+        "[A-Za-z0-9+/_.@-]{12,}={0,2}",
+    ]
+)
+# Words, also joined by signs or capitals.
+WORDS = "^(?:[A-Z]?[a-z]{2,}+[^A-Za-z0-9]*+)++$"
 # Common words of names, samples and addresses, which random keys do not contain.
 DICTIONARY = (
     "about account address admin alpha archive article author backup beta build button category center "
@@ -46,7 +59,7 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Columns: doc_id, path, value, start (1-based place of its first occurrence), before, after.
     """
-    values = F.filter(F.array_distinct(F.regexp_extract_all(F.col("text"), F.lit(CANDIDATE), F.lit(0))), lambda v: v.rlike("[0-9]"))
+    values = F.array_distinct(F.regexp_extract_all(F.col("text"), F.lit(CANDIDATE), F.lit(0)))
     found = F.transform(
         values,
         lambda v: F.struct(v.alias("value"), F.instr(F.col("text"), v).alias("start")),
@@ -60,7 +73,7 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             F.substring(F.col("text"), x["start"] + F.length(x["value"]), F.lit(CONTEXT)).alias("after"),
         ),
     )
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"), F.col(text).alias("text")).where(F.col("text").rlike(CANDIDATE))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"), F.col(text).alias("text"))
     return rows.select("doc_id", "path", F.explode(around).alias("x")).select("doc_id", "path", "x.*")
 
 
@@ -91,23 +104,26 @@ def with_features(candidates: DataFrame) -> DataFrame:
 def rule_labels(candidates: DataFrame) -> Column:
     """Label the clear cases: 1 for values assigned to a secret's name, 0 for known harmless forms.
 
-    Harmless are mail addresses, host and file names, plain numbers and dates; others get NULL.
+    Harmless are mail addresses, host and file names, plain numbers, dates and words that are not
+    assigned, and a bare word after a colon, as in running text. Others get NULL.
     """
-    value = F.col("value")
-    harmless = value.rlike(r"@|^[0-9+/_.=-]+$|^[a-z0-9-]+(\.[a-z0-9-]+)+$|^[A-Za-z]+[0-9]{1,4}$")
-    assigned = F.col("before").rlike(rf"(?i)({NAMES})[\"']?\s*[=:]\s*[\"'`]?$")
-    return F.when(harmless, 0).when(assigned & value.rlike("[A-Za-z]"), 1)
+    value, before = F.col("value"), F.col("before")
+    assigned = before.rlike(rf"{ASSIGNMENT}[\"'`]?$")
+    harmless = value.rlike(r"@|^[0-9+/_.=-]+$|^[a-z0-9-]+(\.[a-z0-9-]+)+$|^[A-Za-z]+[0-9]{1,4}$") | value.rlike(WORDS)
+    prose = before.rlike(r":\s+$") & value.rlike(r"^[A-Za-z]?[a-z]*[.,;:!?)]*$")
+    return F.when(F.when(assigned, prose).otherwise(harmless), 0).when(assigned & value.rlike("[A-Za-z]"), 1)
 
 
 def train_forest(labelled: DataFrame, max_labelled: int = MAX_LABELLED, trees: int = 20, depth: int = 6):
-    """Fit the forest on at most ``max_labelled`` labelled findings, chosen by hash.
+    """Fit the forest on at most ``max_labelled`` labelled findings, half of each label, chosen by hash.
 
     ``labelled`` has the columns of ``find_candidates`` and ``label`` (0 or 1; others are left out).
     Returns None unless both labels occur.
     """
     usable = labelled.where(F.col("label").isin(0, 1)).select("path", "value", "before", "after", F.col("label").cast("double").alias("label"))
     order = (F.xxhash64("path", "value", "before", "after"), "value", "before", "after", "label")
-    chosen = staged(with_features(usable.orderBy(*order).limit(max_labelled)), "labelled-findings")
+    halves = [usable.where(F.col("label") == x).orderBy(*order).limit(max_labelled // 2) for x in (0, 1)]
+    chosen = staged(with_features(halves[0].unionAll(halves[1])), "labelled-findings")
     if chosen.select("label").distinct().count() < 2:
         return None
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(chosen)
@@ -136,11 +152,21 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str
 def mask_secrets(docs: DataFrame, findings: DataFrame, doc_id: str = "doc_id", text: str = "text", mask: str = MASK) -> DataFrame:
     """``docs`` with every occurrence of a document's confirmed secrets replaced by ``mask``.
 
-    Longer values go first, so that one inside another leaves no remains. Other rows and columns
+    Longer values go first, so that one inside another leaves no remains. Values of under 12
+    characters are replaced where they stand alone, and words, numbers and very short values only
+    where they are assigned to a secret's name, so that other text stays. Other rows and columns
     stay as they are.
     """
+
+    def places(secret: Column) -> Column:
+        exact = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        alone = F.concat(F.lit("(?<![A-Za-z0-9])"), exact, F.lit("(?![A-Za-z0-9])"))
+        common = secret.rlike(f"{WORDS}|^[0-9]+$|^.{{1,4}}$")
+        return F.when(common, F.concat(F.lit(rf"(?<={ASSIGNMENT}[\"'`]?)"), exact)).when(F.length(secret) < 12, alone).otherwise(exact)
+
+    shown = F.lit(re.sub(r"([\\$])", r"\\\1", mask))
     secrets = findings.where("is_secret").groupBy(F.col("doc_id").alias("_secret_id")).agg(F.collect_set("value").alias("_secrets"))
     longest = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest, F.col(text), lambda out, secret: F.replace(out, secret, F.lit(mask)))
+    masked = F.aggregate(longest, F.col(text), lambda out, secret: F.regexp_replace(out, places(secret), shown))
     joined = docs.join(secrets, docs[doc_id] == F.col("_secret_id"), "left")
     return joined.withColumn(text, F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(masked)).drop("_secret_id", "_secrets")

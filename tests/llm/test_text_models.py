@@ -98,6 +98,21 @@ def test_secrets_are_told_from_lookalikes(spark):
     assert secret_scan.scan_secrets(df.where("false")).count() == 0
 
 
+def test_short_and_unusual_secrets_are_found(spark):
+    # Passwords and keys made up for this test.
+    keys = ["Ab#9!x", "hunter2", "p@ss,w0rd!", "MFRGGZDFMZTWQKNQ", "x7\\E$1"]
+    rows = [(i, f"the password = \"{k}\" opens an internationally known door, see some.person@mail.example.com", "src") for i, k in enumerate(keys * 8)]
+    rows += [(100, "run with password=Zq!4 now, as Password: required says", "src"), (101, "password = 'door' opens the door", "src")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = secret_scan.scan_secrets(df)
+    secrets = {(r["doc_id"], r["value"]) for r in found.where("is_secret").collect()}
+    assert {(i, k) for i, k in enumerate(keys * 8)} | {(100, "Zq!4")} <= secrets
+    assert not {v for _, v in secrets} & {"internationally", "some.person@mail.example.com"}
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(df, found.withColumn("is_secret", F.expr("is_secret OR value = 'door'"))).collect()}
+    assert all(masked[i].startswith("the password = \"[SECRET]\" opens an internationally") for i in range(len(keys) * 8))
+    assert masked[101] == "password = '[SECRET]' opens the door"
+
+
 def test_raking_meets_all_targets():
     rng = np.random.default_rng(2)
     members = [rng.integers(0, 3, 40), rng.integers(0, 4, 40)]
