@@ -55,26 +55,32 @@ FEATURES = ("length", "changes", "digits", "coverage", "sample_path", "named", "
 
 
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """Distinct candidates of each document with their features, one row each.
+    """Every occurrence of a candidate with its surroundings, one row each.
 
-    Columns: doc_id, path, value, start (1-based place of its first occurrence), before, after.
+    Columns: doc_id, path, value, start (1-based place in the text), before, after.
     """
-    values = F.array_distinct(F.regexp_extract_all(F.col("text"), F.lit(CANDIDATE), F.lit(0)))
-    found = F.transform(
-        values,
-        lambda v: F.struct(v.alias("value"), F.instr(F.col("text"), v).alias("start")),
+    pattern = F.lit(CANDIDATE)
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"), F.col(text).alias("text"))
+    # The pieces between candidates tell where each one starts.
+    parts = rows.withColumns({"values": F.regexp_extract_all("text", pattern, F.lit(0)), "gaps": F.split("text", CANDIDATE, -1)}).where(F.size("values") > 0)
+    lengths = F.zip_with("values", F.slice("gaps", 1, F.size("values")), lambda v, gap: F.struct(F.length(gap).alias("gap"), F.length(v).alias("value")))
+    starts = F.aggregate(
+        lengths,
+        F.struct(F.lit(1).alias("next"), F.array().cast("array<int>").alias("starts")),
+        lambda done, x: F.struct((done["next"] + x["gap"] + x["value"]).alias("next"), F.concat(done["starts"], F.array(done["next"] + x["gap"])).alias("starts")),
+        lambda done: done["starts"],
     )
-    around = F.transform(
-        found,
-        lambda x: F.struct(
-            x["value"].alias("value"),
-            x["start"].alias("start"),
-            F.substring(F.col("text"), F.greatest(x["start"] - CONTEXT, F.lit(1)), F.least(x["start"] - 1, F.lit(CONTEXT))).alias("before"),
-            F.substring(F.col("text"), x["start"] + F.length(x["value"]), F.lit(CONTEXT)).alias("after"),
+    around = F.zip_with(
+        "values",
+        starts,
+        lambda v, start: F.struct(
+            v.alias("value"),
+            start.alias("start"),
+            F.substring(F.col("text"), F.greatest(start - CONTEXT, F.lit(1)), F.least(start - 1, F.lit(CONTEXT))).alias("before"),
+            F.substring(F.col("text"), start + F.length(v), F.lit(CONTEXT)).alias("after"),
         ),
     )
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"), F.col(text).alias("text"))
-    return rows.select("doc_id", "path", F.explode(around).alias("x")).select("doc_id", "path", "x.*")
+    return parts.select("doc_id", "path", F.explode(around).alias("x")).select("doc_id", "path", "x.*")
 
 
 def with_features(candidates: DataFrame) -> DataFrame:
@@ -134,7 +140,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str
     """All candidates with the forest's ``confidence`` and ``is_secret`` (from 0.5 on).
 
     Returns doc_id, path, value, start, before, after, confidence, is_secret; one row for each
-    distinct value of a row's text. Without ``labelled`` findings the clear cases of ``rule_labels``
+    occurrence, judged by its own surroundings. Without ``labelled`` findings the clear cases of ``rule_labels``
     train the forest; if these lack either kind, nothing can be told apart: the rules' own verdict
     holds, and unclear candidates count as secrets. NULL and empty texts have no candidates; a NULL
     path counts as an ordinary one.

@@ -113,6 +113,20 @@ def test_short_and_unusual_secrets_are_found(spark):
     assert masked[101] == "password = '[SECRET]' opens the door"
 
 
+def test_every_occurrence_of_a_candidate_is_found(spark):
+    key = "0123456789abcdef0123"  # made up for this test
+    text = f"é😀 x/{key}/y then {key} bare, and token = \"{key}\" again"
+    df = spark.createDataFrame([(1, text, "src"), (2, key, None)], "doc_id long, text string, source string")
+    found = secret_scan.find_candidates(df).collect()
+    assert all(text[r["start"] - 1 :].startswith(r["value"]) for r in found if r["doc_id"] == 1)
+    places = {r["start"] - 1: r for r in found if r["doc_id"] == 1 and r["value"] == key}
+    assert sorted(places) == [text.index(f" {key}") + 1, text.index(f"\"{key}") + 1]
+    assert all(text[:k].endswith(r["before"]) and text[k + len(key) :].startswith(r["after"]) for k, r in places.items())
+    assert [(r["start"], r["before"], r["after"]) for r in found if r["doc_id"] == 2] == [(1, "", "")]
+    masked = secret_scan.mask_secrets(df, secret_scan.scan_secrets(df.where("doc_id = 1"))).where("doc_id = 1").first()
+    assert key not in masked["text"]
+
+
 def test_raking_meets_all_targets():
     rng = np.random.default_rng(2)
     members = [rng.integers(0, 3, 40), rng.integers(0, 4, 40)]
