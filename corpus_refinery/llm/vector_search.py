@@ -44,10 +44,19 @@ def exact_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.array([min(max(x, -(2**63)), 2**63 - 1) for x in big], np.int64)
 
 
+def best_of_each(ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids and the largest score of each."""
+    order = np.lexsort((scores, ids))
+    ids, scores = ids[order], scores[order]
+    last = np.append(ids[1:] != ids[:-1], True)[: ids.size]
+    return ids[last], scores[last]
+
+
 def block_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, levels: tuple[int, ...] = SEGMENTS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query id, candidate id, score) of each query's k largest inner products in a block.
 
-    Ties go to smaller ids. A row never answers a query of its own id.
+    Ties go to smaller ids. A row never answers a query of its own id. An id with several rows
+    takes one place, with its best score.
     """
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
@@ -61,14 +70,14 @@ def block_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
         bounds[~allowed] = -np.inf
         first = np.argpartition(-bounds, min(4 * k, bounds.size) - 1)[: 4 * k]
         first = first[allowed[first]]
-        scores = exact_scores(np.broadcast_to(queries[i], (first.size, vectors.shape[1])), vectors[first])
+        _, scores = best_of_each(ids[first], exact_scores(np.broadcast_to(queries[i], (first.size, vectors.shape[1])), vectors[first]))
         floor = np.sort(scores)[-k] if scores.size >= k else -np.inf
         alive = np.flatnonzero(allowed & (bounds >= floor - slack))
         for mine, theirs in summaries[1:]:
             alive = alive[theirs[alive] @ mine[i] >= floor - slack]
-        scores = exact_scores(np.broadcast_to(queries[i], (alive.size, vectors.shape[1])), vectors[alive])
-        best = np.lexsort((ids[alive], -scores.astype(object) if scores.size and scores.min() == -(2**63) else -scores))[:k]
-        found.append((np.full(best.size, own), ids[alive][best], scores[best]))
+        hits, scores = best_of_each(ids[alive], exact_scores(np.broadcast_to(queries[i], (alive.size, vectors.shape[1])), vectors[alive]))
+        best = np.lexsort((hits, -scores.astype(object) if scores.size and scores.min() == -(2**63) else -scores))[:k]
+        found.append((np.full(best.size, own), hits[best], scores[best]))
     return tuple(np.concatenate([x[j] for x in found]) if found else np.zeros(0, np.int64) for j in range(3))
 
 

@@ -27,6 +27,13 @@ def test_top_k_matches_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_repeated_rows_take_one_place(spark):
+    rows = [(0, [1.0, 0.0]), *[(1, [9.0, 0.0])] * 40, (1, [2.0, 0.0]), *[(i, [9.0 - i, 0.0]) for i in range(2, 8)]]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.top_k(df, F.col("vec_id") == 0, k=5).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(1, 9 * 65536), *[(i, (9 - i) * 65536) for i in range(2, 6)]]
+
+
 def test_top_k_of_few_and_no_rows(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in vector_search.top_k(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 256 * 512)]
