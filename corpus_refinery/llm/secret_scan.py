@@ -27,13 +27,13 @@ NAMES = "token|secret|password|passwd|pwd|credential|api[_-]?key|access[_-]?key|
 # A secret's name and a sign of assignment; bounded, as a lookbehind has to be.
 ASSIGNMENT = rf"(?i:{NAMES})[\"']?\s{{0,20}}(?:[=:]|:=|=>|==)\s{{0,20}}"
 # Assigned values end at their own quote or at white space. The short lookbehinds save the long one at most places.
-CANDIDATE = "|".join(
+ASSIGNED = "|".join(
     [
         *[rf"(?<={q})(?<={ASSIGNMENT}{q})[^\s{q}]+" for q in "\"'`"],
         rf"(?<=[=:>]\s{{0,20}})(?<={ASSIGNMENT})(?![\"'`]|[=:>]+(?:\s|$))\S+",
-        "[A-Za-z0-9+/_.@-]{12,}={0,2}",
     ]
 )
+CANDIDATE = rf"(?<=[=:>\s\"'`])(?:{ASSIGNED})|[A-Za-z0-9+/_.@-]{{12,}}={{0,2}}"
 # Words, also joined by signs or capitals.
 WORDS = "^(?:[A-Z]?[a-z]{2,}+[^A-Za-z0-9]*+)++$"
 # Common words of names, samples and addresses, which random keys do not contain.
@@ -62,7 +62,7 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     pattern = F.lit(CANDIDATE)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"), F.col(text).alias("text"))
     # The pieces between candidates tell where each one starts.
-    parts = rows.withColumns({"values": F.regexp_extract_all("text", pattern, F.lit(0)), "gaps": F.split("text", CANDIDATE, -1)}).where(F.size("values") > 0)
+    parts = rows.withColumns({"values": F.regexp_extract_all("text", pattern, F.lit(0)), "gaps": F.split("text", CANDIDATE, -1)})
     lengths = F.zip_with("values", F.slice("gaps", 1, F.size("values")), lambda v, gap: F.struct(F.length(gap).alias("gap"), F.length(v).alias("value")))
     starts = F.aggregate(
         lengths,
@@ -80,7 +80,8 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             F.substring(F.col("text"), start + F.length(v), F.lit(CONTEXT)).alias("after"),
         ),
     )
-    return parts.select("doc_id", "path", F.explode(around).alias("x")).select("doc_id", "path", "x.*")
+    # A plain explode adds a filter in front that works all of this out a second time.
+    return parts.select("doc_id", "path", F.explode_outer(around).alias("x")).where("x IS NOT NULL").select("doc_id", "path", "x.*")
 
 
 def with_features(candidates: DataFrame) -> DataFrame:
