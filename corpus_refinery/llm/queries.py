@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_refinery.llm import backoff_lm, mixing, piece_sampling, quality, secret_scan, simhash, token_files, url_filter, vector_search
+from corpus_refinery.llm import backoff_lm, bpe_trie, mixing, piece_sampling, quality, secret_scan, simhash, token_files, url_filter, vector_search, whitening
 from corpus_refinery.llm.batches import id_bucket, staged
 from corpus_refinery.session import new_run_dir
 
@@ -97,3 +99,33 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").where(~held_out)
     scored = quality.score_quality(table(spark, folder, "documents"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a byte-level vocabulary, decode them, and give the digests of ids and texts."""
+    definition = Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
+    encoded = bpe_trie.encode(table(spark, folder, "documents").select("doc_id", "text"), definition)
+    decoded = bpe_trie.decode(encoded, definition)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decimals: list[bytes] = []
+        for batch in batches:
+            found = []
+            for ids in (np.frombuffer(x, "<u4") for x in batch["ids"].to_pylist()):
+                decimals += [b"%d," % k for k in range(len(decimals), int(ids.max(initial=-1)) + 1)]
+                found.append(hashlib.sha256(b"".join(map(decimals.__getitem__, ids.tolist()))[:-1]).hexdigest())
+            texts = [hashlib.sha256(x.encode()).hexdigest() for x in batch["decoded"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_tokens"], pa.array(found, pa.string()), pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened coordinates of every embedding on its 16 leading components, one row for each."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", whitening.fixed_point("embedding").alias("x"))
+    offsets = F.zip_with("x", "sums", lambda x, total: F.col("n") * x - total)
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda done, d: done + d * d)
+    rows = whitening.whiten(vectors, components=16).withColumn("deviation", deviation)
+    places = rows.select("*", F.posexplode("coordinates").alias("place", "whitened"))
+    explained = F.element_at("explained", F.col("place") + 1)
+    return places.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened", explained.alias("explained"), "identity_error")
