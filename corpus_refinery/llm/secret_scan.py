@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_refinery.llm.batches import staged
+from corpus_refinery.session import new_run_dir
 
 MASK = "[SECRET]"
 MAX_LABELLED = 20_000
@@ -134,7 +135,11 @@ def train_forest(labelled: DataFrame, max_labelled: int = MAX_LABELLED, trees: i
     if chosen.select("label").distinct().count() < 2:
         return None
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(chosen)
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, featuresCol="features", labelCol="label").fit(rows)
+    fitted = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, featuresCol="features", labelCol="label").fit(rows)
+    # A fitted model holds its training session, which cannot always be sent to tasks; a stored one does not.
+    path = new_run_dir(labelled.sparkSession, "secret-forest")
+    fitted.write().save(path)
+    return RandomForestClassificationModel.load(path)
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:

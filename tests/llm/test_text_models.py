@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from corpus_refinery.llm import backoff_lm, mixing, quality, secret_scan
@@ -113,6 +114,16 @@ def test_short_and_unusual_secrets_are_found(spark):
     assert masked[101] == "password = '[SECRET]' opens the door"
 
 
+def test_the_forest_works_after_an_observed_job(spark):
+    # An observation leaves the session with parts that cannot be sent to tasks.
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == 3
+    rows = [(i, f"token = \"{i:020x}\" and some.person{i}@mail.example.com", "src") for i in range(40)]  # made-up keys
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert found.where("is_secret").select("doc_id").distinct().count() == 40
+
+
 def test_every_occurrence_of_a_candidate_is_found(spark):
     key = "0123456789abcdef0123"  # made up for this test
     text = f"é😀 x/{key}/y then {key} bare, and token = \"{key}\" again"
