@@ -2,6 +2,11 @@
 
 Every stage takes (spark, docs, folder of input tables) and returns the documents it keeps, with
 their columns. ``run`` writes each stage's result to the shared folder and hands it to the next.
+
+Decisions are joined back on a row number and not on the document's id, so documents with a NULL id
+or with the same id are judged, dropped and masked each by itself. Equal texts are near duplicates,
+so of repeated documents one stays. NULL and empty texts count as equal texts. Every stage takes an
+empty table.
 """
 
 from __future__ import annotations
@@ -14,20 +19,32 @@ from corpus_refinery.llm.batches import staged
 from corpus_refinery.llm.queries import table, tokenizer_file
 
 
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy of ``docs`` whose rows have a number of their own."""
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    rejected = quality.score_quality(docs, table(spark, folder, "labels")).where("predicted = 0").select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs["doc_id"] == rejected["_rejected"], "left_anti")
+    rows = numbered(docs)
+    labels = rows.select(ROW, "doc_id").join(table(spark, folder, "labels"), "doc_id").select(ROW, "quality")
+    scored = quality.score_quality(rows, labels, doc_id=ROW, label_id=ROW)
+    rejected = scored.where("predicted = 0").select(F.col("doc_id").alias(ROW))
+    return rows.join(rejected, ROW, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return simhash.keep_one_per_group(docs)
+    """Keep the first document of each group of near duplicates."""
+    return simhash.keep_one_per_group(numbered(docs), doc_id=ROW).select(docs.columns)
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace confirmed secrets in the texts by a mask; every document stays."""
-    masked = secret_scan.mask_secrets(docs, secret_scan.scan_secrets(docs))
+    rows = numbered(docs)
+    masked = secret_scan.mask_secrets(rows, secret_scan.scan_secrets(rows, doc_id=ROW), doc_id=ROW)
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars"))).select(docs.columns)
 
 
