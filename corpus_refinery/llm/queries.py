@@ -112,7 +112,7 @@ def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             found = []
             for ids in (np.frombuffer(x, "<u4") for x in batch["ids"].to_pylist()):
-                decimals += [b"%d," % k for k in range(len(decimals), int(ids.max(initial=-1)) + 1)]
+                decimals += [b"%d," % k for k in range(len(decimals), int(ids.max(initial=0)) + 1)]
                 found.append(hashlib.sha256(b"".join(map(decimals.__getitem__, ids.tolist()))[:-1]).hexdigest())
             texts = [hashlib.sha256(x.encode()).hexdigest() for x in batch["decoded"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_tokens"], pa.array(found, pa.string()), pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
