@@ -31,6 +31,15 @@ def url_domain(url: Column | str) -> Column:
     return F.get(F.split(_col(url), "/"), 2)
 
 
+def url_host(url: Column | str) -> Column:
+    """Host of a URL in lower case: without edge spaces, scheme, path, query, user info and port.
+
+    One site's pages share it however their URLs are spelled. NULL for a NULL URL.
+    """
+    address = F.regexp_replace(F.trim(_col(url)), r"^[A-Za-z]+://", "")
+    return F.lower(F.regexp_replace(F.regexp_replace(address, r"(?s)[/?#].*$", ""), r"(?s)^.*@|:[0-9]*$", ""))
+
+
 def approx_tokens(cleaned: Column | str) -> Column:
     """Pieces of the text split on single spaces, empty pieces counted: spaces plus one.
 

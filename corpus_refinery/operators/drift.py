@@ -130,3 +130,23 @@ def drift_ewma_baseline(silver: DataFrame, alpha: float = 0.3) -> DataFrame:
         "avg_char_length",
         _ewma(F.collect_list("avg_char_length").over(prefix), alpha).alias("ewma_char_length"),
     )
+
+
+def shard_impact(silver: DataFrame) -> DataFrame:
+    """Per shard: its means, and the means of all other shards together, NULL if there are none.
+
+    One aggregate gives sums per shard; what is left without a shard is the total less its own sums.
+    """
+    sums = silver.groupBy("shard").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("int_score").alias("_score"), F.sum("cleaned_length").cast("long").alias("_length")
+    )
+    everything = Window.partitionBy()
+    without = lambda c: F.sum(c).over(everything) - F.col(c)
+    return sums.select(
+        "shard",
+        "documents",
+        (F.col("_score") / F.col("documents")).alias("avg_quality"),
+        (F.col("_length") / F.col("documents")).alias("avg_char_length"),
+        F.try_divide(without("_score"), without("documents")).alias("quality_without"),
+        F.try_divide(without("_length"), without("documents")).alias("char_length_without"),
+    )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import zlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Any
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +19,7 @@ from corpus_refinery.functions.rules import Rule, default_rules
 from corpus_refinery.operators import drift, gate, landing, maintenance, profiles
 from corpus_refinery.operators.sampling import capped_batch
 from corpus_refinery.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, TARGET_FILE_BYTES
-from corpus_refinery.sources.lake import GATE_RECORD, Lake, in_bronze_order, path_exists
+from corpus_refinery.sources.lake import GATE_RECORD, REFINED_AT, Lake, in_bronze_order, path_exists, read_merged
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,11 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+def _stamp(at: dt.datetime) -> Column:
+    """The time a job began, as stored with each row that it refines."""
+    return F.lit(at).cast("timestamp").alias(REFINED_AT)
+
+
 def refine(
     lake: Lake,
     bronze: DataFrame,
@@ -54,6 +60,7 @@ def refine(
     audit: bool | None = None,
     job_name: str = "silver_refine",
     replace_silver: bool = True,
+    commit: bool = True,
 ) -> RefineResult:
     """Normalize and gate bronze; replace silver, store dead letters, count, and audit.
 
@@ -61,7 +68,8 @@ def refine(
     becomes silver as it is, and only the rejects are copied to the dead-letter table. Silver
     switches last, so a failure before that leaves the old one live. A cap is evaluated once, by
     writing the capped batch; ``repeatable_cap`` takes the first rows in a fixed order of all
-    columns. The audit row is appended in PROD (or when ``audit`` is set).
+    columns. The audit row is appended in PROD (or when ``audit`` is set). Without ``commit`` the
+    accepted rows are written, but do not become silver.
     """
     executed_at = _now()
     batch = in_bronze_order(bronze)
@@ -78,7 +86,7 @@ def refine(
         F.count_if(~F.col("accepted")).alias("rejected"),
         F.count_if(F.col("verdict").isNull()).alias("unknown"),
     )
-    stored = observed.select(*gate.silver_columns(refined), *GATE_RECORD, "accepted")
+    stored = observed.select(*gate.silver_columns(refined), *GATE_RECORD, _stamp(executed_at), "accepted")
     target = lake.new_version("silver")
     stored.write.partitionBy("accepted").parquet(target)
     metrics = counts.get
@@ -88,11 +96,13 @@ def refine(
         if not path_exists(lake.spark, parts[accepted]):
             lake.spark.createDataFrame([], stored.drop("accepted").schema).write.parquet(parts[accepted])
     schema = stored.drop("accepted").schema
-    turned_down = lake.spark.read.schema(schema).parquet(parts["false"]).withColumn("accepted", F.lit(False))
+    turned_down = lake.spark.read.schema(schema).parquet(parts["false"]).drop(REFINED_AT).withColumn("accepted", F.lit(False))
     rejects = gate.rejected_rows(turned_down, on_unknown=on_unknown, rejected_at=F.lit(executed_at).cast("timestamp"))
     mode = dead_letter_mode or ("overwrite" if env_mode.upper() == "DEV" else "append")
     dlq_path = lake.write_dead_letters(rejects, mode=mode, run_id=run_id)
-    if replace_silver:
+    if not commit:
+        silver_path = parts["true"]
+    elif replace_silver:
         silver_path = lake.commit("silver", parts["true"])
     else:
         silver_path = lake.append("silver", lake.spark.read.schema(schema).parquet(parts["true"]).drop(*GATE_RECORD))
@@ -124,14 +134,8 @@ def drift_check(lake: Lake, minimums: drift.Minimums = drift.Minimums()) -> Data
 
 
 def compact_silver(lake: Lake, target_bytes: int = TARGET_FILE_BYTES, cluster_by: tuple[str, ...] | None = None) -> maintenance.CompactionResult:
-    """Compact current silver into a new version and switch to it only after the rewrite succeeded.
-
-    While an incremental window is unfinished nothing is done: its rerun must find its own files.
-    """
+    """Compact current silver into a new version and switch to it only after the rewrite succeeded."""
     source = lake.location("silver")
-    if path_exists(lake.spark, f"{source}/{_window_name(last_watermark(lake))}"):
-        log.warning("silver is not compacted: an incremental run stopped midway and must be rerun first")
-        return maintenance.CompactionResult(source, 0, 0)
     result = maintenance.compact(lake.spark, source, lake.new_version("silver"), target_bytes, cluster_by)
     if result.path != source:
         lake.commit("silver", result.path)
@@ -184,24 +188,33 @@ def medallion(
     publishes gold first and checks drift last, for deployments that keep that older order.
 
     A retry under the same ``run_id`` replaces the run's dead letters instead of adding them again.
-    A stage that fails leaves an audit row with status FAILED before its error is raised.
+    In PROD every stage leaves an audit row; a stage that fails leaves one with status FAILED in any
+    mode, before its error is raised.
     """
-    started = _now()
+    mode = env_mode.upper()
 
     def stage(job_name: str, work: Callable[[], Any]) -> Any:
+        began = _now()
         try:
-            return work()
+            done = work()
         except Exception:
-            lake.append_audit(job_name, env_mode.upper(), None, None, started, status="FAILED")
+            lake.append_audit(job_name, mode, None, None, began, status="FAILED")
             raise
+        if mode == "PROD":
+            counts = (done.accepted, done.rejected) if isinstance(done, RefineResult) else (None, None)
+            lake.append_audit(job_name, mode, *counts, began)
+        return done
+
+    def build_gold() -> tuple[DataFrame, DataFrame | None]:
+        rows = gold(lake)
+        return rows, lake.publish(rows, gold_table) if gold_table else None
 
     stage("bronze_landing", lambda: lake.land(source))
-    refined = stage("silver_refine", lambda: refine(lake, lake.bronze(), env_mode=env_mode, run_id=run_id))
+    refined = stage("silver_refine", lambda: refine(lake, lake.bronze(), env_mode=env_mode, run_id=run_id, audit=False))
     compaction = stage("silver_compaction", lambda: compact_silver(lake))
     if drift_before_gold:
         report = stage("drift_check", lambda: drift_check(lake, minimums))
-    gold_rows = stage("gold_profile", lambda: gold(lake))
-    loaded = stage("gold_profile", lambda: lake.publish(gold_rows, gold_table)) if gold_table else None
+    gold_rows, loaded = stage("gold_profile", build_gold)
     if not drift_before_gold:
         report = stage("drift_check", lambda: drift_check(lake, minimums))
     return MedallionResult(refined, compaction, report, gold_rows, loaded)
@@ -283,12 +296,23 @@ def _window_name(low: dt.datetime | None) -> str:
     return "window-" + ("start" if low is None else low.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f"))
 
 
+def _gated_once(lake: Lake, rows: DataFrame, label: str, executed_at: dt.datetime) -> tuple[DataFrame, dict[str, int]]:
+    """Gate rows and store them, so that several writes share one pass over the texts; also the counts."""
+    refined = gate.refine(in_bronze_order(rows), with_failed_rules=True)
+    counts = Observation("gate_counts")
+    observed = refined.observe(counts, F.count_if(F.col("accepted")).alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+    staged = lake.path("staging", f"{label}-{executed_at.strftime('%Y%m%dT%H%M%S%f')}")
+    observed.write.parquet(staged)
+    return lake.spark.read.schema(refined.schema).parquet(staged), counts.get
+
+
 def write_window(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> RefineResult:
     """Refine rows with W < landed_at <= cutoff, W the last stored watermark, into silver.
 
     The window's accepted rows land in a silver batch named by its lower bound, and its
-    rejects in a dead-letter partition of the same name, so writing a window again replaces
-    what an earlier, unfinished attempt at that window wrote.
+    rejects in a dead-letter partition of the same name. A window that an earlier attempt left
+    unfinished is replaced, wherever other jobs have moved its rows meanwhile: all rows of the
+    window that were refined since that attempt began go first.
     """
     low = last_watermark(lake)
     ts = F.col("landed_at")
@@ -296,18 +320,20 @@ def write_window(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> RefineRe
     if low is not None:
         window = window & (ts > F.lit(low).cast("timestamp"))
     name = _window_name(low)
-    executed_at = _now()
-    refined = gate.refine(in_bronze_order(bronze.filter(window)), with_failed_rules=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = Observation("increment_counts")
-        observed = refined.observe(counts, F.count_if(F.col("accepted")).alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
-        silver = observed.filter(F.col("accepted")).select(*gate.silver_columns(refined))
-        silver_path = lake.append("silver", silver, batch=name)
-        rejects = gate.rejected_rows(refined, rejected_at=F.lit(executed_at).cast("timestamp"))
-        dlq = lake.write_dead_letters(rejects, run_id=name)
-        metrics = counts.get
-    finally:
-        refined.unpersist()
+    if earlier := lake.attempts(name):
+        begun = F.lit(earlier[0][0]).cast("timestamp")
+        leftovers = window & (F.col(REFINED_AT) >= begun)
+        # The retry overwrites its own folder, so silver is rewritten only if another job moved rows out of it.
+        own = F.contains(F.col("_metadata.file_path"), F.lit(f"/{name}/"))
+        if lake.has("silver") and not lake.read("silver", stamped=True).filter(leftovers & ~own).isEmpty():
+            lake.delete("silver", leftovers)
+        lake.delete("dead_letter", window & (F.col("rejected_at") >= begun) & (F.col("run_id") != name))
+    executed_at = lake.begin(name)
+    refined, metrics = _gated_once(lake, bronze.filter(window), name, executed_at)
+    silver = refined.filter(F.col("accepted")).select(*gate.silver_columns(refined), _stamp(executed_at))
+    silver_path = lake.append("silver", silver, batch=name)
+    rejects = gate.rejected_rows(refined, rejected_at=F.lit(executed_at).cast("timestamp"))
+    dlq = lake.write_dead_letters(rejects, run_id=name)
     return RefineResult(silver_path, dlq, int(metrics["accepted"]), int(metrics["rejected"]), 0, executed_at, False)
 
 
@@ -333,10 +359,12 @@ def refine_increment(lake: Lake, bronze: DataFrame, cutoff: dt.datetime) -> Refi
 # Upsert by id ------------------------------------------------------------------------------
 
 
-def _latest_by_id(rows: DataFrame) -> DataFrame:
+def latest_by_id(rows: DataFrame) -> DataFrame:
     """One row per id: the greatest landed_at, ties broken by a content hash so reruns agree."""
     cols = [c for c in rows.columns if c != "id"]
-    order = F.struct(F.col("landed_at"), F.xxhash64(*[F.col(c) for c in rows.columns]))
+    # Of equal rows the one refined first stays, so that merging the same rows again changes nothing.
+    age = [-F.unix_micros(REFINED_AT)] if REFINED_AT in cols else []
+    order = F.struct(F.col("landed_at"), F.xxhash64(*[c for c in rows.columns if c != REFINED_AT]), *age)
     picked = rows.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("_row"))
     return picked.select("id", *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*rows.columns)
 
@@ -351,14 +379,14 @@ def upsert_by_id(lake: Lake, batch: DataFrame) -> str:
     skewed reducer). The batch's id set is the small side of both joins, which Spark
     broadcasts when its measured size allows. The result is written as a new silver version.
     """
-    accepted = gate.silver_rows(in_bronze_order(batch)).select(*SILVER_COLUMNS)
+    accepted = gate.silver_rows(in_bronze_order(batch)).select(*SILVER_COLUMNS, _stamp(_now()))
     if not lake.has("silver"):
-        return lake.replace("silver", _latest_by_id(accepted))
-    current = lake.read("silver").select(*SILVER_COLUMNS)
+        return lake.replace("silver", latest_by_id(accepted))
+    current = lake.read("silver", stamped=True).select(*SILVER_COLUMNS, REFINED_AT)
     touched = accepted.select("id").distinct()
     untouched = current.join(touched, "id", "left_anti")
     contested = current.join(touched, "id", "left_semi").unionByName(accepted)
-    return lake.replace("silver", untouched.unionByName(_latest_by_id(contested)))
+    return lake.replace("silver", untouched.unionByName(latest_by_id(contested)))
 
 
 # Shard refresh -----------------------------------------------------------------------------
@@ -371,23 +399,16 @@ def refresh_shard(lake: Lake, bronze: DataFrame, shard: str, run_id: str | None
     they were plus the shard's new rows; readers switch to them once both writes succeeded.
     """
     executed_at = _now()
-    rows = in_bronze_order(bronze.filter(F.col("shard") == shard))
-    refined = gate.refine(rows, with_failed_rules=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fresh = refined.filter(F.col("accepted")).select(*SILVER_COLUMNS)
-        kept = lake.read("silver").select(*SILVER_COLUMNS).filter(~F.col("shard").eqNullSafe(F.lit(shard)))
-        silver_target = lake.new_version("silver")
-        kept.unionByName(fresh).write.mode("errorifexists").parquet(silver_target)
-        rejects = gate.rejected_rows(refined, rejected_at=F.lit(executed_at).cast("timestamp")).withColumn(
-            "run_id", F.lit(run_id or f"refresh-{executed_at.strftime('%Y%m%dT%H%M%S%f')}")
-        )
-        old_dlq = lake.dead_letters()
-        dlq_target = lake.new_version("dead_letter")
-        old_dlq.filter(~F.col("shard").eqNullSafe(F.lit(shard))).unionByName(rejects).write.partitionBy("run_id").mode(
-            "errorifexists"
-        ).parquet(dlq_target)
-    finally:
-        refined.unpersist()
+    refined, _ = _gated_once(lake, bronze.filter(F.col("shard") == shard), "refresh", executed_at)
+    other = ~F.col("shard").eqNullSafe(F.lit(shard))
+    fresh = refined.filter(F.col("accepted")).select(*SILVER_COLUMNS, _stamp(executed_at))
+    kept = lake.read("silver", stamped=True).select(*SILVER_COLUMNS, REFINED_AT).filter(other)
+    silver_target = lake.new_version("silver")
+    kept.unionByName(fresh).write.mode("errorifexists").parquet(silver_target)
+    run = run_id or f"refresh-{executed_at.strftime('%Y%m%dT%H%M%S%f')}"
+    rejects = gate.rejected_rows(refined, rejected_at=F.lit(executed_at).cast("timestamp")).withColumn("run_id", F.lit(run))
+    dlq_target = lake.new_version("dead_letter")
+    lake.dead_letters().filter(other).unionByName(rejects).write.partitionBy("run_id").mode("errorifexists").parquet(dlq_target)
     lake.commit("dead_letter", dlq_target)
     return lake.commit("silver", silver_target)
 
@@ -395,31 +416,30 @@ def refresh_shard(lake: Lake, bronze: DataFrame, shard: str, run_id: str | None
 # Dead-letter replay ------------------------------------------------------------------------
 
 
+REPLAY = "dead-letter-replay"
+
+
 def replay_dead_letters(lake: Lake, min_length: int = 100) -> DataFrame:
     """Re-gate dead letters under a lower minimum length; move the rows that now pass to silver.
 
-    Passing rows are appended to current silver as a batch named after the dead-letter version they
-    come from, and the dead-letter table is rewritten into a new version without them; a replay
-    that stopped midway can be run again without loss or repeats. Returns the replayed rows.
+    Passing rows are appended to current silver, and the dead-letter table is rewritten into a new
+    version without them, which ends the replay. What an earlier replay that stopped before that
+    point left in silver goes first, wherever it lies by now. Returns the replayed rows.
     """
-    dlq = lake.dead_letters()
+    finished = lake.committed("dead_letter")
+    if stopped := [begun for begun, target in lake.attempts(REPLAY) if target not in finished]:
+        lake.delete("silver", F.col(REFINED_AT).isin(stopped))
+    dlq_target = lake.new_version("dead_letter")
+    begun = lake.begin(REPLAY, dlq_target)
     rules = default_rules(min_length=min_length)
-    regated = gate.evaluate(
-        dlq.withColumn("cleaned_length", F.char_length("cleaned_text")), rules
-    ).withColumn("_passes", gate.is_accepted())
-    regated = regated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        passing = regated.filter(F.col("_passes")).select(*SILVER_COLUMNS)
-        replay_path = lake.path("replayed", f"r-{_now().strftime('%Y%m%dT%H%M%S%f')}")
-        passing.write.mode("errorifexists").parquet(replay_path)
-        remaining = regated.filter(~F.col("_passes")).drop("cleaned_length", "verdict", "_passes")
-        dlq_target = lake.new_version("dead_letter")
-        remaining.write.partitionBy("run_id").mode("errorifexists").parquet(dlq_target)
-    finally:
-        regated.unpersist()
+    regated = gate.evaluate(lake.dead_letters().withColumn("cleaned_length", F.char_length("cleaned_text")), rules).withColumn("_passes", gate.is_accepted())
+    # Dead letters are never changed in place, so both reads see the same rows.
+    replay_path = lake.path("replayed", f"r-{begun.strftime('%Y%m%dT%H%M%S%f')}")
+    regated.filter(F.col("_passes")).select(*SILVER_COLUMNS).write.mode("errorifexists").parquet(replay_path)
     replayed = lake.spark.read.schema(SILVER_SCHEMA).parquet(replay_path)
-    version = zlib.crc32(lake.dead_letter_path.removeprefix(lake.root).encode())
-    lake.append("silver", replayed, batch=f"replay-{version:08x}")
+    lake.append("silver", replayed.withColumn(REFINED_AT, F.lit(begun).cast("timestamp")), batch=f"{REPLAY}/{begun.strftime('%Y%m%dT%H%M%S%f')}")
+    remaining = regated.filter(~F.col("_passes")).drop("cleaned_length", "verdict", "_passes")
+    remaining.write.partitionBy("run_id").mode("errorifexists").parquet(dlq_target)
     lake.commit("dead_letter", dlq_target)
     return replayed
 
@@ -467,3 +487,31 @@ def conform(df: DataFrame, declared: T.StructType = BRONZE_SCHEMA) -> Conformed:
     ).filter(F.size("failed_columns") > 0)
     return Conformed(typed.filter(ok).select(*names), quarantine, df.schema, declared)
 
+
+def conform_files(spark: SparkSession, path: str, declared: T.StructType = BRONZE_SCHEMA) -> Conformed:
+    """``conform`` for a folder whose files may store one column with different types.
+
+    Files are grouped by the types they store, and each group is cast by itself. Extra columns that
+    differ in type between groups become text.
+    """
+    try:
+        return conform(read_merged(spark, path), declared)
+    except Py4JJavaError as exc:
+        if "CANNOT_MERGE_SCHEMAS" not in str(exc):
+            raise
+    log.info("files under %s store a column with different types; they are read by schema", path)
+    files = [r["path"] for r in maintenance.list_data_files(spark, path).select("path").collect()]
+    with ThreadPoolExecutor(32) as pool:
+        schemas = list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+    groups: dict[str, list[str]] = {}
+    for file, schema in zip(files, schemas, strict=True):
+        groups.setdefault(schema.json(), []).append(file)
+    parts = [conform(spark.read.option("basePath", path).parquet(*group), declared) for group in groups.values()]
+    names = {f.name for f in declared.fields}
+    kinds: dict[str, set[str]] = {}
+    for f in (f for part in parts for f in part.rows.schema.fields if f.name not in names):
+        kinds.setdefault(f.name, set()).add(f.dataType.simpleString())
+    mixed = {name: F.col(name).cast("string") for name, types in kinds.items() if len(types) > 1}
+    rows = [part.rows.withColumns({k: v for k, v in mixed.items() if k in part.rows.columns}) for part in parts]
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return Conformed(reduce(union, rows), reduce(union, [part.quarantine for part in parts]), parts[0].inferred, declared)

@@ -10,16 +10,17 @@ shared folder (``spark.checkpoint.dir``) and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_refinery.functions.text import approx_tokens, url_domain
 from corpus_refinery.operators import audit, drift, gate, integrity, landing, maintenance, profiles, sampling, sketches
-from corpus_refinery.plans import jobs
+from corpus_refinery.plans import corrections, jobs
 from corpus_refinery.schema import AUDIT_SCHEMA, BRONZE_COLUMNS, DEAD_LETTER_COLUMNS, RULE_NAMES, SILVER_COLUMNS
 from corpus_refinery.session import ensure_session_settings, new_run_dir
-from corpus_refinery.sources.lake import Lake, is_folder, read_merged, source_table
+from corpus_refinery.sources.lake import Lake, is_folder, source_table
 from corpus_refinery.streaming import jobs as streams
 
 
@@ -77,7 +78,7 @@ def conform_bronze_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """web_docs read against the declared schema; rows failing a cast are quarantined apart."""
     lake = _lake(spark, "conform")
     ensure_session_settings(spark)
-    result = jobs.conform(read_merged(spark, f"{source_dir.rstrip('/')}/web_docs.parquet"))
+    result = jobs.conform_files(spark, f"{source_dir.rstrip('/')}/web_docs.parquet")
     result.quarantine.write.mode("errorifexists").parquet(lake.path("quarantine", "bronze_schema"))
     return result.rows
 
@@ -556,3 +557,59 @@ def token_budget_by_min_score(spark: SparkSession, source_dir: str) -> DataFrame
 def landing_log_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shards on which the landing log and bronze disagree."""
     return integrity.landing_mismatches(_landed(spark, source_dir), source_table(spark, source_dir, "landing_log"))
+
+
+# Corrections and releases --------------------------------------------------------------------------
+
+
+def quarantine_drifted_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver without the landing days whose mean score or mean text length is below its minimum."""
+    lake = _lake(spark, "release-days")
+    corrections.release_days(lake, _docs(spark, source_dir))
+    return lake.read("silver").select(*SILVER_COLUMNS)
+
+
+def silver_change_feed(spark: SparkSession, source_dir: str, since: dt.datetime = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Documents inserted or updated in silver since a consumer's last copy, in their current version."""
+    lake, _ = _refined_lake(spark, source_dir, "change-feed")
+    return corrections.change_feed(lake.read("silver"), since)
+
+
+def remove_host_from_lake(spark: SparkSession, source_dir: str, host: str = "www.studyhall.example.org") -> DataFrame:
+    """Per table: rows of one host that a removal takes out, and rows that remain."""
+    lake = _lake(spark, "remove-host")
+    lake.land(_landed(spark, source_dir))
+    jobs.refine(lake, lake.bronze())
+    return corrections.remove_host(lake, host)
+
+
+def close_resolved_dead_letters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dead letters that stay open because silver has no version of their document."""
+    lake, _ = _refined_lake(spark, source_dir, "close-letters")
+    corrections.close_resolved(lake)
+    return lake.dead_letters().select(*SILVER_COLUMNS)
+
+
+def failed_run_audit(spark: SparkSession, source_dir: str, min_quality: float = 5.1) -> DataFrame:
+    """Audit rows of a run that the drift check ends, as no corpus reaches its minimum score."""
+    lake = _lake(spark, "failed-run")
+    try:
+        jobs.medallion(lake, _landed(spark, source_dir), env_mode="PROD", minimums=drift.Minimums(avg_quality=min_quality))
+    except drift.DriftGateError:
+        pass  # the audit log tells
+    return spark.read.schema(AUDIT_SCHEMA).parquet(lake.audit_path)
+
+
+def medallion_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every table after two runs, the second of which a scheduler has retried."""
+    lake = _lake(spark, "rerun")
+    for run_id in ("run-1", "run-2", "run-2"):
+        jobs.medallion(lake, _landed(spark, source_dir), env_mode="PROD", run_id=run_id)
+    tables = {"bronze": lake.bronze(), "silver": lake.read("silver"), "dead_letter": lake.dead_letters(), "gold": lake.read("gold")}
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
+    return reduce(DataFrame.unionAll, counts)
+
+
+def drift_shard_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per shard: silver's means with and without it, to find the shards behind a failed drift check."""
+    return drift.shard_impact(_silver(spark, source_dir))

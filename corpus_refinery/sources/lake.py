@@ -17,7 +17,7 @@ import uuid
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +25,13 @@ from corpus_refinery.schema import AUDIT_SCHEMA, BRONZE_COLUMNS, BRONZE_SCHEMA,
 
 log = logging.getLogger(__name__)
 
+# Tables stored in one folder for each value of a column.
+PARTITIONED = {"bronze": "shard", "dead_letter": "run_id"}
 # What the gate found on each row; stored with silver's files, and no part of the table.
 GATE_RECORD = ("verdict", "failed_rules")
+# When the job that refined a row from bronze began; kept by every rewrite, and no part of the table either.
+REFINED_AT = "refined_at"
+ATTEMPT_SCHEMA = "job string, begun_at timestamp, target string"
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -126,9 +131,7 @@ class Lake:
             if fs.exists(folder):
                 names = [status.getPath().getName() for status in fs.listStatus(folder)]
                 if names:
-                    stored = unquote(max(names).split("~", 2)[2])
-                    absolute = stored.startswith("/") or ":" in stored
-                    self.current[table] = stored if absolute else self.path(stored)
+                    self.current[table] = self._absolute(max(names))
         if table in self.current:
             return self.current[table]
         raise KeyError(f"table {table!r} has no committed version in this lake")
@@ -140,14 +143,66 @@ class Lake:
         except KeyError:
             return False
 
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, table: str, schema: T.StructType | None = None, stamped: bool = False) -> DataFrame:
         """The current version of a whole-replaced table; KeyError if it was never committed.
 
         Files in subfolders, which hold appended batches, belong to the table like those beside them.
+        ``stamped`` adds ``refined_at``, NULL for rows stored without it.
         """
         reader = self.spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
         df = (reader.schema(schema) if schema is not None else reader).parquet(self.location(table))
-        return df.drop(*GATE_RECORD)
+        if not stamped:
+            return df.drop(*GATE_RECORD, REFINED_AT)
+        fields = [f for f in df.schema.fields if f.name not in (*GATE_RECORD, REFINED_AT)]
+        return reader.schema(T.StructType([*fields, T.StructField(REFINED_AT, T.TimestampType())])).parquet(self.location(table))
+
+    def delete(self, table: str, gone: Column) -> int:
+        """Rewrite silver, the dead-letter table or bronze without the rows for which ``gone`` is true.
+
+        Returns how many there were; without any, nothing is written. Readers keep the old version
+        until the new one is complete. Old versions stay on disk for the lake's own retention.
+        """
+        gone = F.coalesce(gone, F.lit(False))
+        if table == "silver":
+            rows = self.read("silver", stamped=True)
+        elif table == "dead_letter":
+            rows = self.dead_letters()
+        else:
+            rows = self.bronze(all_columns=True)
+        removed = rows.filter(gone).count()
+        if removed:
+            target = self.new_version(table)
+            writer = rows.filter(~gone).write.mode("errorifexists")
+            (writer if table == "silver" else writer.partitionBy(PARTITIONED[table])).parquet(target)
+            self.commit(table, target)
+        return removed
+
+    # Jobs that can be retried ------------------------------------------------------------------
+
+    def attempts(self, job: str) -> list[tuple[dt.datetime, str]]:
+        """Start and target of every attempt at ``job``, earliest first."""
+        path = self.path("_state", "attempts")
+        if not path_exists(self.spark, path):
+            return []
+        stored = self.spark.read.schema(ATTEMPT_SCHEMA).parquet(path).filter(F.col("job") == job)
+        return [(r["begun_at"], r["target"]) for r in stored.orderBy("begun_at").collect()]
+
+    def begin(self, job: str, target: str = "") -> dt.datetime:
+        """Record an attempt at ``job`` before it writes anything, so that a retry can tell its rows."""
+        now = dt.datetime.now(dt.timezone.utc)
+        row = self.spark.range(1, numPartitions=1).select(F.lit(job).alias("job"), F.lit(now).alias("begun_at"), F.lit(target).alias("target"))
+        row.write.mode("append").parquet(self.path("_state", "attempts"))
+        return now
+
+    def committed(self, table: str) -> set[str]:
+        """Every location that was ever made the table's current version."""
+        fs, folder = hadoop_path(self.spark, f"{self.versions_path}/{table}")
+        names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+        return {self._absolute(name) for name in names}
+
+    def _absolute(self, marker: str) -> str:
+        stored = unquote(marker.split("~", 2)[2])
+        return stored if stored.startswith("/") or ":" in stored else self.path(stored)
 
     # Bronze -----------------------------------------------------------------------------------
 
@@ -175,9 +230,16 @@ class Lake:
         )
         return rows.schema
 
-    def bronze(self) -> DataFrame:
-        """Bronze read back with the declared types, columns in declared order."""
-        return in_bronze_order(read_table(self.spark, self.bronze_path, BRONZE_SCHEMA))
+    def bronze(self, all_columns: bool = False) -> DataFrame:
+        """Bronze read back with the declared types, columns in declared order.
+
+        ``all_columns`` keeps the columns that landed beyond the declared ones.
+        """
+        schema = BRONZE_SCHEMA
+        if all_columns:
+            stored = read_merged(self.spark, self.bronze_path).schema
+            schema = T.StructType([*schema.fields, *[f for f in stored.fields if f.name not in BRONZE_COLUMNS]])
+        return in_bronze_order(read_table(self.spark, self.bronze_path, schema))
 
     # Silver and gold --------------------------------------------------------------------------
 

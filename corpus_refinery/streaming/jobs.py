@@ -53,10 +53,10 @@ def _stored_schema(df: DataFrame) -> T.StructType:
 
 
 def _stored(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
-    """What a sink stored under ``path``; empty, with ``schema``, if no batch ever arrived."""
-    if schema is not None and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    """What a sink stored under ``path``; empty, with ``schema``, if no batch ever left a row."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:

@@ -15,7 +15,7 @@ QUERIES = sorted(
     for name, fn in inspect.getmembers(lake_queries, inspect.isfunction)
     if fn.__module__ == lake_queries.__name__ and not name.startswith("_")
 )
-GATED = {"drift_gate_check", "medallion_end_to_end"}
+GATED = {"drift_gate_check", "medallion_end_to_end", "medallion_rerun"}
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def test_query_on_empty_tables(spark, empty_dir, name):
             query(spark, empty_dir).collect()
         return
     rows = query(spark, empty_dir).collect()
-    if name in {"bronze_column_profile", "rejection_rule_breakdown", "threshold_sweep", "corpus_profile", "approx_distinct_domains", "approx_length_quantiles", "publish_gold_table", "silver_run_audit", "token_budget_by_min_score"}:
+    if name in {"bronze_column_profile", "rejection_rule_breakdown", "threshold_sweep", "corpus_profile", "approx_distinct_domains", "approx_length_quantiles", "publish_gold_table", "silver_run_audit", "token_budget_by_min_score", "failed_run_audit", "remove_host_from_lake"}:
         assert rows  # fixed-shape reports still have their rows
     elif name not in {"dump_profile"}:
         assert rows == []
