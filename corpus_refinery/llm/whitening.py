@@ -24,6 +24,9 @@ from corpus_refinery.llm.batches import staged
 TOLERANCE = 1e-13
 MAX_ROUNDS = 60
 MAX_DEGREE = 24
+SUM_TASKS = 8
+# Directions searched for each wanted one: more of them make a pass dearer and passes fewer.
+WIDTH = 3
 
 
 def fixed_point(vector: Column | str, scale: float = 64, offset: int = 1_000_000) -> Column:
@@ -60,18 +63,24 @@ def matrix(column: pa.ListArray) -> np.ndarray:
 def products(vectors: DataFrame, n: int, sums: np.ndarray, block: np.ndarray) -> np.ndarray:
     """The covariance matrix times ``block``, in one pass over ``vectors.x``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(block.shape)
         for batch in batches:
             if batch.num_rows:
                 c = (n * matrix(batch["x"]) - sums) / n
                 total += c.T @ (c @ block)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "value"])
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(block.size)
+        for batch in batches:
+            for part in batch["total"]:
+                total += np.frombuffer(part.as_buffer())
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
-    cells = vectors.select("x").mapInArrow(run, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
-    out = np.zeros(block.size)
-    out[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return out.reshape(block.shape) / n
+    # Each task makes one row; a few tasks add them up, so the driver gets a few rows however many there were.
+    parts = vectors.select("x").mapInArrow(multiply, "total binary").repartition(SUM_TASKS).mapInArrow(add, "total binary").collect()
+    return sum(np.frombuffer(x["total"]) for x in parts).reshape(block.shape) / n
 
 
 def chebyshev_filter(times: Callable[[np.ndarray], np.ndarray], block: np.ndarray, cut: float, top: float, degree: int) -> np.ndarray:
@@ -93,7 +102,7 @@ def leading_eigenvectors(times: Callable[[np.ndarray], np.ndarray], size: int, w
     ``times`` multiplies a positive semidefinite matrix with a block. Directions without variance
     are left out. Raises ArithmeticError when the residuals stay above the tolerance.
     """
-    width = min(size, 2 * wanted)
+    width = min(size, WIDTH * wanted)
     block = np.linalg.qr(np.random.default_rng(1).standard_normal((size, width)))[0]
     best = np.inf
     for _ in range(MAX_ROUNDS):
