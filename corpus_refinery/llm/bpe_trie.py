@@ -28,8 +28,9 @@ CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 # Kinds of characters; STOP stands between texts and around special tokens.
 LETTER, NUMBER, SPACE, SIGN, STOP, UNKNOWN = range(6)
 END, SPECIAL = 0x110000, 0x110001
-MAX_WORDS = 400_000
-MAX_PAIRS = 2_000_000
+# Bounds of what a worker process keeps, about 50 MB each.
+MAX_WORDS = 250_000
+MAX_PAIRS = 500_000
 
 
 def byte_letters() -> dict[str, int]:

@@ -105,19 +105,19 @@ def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents with a byte-level vocabulary, decode them, and give the digests of ids and texts."""
     definition = Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
     encoded = bpe_trie.encode(table(spark, folder, "documents").select("doc_id", "text"), definition)
-    decoded = bpe_trie.decode(encoded, definition)
+    shared = spark.sparkContext.broadcast(definition)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decimals: list[bytes] = []
+        tokens = bpe_trie.token_bytes(shared.value)
+        decimals = [b"%d," % k for k in range(len(tokens))]
         for batch in batches:
-            found = []
-            for ids in (np.frombuffer(x, "<u4") for x in batch["ids"].to_pylist()):
-                decimals += [b"%d," % k for k in range(len(decimals), int(ids.max(initial=0)) + 1)]
+            found, texts = [], []
+            for ids in (np.frombuffer(x.as_buffer(), "<u4") for x in batch["ids"]):
                 found.append(hashlib.sha256(b"".join(map(decimals.__getitem__, ids.tolist()))[:-1]).hexdigest())
-            texts = [hashlib.sha256(x.encode()).hexdigest() for x in batch["decoded"].to_pylist()]
+                texts.append(hashlib.sha256(bpe_trie.decode_ids(ids, tokens).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_tokens"], pa.array(found, pa.string()), pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
