@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,7 +39,8 @@ def url_host(url: Column | str) -> Column:
     One site's pages share it however their URLs are spelled. NULL for a NULL URL.
     """
     address = F.regexp_replace(F.trim(_col(url)), r"^[A-Za-z]+://", "")
-    return F.lower(F.regexp_replace(F.regexp_replace(address, r"(?s)[/?#].*$", ""), r"(?s)^.*@|:[0-9]*$", ""))
+    host = F.regexp_replace(F.regexp_replace(address, r"(?s)[/?#].*$", ""), r"(?s)^.*@|:[0-9]+\z", "")
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def approx_tokens(cleaned: Column | str) -> Column:

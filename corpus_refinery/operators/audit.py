@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_refinery.functions.timeparse import parse_audit_time, utc_date
@@ -52,3 +52,20 @@ def latest_runs(audit: DataFrame) -> DataFrame:
         F.col("_l.records_processed_clean").alias("records_processed_clean"),
         F.col("_l.records_rejected_dlq").alias("records_rejected_dlq"),
     )
+
+
+def outages(audit: DataFrame) -> DataFrame:
+    """Each unbroken series of failed runs of a job in one mode, with its length and recovery.
+
+    Runs with an unreadable time are left out and exact repeats count once. All failures with the
+    same next success form one series; of runs at the same time the failed ones come first.
+    """
+    at, failed = F.col("executed_at"), F.col("status") == "FAILED"
+    runs, _ = conform_audit_log(audit)
+    # Read backwards, the earliest success so far is the next one.
+    backwards = Window.partitionBy("job_name", "env_mode").orderBy(at.desc(), failed).rowsBetween(Window.unboundedPreceding, 0)
+    with_next = runs.select("job_name", "env_mode", "status", at, F.min(F.when(~failed, at)).over(backwards).alias("recovered_at"))
+    series = with_next.filter(failed).groupBy("job_name", "env_mode", "recovered_at").agg(
+        F.min(at).alias("failed_since"), F.max(at).alias("last_failed_at"), F.count(F.lit(1)).alias("failed_runs")
+    )
+    return series.select("job_name", "env_mode", "failed_since", "last_failed_at", "failed_runs", "recovered_at")

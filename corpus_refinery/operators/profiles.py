@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpus_refinery.functions.text import approx_tokens, url_domain
+from corpus_refinery.functions.text import approx_tokens, url_domain, url_host
 from corpus_refinery.functions.timeparse import utc_date
 from corpus_refinery.schema import SCORE_MAX, SCORE_MIN
 
@@ -267,3 +267,16 @@ def token_budget(silver: DataFrame) -> DataFrame:
     every = silver.sparkSession.range(6).select(F.col("id").cast("int").alias("min_score"))
     sums = every.join(levels, "min_score", "left").groupBy("min_score")
     return sums.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for c, name in (("n", "documents"), ("a", "approx_tokens"), ("s", "source_tokens"))])
+
+
+def split_domains(silver: DataFrame) -> DataFrame:
+    """Hosts whose pages the domain profile spreads over several spellings, and so undercounts.
+
+    Per host: its documents, the number of domains they are counted under (no domain is one too) and
+    the documents of the largest.
+    """
+    spelled = silver.groupBy(url_host("url").alias("host"), url_domain("url").alias("domain")).agg(F.count(F.lit(1)).alias("n"))
+    hosts = spelled.filter(F.col("host") != "").groupBy("host").agg(
+        F.sum("n").alias("documents"), F.count(F.lit(1)).alias("domains"), F.max("n").alias("largest_domain_documents")
+    )
+    return hosts.filter(F.col("domains") > 1)

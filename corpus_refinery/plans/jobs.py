@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpus_refinery.functions.rules import Rule, default_rules
+from corpus_refinery.functions.rules import Rule, default_rules, verdict
 from corpus_refinery.operators import drift, gate, landing, maintenance, profiles
 from corpus_refinery.operators.sampling import capped_batch
-from corpus_refinery.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, TARGET_FILE_BYTES
+from corpus_refinery.schema import BRONZE_SCHEMA, SCORE_MAX, SCORE_MIN, SILVER_COLUMNS, TARGET_FILE_BYTES
 from corpus_refinery.sources.lake import GATE_RECORD, REFINED_AT, Lake, in_bronze_order, path_exists, read_merged
 
 log = logging.getLogger(__name__)
@@ -416,32 +416,50 @@ def refresh_shard(lake: Lake, bronze: DataFrame, shard: str, run_id: str | None
 # Dead-letter replay ------------------------------------------------------------------------
 
 
-REPLAY = "dead-letter-replay"
+RETURN_LETTERS = "return-dead-letters"
 
 
-def replay_dead_letters(lake: Lake, min_length: int = 100) -> DataFrame:
-    """Re-gate dead letters under a lower minimum length; move the rows that now pass to silver.
+def return_letters(lake: Lake, passes: Column, mended: dict[str, Column] | None = None) -> DataFrame:
+    """Move the dead letters for which ``passes`` is true to silver, with the ``mended`` columns.
 
-    Passing rows are appended to current silver, and the dead-letter table is rewritten into a new
-    version without them, which ends the replay. What an earlier replay that stopped before that
-    point left in silver goes first, wherever it lies by now. Returns the replayed rows.
+    They are appended to current silver, and the dead-letter table is rewritten into a new version
+    without them, which ends the move. What an earlier move that stopped before that point left in
+    silver goes first, wherever it lies by now. Returns the moved rows with silver's columns and any
+    column that ``mended`` adds.
     """
     finished = lake.committed("dead_letter")
-    if stopped := [begun for begun, target in lake.attempts(REPLAY) if target not in finished]:
+    if stopped := [begun for begun, target in lake.attempts(RETURN_LETTERS) if target not in finished]:
         lake.delete("silver", F.col(REFINED_AT).isin(stopped))
     dlq_target = lake.new_version("dead_letter")
-    begun = lake.begin(REPLAY, dlq_target)
-    rules = default_rules(min_length=min_length)
-    regated = gate.evaluate(lake.dead_letters().withColumn("cleaned_length", F.char_length("cleaned_text")), rules).withColumn("_passes", gate.is_accepted())
+    begun = lake.begin(RETURN_LETTERS, dlq_target)
+    name = begun.strftime("%Y%m%dT%H%M%S%f")
     # Dead letters are never changed in place, so both reads see the same rows.
-    replay_path = lake.path("replayed", f"r-{begun.strftime('%Y%m%dT%H%M%S%f')}")
-    regated.filter(F.col("_passes")).select(*SILVER_COLUMNS).write.mode("errorifexists").parquet(replay_path)
-    replayed = lake.spark.read.schema(SILVER_SCHEMA).parquet(replay_path)
-    lake.append("silver", replayed.withColumn(REFINED_AT, F.lit(begun).cast("timestamp")), batch=f"{REPLAY}/{begun.strftime('%Y%m%dT%H%M%S%f')}")
-    remaining = regated.filter(~F.col("_passes")).drop("cleaned_length", "verdict", "_passes")
-    remaining.write.partitionBy("run_id").mode("errorifexists").parquet(dlq_target)
+    letters, passes = lake.dead_letters(), F.coalesce(passes, F.lit(False))
+    added = [c for c in mended or {} if c not in SILVER_COLUMNS]
+    moved_path = lake.path("returned", name)
+    letters.filter(passes).withColumns(mended or {}).select(*SILVER_COLUMNS, *added).write.mode("errorifexists").parquet(moved_path)
+    moved = lake.spark.read.parquet(moved_path)
+    lake.append("silver", moved.select(*SILVER_COLUMNS, F.lit(begun).cast("timestamp").alias(REFINED_AT)), batch=f"{RETURN_LETTERS}/{name}")
+    letters.filter(~passes).write.partitionBy("run_id").mode("errorifexists").parquet(dlq_target)
     lake.commit("dead_letter", dlq_target)
-    return replayed
+    return moved
+
+
+def replay_dead_letters(lake: Lake, min_length: int = 100) -> DataFrame:
+    """Re-gate dead letters under a lower minimum length; move the rows that now pass to silver and return them."""
+    return return_letters(lake, verdict(default_rules(min_length=min_length, length_col=None)))
+
+
+def repair_scores(lake: Lake) -> DataFrame:
+    """Move dead letters that only lack a valid integer score to silver, with one derived anew.
+
+    The real-valued score is clamped to the valid range and rounded, halves up. Returns the repaired
+    rows with ``old_int_score``; rows without a real-valued score stay dead letters.
+    """
+    score = F.col("score")
+    repairable = (F.col("failed_rules") == F.array(F.lit("score_range"))) & score.isNotNull() & ~F.isnan(score)
+    derived = F.floor(F.greatest(F.least(score, F.lit(float(SCORE_MAX))), F.lit(float(SCORE_MIN))) + 0.5)
+    return return_letters(lake, repairable, {"int_score": derived.cast("long"), "old_int_score": F.col("int_score")})
 
 
 # Schema conformance ------------------------------------------------------------------------

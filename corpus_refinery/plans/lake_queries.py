@@ -613,3 +613,19 @@ def medallion_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
 def drift_shard_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per shard: silver's means with and without it, to find the shards behind a failed drift check."""
     return drift.shard_impact(_silver(spark, source_dir))
+
+
+def dead_letter_score_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents rejected only for their integer score, recovered with one derived from the real-valued score."""
+    lake, _ = _refined_lake(spark, source_dir, "score-repair")
+    return jobs.repair_scores(lake)
+
+
+def split_gold_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sites whose pages gold counts under several spellings of their domain."""
+    return profiles.split_domains(_silver(spark, source_dir))
+
+
+def job_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per job and mode: each unbroken series of failed runs, and when it ended."""
+    return audit.outages(source_table(spark, source_dir, "run_audit"))

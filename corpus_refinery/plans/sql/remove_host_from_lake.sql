@@ -6,7 +6,7 @@ WITH gated AS (
 silver AS (SELECT * FROM gated WHERE accepted),
 marked AS (
   SELECT accepted, coalesce(lower(regexp_replace(regexp_replace(regexp_replace(
-    regexp_replace(trim(url, ' '), '^[A-Za-z]+://', ''), '[/?#].*$', '', 's'), '^.*@', '', 's'), ':[0-9]*$', '')) = 'www.studyhall.example.org', false) AS gone
+    regexp_replace(trim(url, ' '), '^[A-Za-z]+://', ''), '[/?#].*$', '', 's'), '^.*@', '', 's'), ':[0-9]+$', '')) = 'www.studyhall.example.org', false) AS gone
   FROM gated
 ),
 tables AS (

@@ -17,6 +17,7 @@ import uuid
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -237,8 +238,13 @@ class Lake:
         """
         schema = BRONZE_SCHEMA
         if all_columns:
-            stored = read_merged(self.spark, self.bronze_path).schema
-            schema = T.StructType([*schema.fields, *[f for f in stored.fields if f.name not in BRONZE_COLUMNS]])
+            try:
+                stored = read_merged(self.spark, self.bronze_path).schema.fields
+            except AnalysisException as exc:
+                if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                stored = []  # no row has landed
+            schema = T.StructType([*schema.fields, *[f for f in stored if f.name not in BRONZE_COLUMNS]])
         return in_bronze_order(read_table(self.spark, self.bronze_path, schema))
 
     # Silver and gold --------------------------------------------------------------------------

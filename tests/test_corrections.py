@@ -108,7 +108,7 @@ def test_removed_hosts_stay_removed(spark, scratch):
 
 
 def test_hosts_of_odd_urls(spark):
-    urls = {"HTTPS://A.b:8080/x?y": "a.b", "a.b/c@d": "a.b", "ftp://me@x@h.i": "h.i", "": "", "//x": "", "file:///x": "", "  k.l  ": "k.l", "http://h:": "h", "h\n?x\ny": "h\n"}
+    urls = {"HTTPS://A.b:8080/x?y": "a.b", "a.b/c@d": "a.b", "ftp://me@x@h.i": "h.i", "": "", "//x": "", "file:///x": "", "  k.l  ": "k.l", "http://h:": "h:", "h\n?x\ny": "h\n"}
     rows = spark.createDataFrame([(u,) for u in [*urls, None]], "url string")
     assert [r[0] for r in rows.select(url_host("url")).collect()] == [*urls.values(), None]
 
@@ -121,6 +121,17 @@ def test_resolved_dead_letters_are_closed_once(spark, scratch):
     assert ids(lake.dead_letters()) == ["A", None, "b"] and ids(lake.read("silver")) == ["a"]
 
 
+def test_scores_are_repaired_once(spark, scratch):
+    scores = {"up": (2.5, None), "high": (9.0, 7), "low": (-1.0, -1), "nan": (float("nan"), None), "none": (None, 6), "fine": (1.0, 1)}
+    rows = [doc(id=k, score=s, int_score=i) for k, (s, i) in scores.items()] + [doc(id="short", text="x", int_score=None)]
+    lake = Lake(spark, scratch)
+    jobs.refine(lake, bronze(spark, rows))
+    found = {r["id"]: (r["int_score"], r["old_int_score"]) for r in jobs.repair_scores(lake).collect()}
+    assert found == {"up": (3, None), "high": (5, 7), "low": (0, -1)}
+    assert ids(lake.read("silver")) == ["fine", "high", "low", "up"] and ids(lake.dead_letters()) == ["nan", "none", "short"]
+    assert jobs.repair_scores(lake).count() == 0 and lake.read("silver").count() == 4
+
+
 def test_every_stage_of_a_failed_run_is_audited(spark, sf0001, scratch):
     rows = {r["job_name"]: r for r in lake_queries.failed_run_audit(spark, sf0001).collect()}
     assert {k: r["status"] for k, r in rows.items()} == {**dict.fromkeys(STAGES[:3], "SUCCESS"), "drift_check": "FAILED"}
