@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from corpus_refinery.llm.batches import text_slices
 
 PASSAGE = re.compile(rb"(?:\S++[^\S\n]*+){1,4}\n*+|\s++")
-FINGERPRINT_CELLS = 12
+FINGERPRINT_CELLS = 24
 LEAST_CELLS = 24
 
 
@@ -111,9 +111,20 @@ def differences(old: tuple[np.ndarray, np.ndarray], new: tuple[np.ndarray, np.nd
 
 
 def fingerprints(digests: tuple[np.ndarray, np.ndarray], n: int) -> list[str]:
-    """The smallest sketch of each text, as base64 text; equal texts have equal ones."""
-    table = sketch(*digests, np.full(n, FINGERPRINT_CELLS // 3))
-    return [base64.b64encode(x).decode() for x in table[1].reshape(n, -1)]
+    """A sketch of ``FINGERPRINT_CELLS`` cells of each text, as base64 text; equal texts have equal ones."""
+    table = sketch(*digests, np.full(n, FINGERPRINT_CELLS // 3)).reshape(3, n, FINGERPRINT_CELLS)
+    return [base64.b64encode(table[:, k].astype("<u8").tobytes()).decode() for k in range(n)]
+
+
+def compare_fingerprints(old: str, new: str) -> tuple[list[int], list[int]] | None:
+    """Digests of the passages that only the old and only the new text has, from stored fingerprints alone.
+
+    None when they differ in more passages than fingerprints can tell (up to about
+    ``FINGERPRINT_CELLS`` / 2 are safe); then the texts themselves have to be compared.
+    """
+    tables = [np.frombuffer(base64.b64decode(x), "<u8").reshape(3, -1).astype(np.uint64) for x in (old, new)]
+    digests, _, sign, complete = peel(tables[0] - tables[1], np.array([FINGERPRINT_CELLS // 3]))
+    return tuple(np.sort(digests[sign == k].view(np.int64)).tolist() for k in (1, -1)) if complete[0] else None
 
 
 def compare_versions(docs: DataFrame, versions: Sequence[str], doc_id: str = "doc_id", text: str = "text", digests: bool = True) -> DataFrame:

@@ -117,3 +117,13 @@ def test_sketches_recover_the_differing_passages(spark):
         assert math.isclose(r["other_likeness"], 2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0, abs_tol=1e-12)
         assert (r["fingerprint"] == r["other_fingerprint"]) == ((old or "") == (new or ""))
     assert text_sketch.compare_versions(df.where("false"), ["other"]).count() == 0
+
+
+def test_stored_fingerprints_tell_small_differences(spark):
+    words = [f"word{k}" for k in range(4000)]
+    changed = [*words[:8], "other", *words[9:-4]]
+    rows = [(1, " ".join(words), " ".join(changed)), (2, "", ""), (3, " ".join(words), " ".join(words[::-1]))]
+    found = {r["doc_id"]: r for r in text_sketch.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, other string"), ["other"]).collect()}
+    differ = {k: text_sketch.compare_fingerprints(r["fingerprint"], r["other_fingerprint"]) for k, r in found.items()}
+    assert differ[1] == (sorted(found[1]["other_removed"]), sorted(found[1]["other_added"])) and len(differ[1][0]) == 3
+    assert differ[2] == ([], []) and differ[3] is None
