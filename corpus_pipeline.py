@@ -37,8 +37,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return simhash.keep_one_per_group(numbered(docs), doc_id=ROW).select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, or one without an id if none has any."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, doc_id=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
