@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from corpus_refinery.functions.text import approx_tokens, url_domain
 from corpus_refinery.operators import audit, drift, gate, integrity, landing, maintenance, profiles, sampling, sketches
-from corpus_refinery.plans import corrections, jobs
+from corpus_refinery.plans import corrections, jobs, releases
 from corpus_refinery.schema import AUDIT_SCHEMA, BRONZE_COLUMNS, DEAD_LETTER_COLUMNS, RULE_NAMES, SILVER_COLUMNS
 from corpus_refinery.session import ensure_session_settings, new_run_dir
 from corpus_refinery.sources.lake import Lake, is_folder, source_table
@@ -629,3 +629,24 @@ def split_gold_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 def job_outages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per job and mode: each unbroken series of failed runs, and when it ended."""
     return audit.outages(source_table(spark, source_dir, "run_audit"))
+
+
+# Past states of silver -------------------------------------------------------------------------------
+
+
+def corpus_release(spark: SparkSession, source_dir: str, name: str = "release-1") -> DataFrame:
+    """Manifest of a named release of silver: per shard its documents, tokens and check sum."""
+    lake, _ = _refined_lake(spark, source_dir, "release")
+    return releases.freeze_release(lake, name)
+
+
+def silver_version_history(spark: SparkSession, source_dir: str, since: dt.datetime = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Every accepted version of each document with the time at which a later one replaced it.
+
+    The history is built in two steps: the rows landed since a date first, then all older ones, as late rows.
+    """
+    lake, docs = _lake(spark, "history"), _docs(spark, source_dir)
+    recent = F.coalesce(F.col("landed_at") >= F.lit(since).cast("timestamp"), F.lit(False))
+    for rows in (docs.filter(recent), docs.filter(~recent)):
+        releases.extend_history(lake, rows)
+    return releases.version_history(lake)
