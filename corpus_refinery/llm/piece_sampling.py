@@ -4,7 +4,8 @@ A text's lattice has an arc for every piece that matches at a position. A segmen
 proportion to the product of its pieces' weights: a forward pass sums the weights of all paths to
 each position, and a backward pass draws pieces from the end by those sums. No piece of the
 supported models joins Latin letters with other signs or goes on after white space, so the lattice falls
-apart into short segments, whose sums are worked out once for each distinct one and then kept.
+apart into short segments, whose sums are worked out once for each distinct one and then kept. Long
+segments, as in writing without spaces, are cut again at each character that no piece crosses.
 
 The random numbers come from a hash of the row's key, the seed, the segment's place in the text
 and the step, so a row gets the same pieces wherever and whenever it is encoded.
@@ -34,6 +35,7 @@ SPACE = "▁"
 SLICE_BYTES = 2 << 20
 LATTICE_BYTES = 1 << 17
 MAX_ARCS = 12_000_000
+LONG_SEGMENT = 64
 
 
 def segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,6 +96,32 @@ class PieceModel:
         found[maybe] = np.where(self.keys[place] == hashes[maybe], self.key_ids[place], 0)
         return found
 
+    def split_long(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The segments' starts, and more inside segments over LONG_SEGMENT bytes: each character's start that no piece crosses.
+
+        All paths meet there, so both sides can be drawn by themselves. In writing without spaces,
+        nearly every character is such a place.
+        """
+        sizes = np.diff(np.append(starts, data.size))
+        long = sizes > LONG_SEGMENT
+        if not long.any():
+            return starts
+        # The long segments end to end, each after a sign that no piece has.
+        sizes = sizes[long] + 1
+        firsts = np.cumsum(sizes) - sizes
+        source = np.arange(sizes.sum()) + np.repeat(starts[long] - 1 - firsts, sizes)
+        signs = data[source]
+        signs[firsts] = 0xFF
+        sums = np.append(np.uint64(0), np.cumsum(SIGNS[signs] * _powers(STEP, signs.size)))
+        shrink = _powers(pow(STEP, -1, 2**64), signs.size)
+        crossing = np.zeros(signs.size + 1, np.int32)
+        for n in self.lengths[(self.lengths > 1) & (self.lengths < signs.size)].tolist():
+            heads = np.flatnonzero(self.find((sums[n:] - sums[:-n]) * shrink[: 1 - n]))
+            crossing[heads + 1] += 1
+            crossing[heads + n] -= 1
+        free = (np.cumsum(crossing[:-1]) == 0) & (signs & 0xC0 != 0x80) & (signs != 0xFF)
+        return np.union1d(starts, source[free])
+
 
 # An odd number, so that it has an inverse among 64-bit numbers, and one random number a byte.
 STEP = 0x9E3779B97F4A7C15
@@ -196,6 +224,8 @@ def sample(model: PieceModel, texts: list[bytes], keys: np.ndarray, seed: int) -
     data, starts, sizes = segments(texts)
     if not starts.size:
         return np.zeros(0, np.int32), sizes
+    starts = model.split_long(data, starts)
+    sizes = np.diff(np.searchsorted(starts, np.cumsum([0, *map(len, texts)])))
     if model.lattices.limits.size > MAX_ARCS:
         model.lattices = Lattices()
     lattices = model.lattices

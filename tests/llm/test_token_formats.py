@@ -97,6 +97,25 @@ def test_segmentations_are_drawn_by_weight():
     assert set(drawn) <= set(exact)
 
 
+def test_long_segments_are_cut_where_no_piece_crosses(monkeypatch):
+    monkeypatch.setattr(piece_sampling, "LONG_SEGMENT", 8)
+    model = piece_sampling.PieceModel(tokenizer_file("piece_bpe_32k.model"))
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("日本語のは。на стоthe==😀", k=rng.randrange(60))).encode() for _ in range(200)]
+    data, starts, _ = piece_sampling.segments(texts)
+    expected = set(starts.tolist())
+    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), data.size], strict=True):
+        span = data[a:b].tobytes()
+        crossed = {k for i in range(len(span)) for j in range(i + 2, len(span) + 1) if span[i:j] in model.ids for k in range(i + 1, j)}
+        if len(span) > 8:
+            expected |= {a + k for k in range(len(span)) if k not in crossed and span[k] & 0xC0 != 0x80}
+    assert set(model.split_long(data, starts).tolist()) == expected
+    found, sizes = piece_sampling.sample(model, texts, np.arange(200), 0)
+    assert [b"".join(model.text[i] for i in x) for x in np.split(found, np.cumsum(sizes)[:-1])] == texts
+    alone, _ = piece_sampling.sample(model, texts[7:8], np.array([7]), 0)
+    assert alone.tolist() == found[sizes[:7].sum() : sizes[:8].sum()].tolist()  # neighbours change nothing
+
+
 def slow_digests(text: str) -> set[int]:
     return set(text_sketch.passage_digests([text.encode()])[0].view(np.int64).tolist())
 
