@@ -22,6 +22,8 @@ from corpus_refinery.session import new_run_dir
 MASK = "[SECRET]"
 MAX_LABELLED = 20_000
 CONTEXT = 80
+# Characters after which a text is cut at the next white space. At least CONTEXT.
+BLOCK = 4096
 
 # Words that mark the text before a secret.
 NAMES = "token|secret|password|passwd|pwd|credential|api[_-]?key|access[_-]?key|private[_-]?key|auth"
@@ -55,13 +57,39 @@ DICTIONARY = (
 FEATURES = ("length", "changes", "digits", "coverage", "sample_path", "named", "assigned", "quoted", "word_before", "word_after")
 
 
+def _text_blocks(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by its blocks, so that work on long texts grows with their length only.
+
+    Candidates hold no white space, so none is cut. Each block keeps CONTEXT characters of its
+    neighbours: ``lead`` of them come first, ``body`` is the length of its own part, and ``offset``
+    counts the characters of the text before that part.
+    """
+    text = F.col("text")
+    cut = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK}}}\S*"), F.lit(0))
+    cut = rows.withColumn("blocks", F.when(F.length(text) <= BLOCK, F.array(text)).otherwise(cut)).drop("text")
+    offsets = F.aggregate(
+        "blocks",
+        F.struct(F.lit(0).alias("next"), F.array().cast("array<int>").alias("all")),
+        lambda done, x: F.struct((done["next"] + F.length(x)).alias("next"), F.concat(done["all"], F.array(done["next"])).alias("all")),
+        lambda done: done["all"],
+    )
+
+    def with_neighbours(block: Column, i: Column) -> Column:
+        before = F.coalesce(F.right(F.get("blocks", i - 1), F.lit(CONTEXT)), F.lit(""))
+        after = F.coalesce(F.left(F.get("blocks", i + 1), F.lit(CONTEXT)), F.lit(""))
+        return F.struct(F.concat(before, block, after).alias("text"), F.length(before).alias("lead"), F.length(block).alias("body"))
+
+    placed = F.zip_with(F.transform("blocks", with_neighbours), offsets, lambda x, n: F.struct(x["text"].alias("text"), x["lead"].alias("lead"), x["body"].alias("body"), n.alias("offset")))
+    return cut.select("doc_id", "path", F.explode_outer(placed).alias("x")).select("doc_id", "path", "x.*")
+
+
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """Every occurrence of a candidate with its surroundings, one row each.
 
     Columns: doc_id, path, value, start (1-based place in the text), before, after.
     """
     pattern = F.lit(CANDIDATE)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"), F.col(text).alias("text"))
+    rows = _text_blocks(docs.select(F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"), F.col(text).alias("text")))
     # The pieces between candidates tell where each one starts.
     parts = rows.withColumns({"values": F.regexp_extract_all("text", pattern, F.lit(0)), "gaps": F.split("text", CANDIDATE, -1)})
     lengths = F.zip_with("values", F.slice("gaps", 1, F.size("values")), lambda v, gap: F.struct(F.length(gap).alias("gap"), F.length(v).alias("value")))
@@ -82,7 +110,9 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         ),
     )
     # A plain explode adds a filter in front that works all of this out a second time.
-    return parts.select("doc_id", "path", F.explode_outer(around).alias("x")).where("x IS NOT NULL").select("doc_id", "path", "x.*")
+    found = parts.select("doc_id", "path", "lead", "body", "offset", F.explode_outer(around).alias("x")).where("x.start > lead AND x.start <= lead + body")
+    start = (F.col("x.start") - F.col("lead") + F.col("offset")).alias("start")
+    return found.select("doc_id", "path", "x.value", start, "x.before", "x.after")
 
 
 def with_features(candidates: DataFrame) -> DataFrame:

@@ -138,6 +138,18 @@ def test_every_occurrence_of_a_candidate_is_found(spark):
     assert key not in masked["text"]
 
 
+def test_long_texts_give_the_same_candidates_in_blocks(spark, monkeypatch):
+    rng = random.Random(9)
+    # Invented pieces: keys, assignments over several lines, long runs without spaces, and signs outside the basic plane.
+    pieces = ["token =\n\n  ", "password: ", "'", '"', "=", "0123456789abcdef" * 2, "x" * 300, "some.person@mail.example.com", "é😀", "\t", "\n", " word ", "a1b2c3d4e5f6,"]
+    rows = [(i, "".join(rng.choices(pieces, k=n)), "src") for i, n in enumerate([5, 40, 200, 200, 900])]
+    df = spark.createDataFrame([*rows, (9, None, None), (10, "", "src")], "doc_id long, text string, source string")
+    monkeypatch.setattr(secret_scan, "BLOCK", 10**6)
+    whole = secret_scan.find_candidates(df).collect()
+    monkeypatch.setattr(secret_scan, "BLOCK", 90)
+    assert len(whole) > 300 and Counter(whole) == Counter(secret_scan.find_candidates(df).collect())
+
+
 def test_raking_meets_all_targets():
     rng = np.random.default_rng(2)
     members = [rng.integers(0, 3, 40), rng.integers(0, 4, 40)]
