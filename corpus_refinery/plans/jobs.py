@@ -376,16 +376,21 @@ def upsert_by_id(lake: Lake, batch: DataFrame) -> str:
     Like a MERGE, only ids present in the batch are re-decided: current silver rows whose id
     the batch does not touch pass through an anti-join unchanged, and the touched ids are
     re-aggregated together with the batch (max_by combines map-side, so a hot id is not a
-    skewed reducer). The batch's id set is the small side of both joins, which Spark
-    broadcasts when its measured size allows. The result is written as a new silver version.
+    skewed reducer). The batch is gated and reduced to one row for each id once, and stored; its
+    ids are the small side of both joins, which Spark broadcasts when their measured size
+    allows. The result is written as a new silver version.
     """
-    accepted = gate.silver_rows(in_bronze_order(batch)).select(*SILVER_COLUMNS, _stamp(_now()))
+    began = _now()
+    latest = latest_by_id(gate.silver_rows(in_bronze_order(batch)).select(*SILVER_COLUMNS, _stamp(began)))
     if not lake.has("silver"):
-        return lake.replace("silver", latest_by_id(accepted))
+        return lake.replace("silver", latest)
+    staged = lake.path("staging", f"upsert-{began.strftime('%Y%m%dT%H%M%S%f')}")
+    latest.write.mode("errorifexists").parquet(staged)
+    fresh = lake.spark.read.schema(latest.schema).parquet(staged)
     current = lake.read("silver", stamped=True).select(*SILVER_COLUMNS, REFINED_AT)
-    touched = accepted.select("id").distinct()
+    touched = fresh.select("id")
     untouched = current.join(touched, "id", "left_anti")
-    contested = current.join(touched, "id", "left_semi").unionByName(accepted)
+    contested = current.join(touched, "id", "left_semi").unionByName(fresh)
     return lake.replace("silver", untouched.unionByName(latest_by_id(contested)))
 
 

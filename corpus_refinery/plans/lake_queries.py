@@ -506,7 +506,7 @@ def stream_domain_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The streaming gold domain profile after all of web_docs has arrived."""
     lake = _lake(spark, "stream-profile")
     stored = streams.domain_profile_stream(_web_docs_stream(spark, source_dir), lake.path("gold"), lake.path("_checkpoints", "profile"))
-    return streams.latest_snapshot(spark, lake.path("gold"), stored)
+    return streams.latest_per_key(spark, lake.path("gold"), ["domain"], stored)
 
 
 def stream_hourly_landing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -533,7 +533,7 @@ def stream_dedupe_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """First landed row per id from the bronze stream."""
     lake = _lake(spark, "stream-dedupe")
     stored = streams.dedupe_stream(_web_docs_stream(spark, source_dir), lake.path("firsts"), lake.path("_checkpoints", "dedupe"))
-    return streams.read_dedupe(spark, lake.path("firsts"), stored)
+    return streams.read_dedupe(source_table(spark, source_dir, "web_docs"), lake.path("firsts"), stored)
 
 
 # Monitoring and review ---------------------------------------------------------------------------

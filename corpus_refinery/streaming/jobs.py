@@ -112,7 +112,11 @@ def read_epochs(spark: SparkSession, path: str, columns: list[str], schema: T.St
 
 
 def domain_profile_stream(stream: DataFrame, profile_path: str, checkpoint: str, min_docs: int = 2) -> T.StructType:
-    """Keep the gold domain profile current: the running aggregate's full result is stored per batch."""
+    """Keep the gold domain profile current: each batch stores the domains that it changed.
+
+    Domains only grow, so one that has reached ``min_docs`` documents stays in the profile. Read it
+    with ``latest_per_key``.
+    """
     silver = gate.refine(stream).filter(F.col("verdict"))
     running = (
         silver.select("id", url_domain("url").alias("domain"), approx_tokens("cleaned_text").alias("approx_tokens"), "int_score")
@@ -127,17 +131,10 @@ def domain_profile_stream(stream: DataFrame, profile_path: str, checkpoint: str,
     def sink(batch: DataFrame, epoch_id: int) -> None:
         _write_epoch(batch.filter(F.col("total_documents") >= min_docs), profile_path, epoch_id)
 
-    _run(running, sink, checkpoint, output_mode="complete")
+    _run(running, sink, checkpoint, output_mode="update")
     return _stored_schema(running)
 
 
-def latest_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The snapshot written by the newest epoch of a complete-mode sink."""
-    stored = _stored(spark, path, schema)
-    newest = stored.select(F.max("epoch")).scalar()
-    return stored.filter(F.col("epoch") == newest).drop("epoch")
-
-
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Each key's values from the newest epoch that emitted it (update-mode sinks)."""
     stored = _stored(spark, path, schema)
@@ -220,31 +217,37 @@ def daily_drift_stream(
 # Deduplication by id ------------------------------------------------------------------------
 
 
+PLACE = ("file", "row")
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Rows read from Parquet files with the file and the row number at which each one lies."""
+    return rows.withColumns({"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")})
+
+
 def dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str) -> T.StructType:
-    """Keep, per non-null id, the row with the least landed_at seen so far.
+    """Find, per non-null id, the row with the least landed_at seen so far.
 
-    The per-id choice lives in the checkpointed state store, so the set of seen ids survives
-    restarts; a row that arrives later but landed earlier replaces the earlier choice, which
-    makes the result independent of arrival order.
+    The state store and ``out_path`` hold each id's time and the place of its row; texts stay in the
+    streamed files, which have to be kept. The choice survives restarts. A row that arrives later
+    but landed earlier replaces it, so the result does not depend on the order of arrival.
     """
-    cols = [c for c in BRONZE_COLUMNS if c != "id"]
-    order = F.struct(F.col("landed_at"), F.xxhash64(*[F.col(c) for c in BRONZE_COLUMNS]))
-    firsts = (
-        stream.filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min_by(F.struct(*cols, order.alias("_order")), order).alias("_row"))
-        .select("id", *[F.col(f"_row.{c}").alias(c) for c in cols], F.col("_row._order").alias("_order"))
-    )
+    order = F.struct("landed_at", *PLACE)
+    firsts = _placed(stream.filter(F.col("id").isNotNull())).groupBy("id").agg(F.min(order).alias("first")).select("id", "first.*")
     _run(firsts, _updates_to(out_path), checkpoint, output_mode="update")
     return _stored_schema(firsts)
 
 
-def read_dedupe(spark: SparkSession, out_path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The deduplicated rows: per id, the emission with the least (landed_at, tiebreak)."""
-    stored = _stored(spark, out_path, schema)
-    cols = [c for c in BRONZE_COLUMNS if c != "id"]
-    best = stored.groupBy("id").agg(F.min_by(F.struct(*cols), F.col("_order")).alias("_row"))
-    return best.select("id", *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*BRONZE_COLUMNS)
+def read_dedupe(bronze: DataFrame, out_path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows of ``bronze``, read from the streamed files, that ``dedupe_stream`` chose.
+
+    The places of all other rows are found first. They are few, so texts need no shuffle.
+    """
+    stored = _stored(bronze.sparkSession, out_path, schema)
+    chosen = stored.groupBy("id").agg(F.min(F.struct("landed_at", *PLACE)).alias("first")).select("first.file", "first.row")
+    rows = _placed(bronze)
+    others = rows.select(*PLACE).join(chosen, [*PLACE], "left_anti")
+    return rows.join(others, [*PLACE], "left_anti").select(*BRONZE_COLUMNS)
 
 
 # Landing shard files ------------------------------------------------------------------------

@@ -44,8 +44,9 @@ def test_dedupe_stream_is_order_independent(spark, scratch):
     streams.dedupe_stream(streams.read_bronze_stream(spark, incoming), out, ckpt)
     arrive(bronze(spark, early_later), incoming, "2")
     streams.dedupe_stream(streams.read_bronze_stream(spark, incoming), out, ckpt)
-    got = {r["id"]: (r["int_score"], r["landed_at"]) for r in streams.read_dedupe(spark, out).collect()}
+    got = {r["id"]: (r["int_score"], r["landed_at"]) for r in streams.read_dedupe(spark.read.parquet(f"{incoming}/*"), out).collect()}
     assert got == {"a": (2, t0), "b": (3, t0), "B": (3, t0)}
+    assert "text" not in spark.read.parquet(out).columns
 
 
 def test_hourly_counts_match_batch(spark, scratch):
@@ -90,7 +91,17 @@ def test_domain_profile_stream_equals_batch(spark, scratch):
     streams.domain_profile_stream(streams.read_bronze_stream(spark, incoming), out, ckpt)
     cols = ["domain", "total_documents", "avg_tokens_per_doc", "avg_educational_score"]
     want = profiles.domain_profile(gate.silver_rows(src))
-    assert rows_of(streams.latest_snapshot(spark, out), cols) == rows_of(want, cols)
+    assert rows_of(streams.latest_per_key(spark, out, ["domain"]), cols) == rows_of(want, cols)
+
+
+def test_domain_profile_stream_stores_only_changed_domains(spark, scratch):
+    incoming, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    pages = {"1": ["https://a.example/1", "https://a.example/2", "https://b.example/1", None, None], "2": ["https://b.example/2"], "3": []}
+    for name, urls in pages.items():
+        arrive(bronze(spark, [doc(id=f"{name}-{i}", url=url) for i, url in enumerate(urls)]), incoming, name)
+        streams.domain_profile_stream(streams.read_bronze_stream(spark, incoming), out, ckpt)
+    stored = spark.read.parquet(out).groupBy("domain").count().collect()
+    assert {r["domain"]: r["count"] for r in stored} == {"a.example": 1, "b.example": 1, None: 1}
 
 
 def test_file_landing_stream_lands_each_file_once(spark, scratch):
