@@ -73,12 +73,11 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 def _updates_to(path: str) -> Callable[[DataFrame, int], None]:
     """Sink for an update-mode aggregate: store each batch's updated groups under its epoch.
 
-    A batch without updates writes nothing.
+    A batch without updates leaves no files. The batch is used once, as each use aggregates anew.
     """
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        if not batch.isEmpty():
-            _write_epoch(batch, path, epoch_id)
+        _write_epoch(batch, path, epoch_id)
 
     return sink
 
