@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from corpus_refinery.functions.text import longer_than
 from corpus_refinery.schema import MIN_LENGTH, RULE_NAMES, SCORE_MAX, SCORE_MIN
 
 
@@ -31,16 +32,16 @@ def default_rules(
 ) -> list[Rule]:
     """The gate's four rules in their reporting order.
 
-    ``length_col`` names an already computed code-point length of the cleaned text, so the
-    normalization regex is not evaluated again inside the rules; pass None to compute it here.
+    ``length_col`` names an already computed code-point length of the cleaned text; pass None to
+    test the cleaned text itself, whose code points are then counted only where it is short.
     Cleaned text is NULL exactly when the raw text is, so that rule tests the raw column and a
     pushed-down filter does not evaluate the regex for it.
     """
-    length = F.col(length_col) if length_col else F.char_length(F.col(cleaned_col))
+    long_enough = F.col(length_col) > F.lit(min_length) if length_col else longer_than(cleaned_col, min_length)
     conditions = [
         F.col(id_col).isNotNull(),
         F.col(text_col).isNotNull() if text_col else F.col(cleaned_col).isNotNull(),
-        length > F.lit(min_length),
+        long_enough,
         F.col(score_col).between(score_min, score_max),
     ]
     return [Rule(name, cond) for name, cond in zip(RULE_NAMES, conditions, strict=True)]

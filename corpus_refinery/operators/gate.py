@@ -30,7 +30,7 @@ def normalize(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 def evaluate(df: DataFrame, rules: list[Rule] | None = None, with_failed_rules: bool = False) -> DataFrame:
     """Add the three-valued ``verdict`` (and optionally ``failed_rules``) to a normalized frame."""
-    rules = rules if rules is not None else default_rules()
+    rules = rules if rules is not None else default_rules(length_col=None)
     cols = {"verdict": verdict(rules)}
     if with_failed_rules:
         cols["failed_rules"] = failed_rules(rules)

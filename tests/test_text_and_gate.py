@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_refinery.functions.text import approx_tokens, char_length, clean_text, url_domain
+from corpus_refinery.functions.text import approx_tokens, char_length, clean_text, longer_than, url_domain
 from corpus_refinery.operators import gate
 from corpus_refinery.schema import REJECTION_REASON
 
@@ -141,3 +143,16 @@ def test_audit_time_forms(spark):
     dates = ["2019-08-21T10:00:00Z", "2019-08-21", "2019-02-30T00:00:00Z", "2019-08-21t10:00:00z", " 2019-08-21T10:00:00Z", None]
     parsed = [r["p"] for r in spark.createDataFrame([(d,) for d in dates], "d string").select(parse_crawl_date("d").alias("p")).collect()]
     assert parsed == [dt.datetime(2019, 8, 21, 10, 0, 0), None, None, None, None, None]
+
+
+def test_every_white_space_run_becomes_one_space(spark):
+    runs = ["".join(r) for n in (1, 2, 3) for r in product(" \t\n\x0b\f\r", repeat=n)]
+    found = spark.createDataFrame([(f"a{r}b{r}{r}c d",) for r in runs], "text string").select(clean_text("text").alias("c")).distinct().collect()
+    assert [r["c"] for r in found] == ["a b c d"]
+
+
+@pytest.mark.parametrize("sign", ["a", "é", "語", "😀"])
+def test_length_rule_counts_code_points(spark, sign):
+    rows = [(n, sign * n) for n in (0, 50, 51, 200, 201, 801)] + [(None, None)]
+    found = spark.createDataFrame(rows, "n int, text string").select("n", longer_than("text", 200).alias("long")).collect()
+    assert {r["n"]: r["long"] for r in found} == {n: None if n is None else n > 200 for n, _ in rows}
