@@ -60,6 +60,12 @@ class Numbering(dict):
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
+def distinct_spans(data: np.ndarray, starts: np.ndarray) -> pa.DictionaryArray:
+    """The spans of ``data``, from each start to the next one, as places in a list of the distinct ones."""
+    offsets = np.append(starts, data.size).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), starts.size, [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+
+
 class SpanNumbers:
     """Numbers byte strings from 0 in order of first use, many at once."""
 
@@ -68,8 +74,7 @@ class SpanNumbers:
 
     def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
         """The number of each span of ``data``, from its start to the next one's, and the new spans."""
-        offsets = np.append(starts, data.size).astype(np.int32)
-        spans = pa.Array.from_buffers(pa.binary(), starts.size, [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        spans = distinct_spans(data, starts)
         found = pc.index_in(spans.dictionary, value_set=self.known)
         fresh = spans.dictionary.filter(pc.is_null(found))
         numbers = pc.fill_null(found, -1).to_numpy(zero_copy_only=False).copy()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -83,14 +82,8 @@ def token_table_index(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "token-table")
     tokens = staged(token_files.tokenize(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), END_ID), "tokens")
     token_files.write_token_table(tokens, path)
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"].to_pylist()
-            sizes, sums = np.array([len(x) // 4 for x in ids], np.int64), np.array([zlib.crc32(x) for x in ids], np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], pa.array(sizes), pa.array(sums)], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return token_files.read_token_table(spark, path).mapInArrow(summarize, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    n_tokens = (F.length("ids") / 4).cast("long")
+    return token_files.read_token_table(spark, path).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,10 @@ code lengths alone, which lie beside the blocks in the folder ``code``.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_refinery.llm.batches import SpanNumbers, bound_batches, text_slices
+from corpus_refinery.llm.batches import Numbering, bound_batches, distinct_spans, text_slices
 
 MAX_BITS = 20
 CHECKPOINT = 512
@@ -63,8 +65,9 @@ class Code:
         ids = np.flatnonzero(lengths)
         ids = ids[np.argsort(lengths[ids], kind="stable")]
         spans = np.left_shift(1, MAX_BITS - lengths[ids])
-        self.codes = np.zeros(lengths.size, np.int64)
-        self.codes[ids] = (np.cumsum(spans) - spans) >> (MAX_BITS - lengths[ids])
+        # Each code at the upper end of 64 bits.
+        self.codes = np.zeros(lengths.size, np.uint64)
+        self.codes[ids] = (np.cumsum(spans) - spans).astype(np.uint64) << np.uint64(64 - MAX_BITS)
         self.table = np.resize(np.repeat(ids, spans).astype(np.int32), 1 << MAX_BITS) if ids.size else np.zeros(1 << MAX_BITS, np.int32)
 
     def encode(self, tokens: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -73,10 +76,11 @@ class Code:
         offsets = np.cumsum(sizes) - sizes
         words = np.zeros(int(offsets[-1] + sizes[-1]) // 32 + 3 if tokens.size else 3, np.uint64)
         # Each code lies in one 64-bit window that starts at a 32-bit word; codes never overlap.
-        window = self.codes[tokens].astype(np.uint64) << (64 - sizes - (offsets & 31)).astype(np.uint64)
-        first, starts = np.unique(offsets >> 5, return_index=True)
+        window = self.codes[tokens] >> (offsets & 31).view(np.uint64)
         if tokens.size:
-            joined = np.bitwise_or.reduceat(window, starts)
+            at = offsets >> 5
+            starts = np.flatnonzero(np.diff(at, prepend=-1))
+            first, joined = at[starts], np.bitwise_or.reduceat(window, starts)
             words[first] |= joined >> np.uint64(32)
             words[first + 1] |= joined & np.uint64(0xFFFFFFFF)
         return words.astype(">u4").tobytes(), offsets[::CHECKPOINT]
@@ -109,86 +113,106 @@ KINDS[0x80:0xC0] = KINDS[0xC3:0xC9] = LETTER
 KINDS[list(b"'<\x01")] = KINDS[0xC0:0xC3] = KINDS[0xC9:] = ODD
 # Two signs among those letters, and one that becomes a letter and a dot in lower case.
 ODD_PAIRS = [int.from_bytes(x.encode(), "big") for x in "×÷İ"]
-LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+KIND_OF = KINDS.tobytes()
 BREAK = b"\x01"
-MAX_PARTS = 600_000
+# What a worker keeps of the parts it has met: their number, and the bytes of their ids.
+MAX_PARTS = 1_000_000
+MAX_ID_BYTES = 64 << 20
 
 
 def word_parts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts without white space, where each part starts, and the number of parts of each text."""
-    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-    kinds = KINDS[data]
+    joined = b"\n".join([*texts, b""])
+    data = np.frombuffer(joined, np.uint8)
+    kinds = np.frombuffer(bytearray(joined.translate(KIND_OF)), np.uint8)
     leads = np.flatnonzero((data == 0xC3) | (data == 0xC4))
     kinds[leads[np.isin(data[leads].astype(np.int64) << 8 | data[leads + 1], ODD_PAIRS)]] = ODD
     solid = kinds != WHITE
     first = solid.copy()
     first[1:] &= ~solid[:-1]
-    words = np.flatnonzero(first)
-    if not words.size:
-        return data[:0], words, np.zeros(len(texts), np.int64)
-    plain = np.repeat(np.maximum.reduceat(kinds, words) < ODD, np.diff(np.append(words, data.size)))
-    inner = slice(words[0] + 1, None)
-    cut = (kinds[inner] != kinds[words[0] : -1]) | (kinds[inner] == DIGIT)
-    first[inner] |= cut & plain[1:] & solid[inner]
-    data = data.copy()
-    data[words[0] :] = np.where(plain, LOWER[data[words[0] :]], data[words[0] :])
+    cut = solid[1:] & ((kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT))
+    lower = np.frombuffer(joined.lower(), np.uint8)
+    odd = np.flatnonzero(kinds == ODD)
+    if odd.size:
+        words = np.flatnonzero(first)
+        plain = np.ones(words.size, bool)
+        plain[np.searchsorted(words, odd, side="right") - 1] = False
+        # White space counts to the word before it; what precedes the first word has no part.
+        plain = np.repeat(np.append(True, plain), np.diff(words, prepend=0, append=data.size))
+        cut &= plain[1:]
+        lower = np.where(plain, lower, data)
+    first[1:] |= cut
     ends = np.cumsum([len(x) + 1 for x in texts])
-    return data[solid], np.flatnonzero(first[solid]), np.diff(np.cumsum(first)[ends - 1], prepend=0)
+    counts = np.diff(np.searchsorted(np.flatnonzero(first), ends), prepend=0)
+    return lower[solid], np.flatnonzero(first[solid]), counts
+
+
+def packed(ids: np.ndarray, sizes: np.ndarray | list[int]) -> pa.BinaryArray:
+    """Runs of ids of the given sizes, each as little-endian uint32."""
+    offsets = np.append(0, 4 * np.cumsum(sizes, dtype=np.int64)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
 
 
 class WordTokens:
     """Token ids of the parts of words, each worked out once.
 
-    For tokenizers whose tokens span neither white space nor the parts that ``word_parts`` gives.
+    For tokenizers whose tokens span neither white space nor the parts that ``word_parts`` gives, and
+    that hand lower-case ASCII letters and digits to their model as they are.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.break_id = self.tokenizer.encode(BREAK.decode(), add_special_tokens=False).ids[0]
-        self.clear()
+        self.numbers, self.ids = Numbering(), pa.array([], pa.binary())
 
-    def clear(self) -> None:
-        self.numbers, self.sizes, self.ids = SpanNumbers(), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+    def trim(self) -> None:
+        """Forget the later half of the parts: frequent ones are mostly met early."""
+        kept = len(self.ids) // 2
+        self.numbers = Numbering(islice(self.numbers.items(), kept))
+        self.ids = self.ids[:kept]
 
     def _add(self, parts: list[bytes]) -> None:
-        """Tokenize new parts, many in one string with a break behind each."""
-        alone = [i for i, x in enumerate(parts) if BREAK in x]
-        own = [self.tokenizer.encode(parts[i].decode(), add_special_tokens=False).ids for i in alone]
-        for i in alone:
-            parts[i] = b""
-        sizes, ids = [self.sizes], [self.ids]
-        for k in range(0, len(parts), 8192):
-            lines = [b" \x01 ".join([*parts[j : j + 128], b""]).decode() for j in range(k, min(k + 8192, len(parts)), 128)]
+        """Tokenize new parts: letters and digits by the model alone, the others with all steps before it."""
+        single = [i for i, x in enumerate(parts) if x.isalnum() or BREAK in x]
+        ids = [[x.id for x in self.model.tokenize(parts[i].decode())] if parts[i].isalnum() else self.tokenizer.encode(parts[i].decode(), add_special_tokens=False).ids for i in single]
+        added = [packed(np.fromiter(chain.from_iterable(ids), np.uint32), [len(x) for x in ids])]
+        others = [i for i, x in enumerate(parts) if not (x.isalnum() or BREAK in x)]
+        for k in range(0, len(others), 8192):
+            # Many in one string, with a break behind each.
+            lines = [b" \x01 ".join([*[parts[i] for i in others[j : j + 128]], b""]).decode() for j in range(k, min(k + 8192, len(others)), 128)]
             found = np.concatenate([np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
             breaks = found == self.break_id
-            sizes.append(np.diff(np.flatnonzero(breaks), prepend=-1) - 1)
-            ids.append(found[~breaks])
-        self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
-        if alone:
-            at = np.array(alone) + self.sizes.size - len(parts)
-            places = np.repeat((np.cumsum(self.sizes) - self.sizes)[at], [len(x) for x in own])
-            self.ids = np.insert(self.ids, places, np.concatenate(own))
-            self.sizes[at] = [len(x) for x in own]
-
-    def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
-        """The ids of each text, and ``end_id`` behind them."""
-        if self.sizes.size > MAX_PARTS:
-            self.clear()
+            added.append(packed(found[~breaks], np.diff(np.flatnonzero(breaks), prepend=-1) - 1))
+        self.ids = pa.concat_arrays([self.ids, pa.concat_arrays(added).take(pa.array(np.argsort(single + others)))])
+
+    def encode(self, texts: list[bytes], end_id: int) -> pa.BinaryArray:
+        """The ids of each text and ``end_id`` behind them, as little-endian uint32."""
+        if len(self.ids) > MAX_PARTS or self.ids.nbytes > MAX_ID_BYTES:
+            self.trim()
         data, starts, counts = word_parts(texts)
-        parts, fresh = self.numbers.encode(data, starts)
-        if len(fresh):
-            self._add(fresh.to_pylist())
-        ends = np.cumsum(self.sizes)
-        sizes = self.sizes[parts]
-        before = np.cumsum(sizes) - sizes
-        found = self.ids[np.repeat(ends[parts] - sizes - before, sizes) + np.arange(sizes.sum())]
-        stops = np.append(before, found.size)[np.cumsum(counts)]
-        return [np.append(x, np.uint32(end_id)) for x in np.split(found, stops)[:-1]]
+        spans = distinct_spans(data, starts)
+        distinct = spans.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers = self.numbers.encode(distinct)
+        fresh = np.flatnonzero(numbers >= len(self.ids))
+        if fresh.size:
+            self._add([distinct[i] for i in fresh.tolist()])
+        ends = np.cumsum(counts + 1)
+        order = np.full(starts.size + len(texts), len(self.ids), np.int32)
+        inner = np.ones(order.size, bool)
+        inner[ends - 1] = False
+        order[inner] = numbers[spans.indices.to_numpy()]
+        found = pa.concat_arrays([self.ids, pa.array([np.uint32(end_id).tobytes()], pa.binary())]).take(pa.array(order))
+        _, offsets, ids = found.buffers()
+        stops = np.frombuffer(offsets, np.int32)[np.append(0, ends)]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(stops), ids])
 
 
 @lru_cache(maxsize=1)
 def word_tokens(definition: str) -> WordTokens:
     """One for each worker process, which so keeps the parts it has met from task to task."""
+    # Tasks already keep every core busy; threads of the tokenizer's own would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokens(definition)
 
 
@@ -204,8 +228,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokens(definition.value)
         for rows, texts in text_slices(batches):
-            ids = [x.tobytes() for x in words.encode(texts, end_id)]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), words.encode(texts, end_id)], ["doc_id", "ids"])
 
     return docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, ids binary")
 
@@ -216,10 +239,9 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                found = np.bincount(np.frombuffer(b"".join(batch["ids"].slice(k, 500).to_pylist()), "<u4"))
-                size = max(total.size, found.size)
-                total = np.pad(total, (0, size - total.size)) + np.pad(found, (0, size - found.size))
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), "<u4"), minlength=total.size)
+            found[: total.size] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -274,10 +296,9 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                ids = code.value.decode(row["bits"], np.frombuffer(row["checkpoints"], "<i8"), row["n_tokens"]).astype("<u4")
-                ends = np.cumsum(np.frombuffer(row["lengths"], "<i8"))
-                starts = np.concatenate([[0], ends[:-1]])
-                texts = [ids[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(starts + row["start_in_part"] + before[row["part"]]), pa.array(texts, pa.binary())], ["doc_id", "start", "ids"])
+                ids = code.value.decode(row["bits"], np.frombuffer(row["checkpoints"], "<i8"), row["n_tokens"])
+                sizes = np.frombuffer(row["lengths"], "<i8")
+                starts = np.cumsum(sizes) - sizes + row["start_in_part"] + before[row["part"]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(starts), packed(ids, sizes)], ["doc_id", "start", "ids"])
 
     return blocks.mapInArrow(run, "doc_id long, start long, ids binary")

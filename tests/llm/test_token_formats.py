@@ -6,6 +6,7 @@ import heapq
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -34,6 +35,27 @@ def test_token_table_round_trip(spark, monkeypatch):
         start += len(expected)
 
 
+def test_word_tokens_stay_right_when_parts_are_forgotten(monkeypatch):
+    monkeypatch.setattr(token_files, "MAX_PARTS", 40)
+    definition = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
+    tokenizer, words, rng = Tokenizer.from_str(definition), token_files.WordTokens(definition), random.Random(6)
+    pieces = ["the", "Éa", "É", "×", "İ", "日", "'s", "<|endoftext|>", "\x01", " ", "\n", "123", "!", "Σ", "\u0301", "\u00a0", "\x7f", "ǅ"]
+    for _ in range(60):
+        texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(rng.randrange(1, 9))]
+        expected = [[*tokenizer.encode(x, add_special_tokens=False).ids, 1] for x in texts]
+        assert [np.frombuffer(x, "<u4").tolist() for x in words.encode([x.encode() for x in texts], 1).to_pylist()] == expected
+
+
+def test_words_are_tokenized_once(monkeypatch):
+    words = token_files.WordTokens(Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8"))
+    added, add = [], words._add
+    monkeypatch.setattr(words, "_add", lambda parts: (added.extend(parts), add(parts)))
+    monkeypatch.setattr(token_files, "MAX_PARTS", 8)
+    for text in (b"one two three four", b"five six seven eight nine", b"One two, three four"):
+        words.encode([text], 1)
+    assert added == [b"one", b"two", b"three", b"four", b"five", b"six", b"seven", b"eight", b"nine", b","]
+
+
 def test_empty_token_table(spark):
     path = new_run_dir(spark, "tokens")
     token_files.write_token_table(spark.createDataFrame([], "doc_id long, ids binary"), path)
