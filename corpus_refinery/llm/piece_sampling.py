@@ -13,6 +13,8 @@ and the step, so a row gets the same pieces wherever and whenever it is encoded.
 
 from __future__ import annotations
 
+import json
+from base64 import b64encode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -291,21 +293,11 @@ def encode(docs: DataFrame, model_file: str, seed: int = 0, key: str = "doc_id",
 def decode(encoded: DataFrame, model_file: str, pieces: str = "pieces", decoded: str = "decoded") -> DataFrame:
     """``encoded`` with the column ``decoded``: the exact text that the pieces were drawn from.
 
-    A NULL list counts as empty. An existing column named ``decoded`` is replaced.
+    A NULL list counts as empty. An existing column named ``decoded`` is replaced. Spark's own functions
+    look the pieces up and join them. A second Python worker in the tasks that encode would leave its
+    results unread while the first one works, and such a connection can stall for good.
     """
-    pieces_text = encoded.sparkSession.sparkContext.broadcast(PieceModel(model_file).text)
-    kept = encoded.drop(decoded)
-    names = [*kept.columns, decoded]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = pa.array(pieces_text.value, pa.binary())
-        for rows in batches:
-            lists = rows[pieces].fill_null([])
-            spans = text.take(lists.flatten())
-            # The pieces' bytes lie end to end, so they are the texts once each one's end is known.
-            places = np.append(0, np.cumsum(pc.binary_length(spans).to_numpy(zero_copy_only=False), dtype=np.int64))
-            ends = places[np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)))].astype(np.int32)
-            texts = pa.Array.from_buffers(pa.string(), rows.num_rows, [None, pa.py_buffer(ends), spans.buffers()[2] or pa.py_buffer(b"")])
-            yield pa.RecordBatch.from_arrays([*rows.columns, texts], names)
-
-    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(decoded, T.StringType())]))
+    listed = json.dumps([b64encode(x).decode() for x in PieceModel(model_file).text])
+    piece_text = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    text = F.array_join(F.transform(pieces, lambda piece: piece_text[piece]), "")
+    return encoded.drop(decoded).withColumn(decoded, F.coalesce(text, F.lit("")))

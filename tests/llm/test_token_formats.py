@@ -100,6 +100,24 @@ def test_pieces_decode_to_the_text_and_repeat(spark):
     assert piece_sampling.encode(df.where("false"), model).count() == 0
 
 
+def test_decoding_needs_no_second_python_worker(spark):
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = piece_sampling.encode(spark.createDataFrame([(1, "some words")], "doc_id long, text string"), model)
+    plan = piece_sampling.decode(encoded, model)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    assert "from_json" not in plan  # the pieces' texts are read once, not for each row
+
+
+def test_decoding_given_pieces(spark):
+    model = tokenizer_file("piece_bpe_32k.model")
+    known = piece_sampling.PieceModel(model)
+    split = [int(known.byte_ids[x]) for x in "é\0😀".encode()]
+    df = spark.createDataFrame([(1, [known.ids[b" the"], *split], "old"), (2, [], "old"), (3, None, "old")], "id int, ids array<int>, plain string")
+    decoded = piece_sampling.decode(df, model, "ids", "plain")
+    assert decoded.columns == ["id", "ids", "plain"]
+    assert {r["id"]: r["plain"] for r in decoded.collect()} == {1: " theé\0😀", 2: "", 3: ""}
+
+
 def test_segmentations_are_drawn_by_weight():
     model = piece_sampling.PieceModel(tokenizer_file("piece_bpe_32k.model"))
 
